@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billweave.functions import null_if_token, pad_account_id
+from billweave.functions import pad_account_id
+from billweave.operators import rollup as rollup_sql
 from billweave.schema import PAYER_ID, USAGE_ID
 from billweave.session import BROADCAST_MAX_ROWS
 
@@ -158,6 +159,54 @@ def export_account_renames(export: DataFrame) -> DataFrame:
     )
 
 
-def usage_name_null(enriched: DataFrame) -> DataFrame:
-    """Enriched rows whose usage account has no usable name."""
-    return enriched.where(null_if_token(F.col("usage_account_name")).isNull())
+# Reference SQL (DuckDB dialect) over `account_list` and `billing_export`; the
+# enriched rollup builds on the rollup's common table expression.
+_PAD_SQL = "lpad({c}, CAST(greatest(12, length({c})) AS INTEGER), '0')"
+
+DIMENSION_CTE = f"""dimension AS (
+    SELECT DISTINCT {_PAD_SQL.format(c="CAST(account_id AS VARCHAR)")} AS account_id,
+           CASE WHEN name = '' THEN NULL ELSE name END AS name
+    FROM account_list
+)"""
+
+PREPARE_ACCOUNTS_SQL = f"WITH {DIMENSION_CTE}\nSELECT * FROM dimension"
+
+ACCOUNT_NAME_CONFLICTS_SQL = f"""WITH {DIMENSION_CTE}
+SELECT account_id, count(*) AS names FROM dimension GROUP BY account_id HAVING count(*) > 1"""
+
+ENRICHED_CTE = f"""{rollup_sql.ROLLUP_CTE},
+{DIMENSION_CTE},
+enriched AS (
+    SELECT r.*, p.account_id AS account_id, p.name AS payer_account_name,
+           u.account_id AS account_id_usage, u.name AS usage_account_name
+    FROM monthly_rollup r
+    LEFT JOIN dimension p ON r.bill_payer_account_id = p.account_id
+    LEFT JOIN dimension u ON r.line_item_usage_account_id = u.account_id
+)"""
+
+ENRICH_ACCOUNTS_SQL = f"WITH {ENRICHED_CTE}\nSELECT * FROM enriched"
+
+EXTRACT_ACCOUNTS_CTE = """extracted AS (
+    SELECT payer_account_id AS account_id, payer_account_name AS name FROM billing_export
+    UNION
+    SELECT linked_account_id, linked_account_name FROM billing_export
+    WHERE linked_account_id IS NOT NULL AND linked_account_name IS NOT NULL
+)"""
+
+EXTRACT_ACCOUNTS_SQL = f"WITH {EXTRACT_ACCOUNTS_CTE}\nSELECT * FROM extracted"
+
+APPEND_ACCOUNTS_SQL = f"""WITH {EXTRACT_ACCOUNTS_CTE}
+SELECT account_id, name FROM account_list
+UNION ALL
+SELECT CAST(account_id AS BIGINT), name FROM extracted"""
+
+EXPORT_ACCOUNT_RENAMES_SQL = f"""
+WITH pairs AS (
+    SELECT {_PAD_SQL.format(c="linked_account_id")} AS linked_account_id, linked_account_name AS name,
+           billing_period_start
+    FROM billing_export
+    WHERE linked_account_id IS NOT NULL AND linked_account_name IS NOT NULL
+)
+SELECT linked_account_id, list_sort(list(DISTINCT name)) AS names,
+       min(billing_period_start) AS first_period, max(billing_period_start) AS last_period
+FROM pairs GROUP BY linked_account_id HAVING count(DISTINCT name) > 1"""

@@ -194,3 +194,79 @@ def head_rows(
     if offset:
         ordered = ordered.offset(offset)
     return ordered.limit(n)
+
+
+# Reference SQL (DuckDB dialect) for the line items, over the raw tables
+# `cur_lines` and `cur_lines_legacy`. Other reference queries build on the
+# `line_items` common table expression.
+_PATH_RE = r"(?:^|/)year=(\d+)/month=(\d+)/([^/]+)$"
+_ID_SQL = "CASE WHEN {c} IS NULL THEN '00000missing' ELSE lpad({c}, CAST(greatest(12, length({c})) AS INTEGER), '0') END"
+_MONEY_SQL = "CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS DECIMAL(28,10))"
+
+
+def _legacy_column_sql(c: str) -> str:
+    if c in ("bill_invoicing_entity", "product_from_region_code"):
+        return f"'missing' AS {c}"
+    if c in DISCOUNT_COLUMNS:
+        return f"CAST(0 AS DOUBLE) AS {c}"
+    if c in ACCOUNT_ID_COLUMNS:
+        return f"CAST({c} AS VARCHAR) AS {c}"
+    return c
+
+
+def _finished_column_sql(c: str) -> str:
+    if c in ACCOUNT_ID_COLUMNS:
+        return _ID_SQL.format(c=c) + f" AS {c}"
+    if c in MONEY_COLUMNS:
+        return _MONEY_SQL.format(c=c) + f" AS {c}"
+    return c
+
+
+PERIOD_SQL = (
+    f"lpad(regexp_extract(source_file, '{_PATH_RE}', 1), 4, '0') || '_' || "
+    f"lpad(regexp_extract(source_file, '{_PATH_RE}', 2), 2, '0')"
+)
+
+LINE_ITEMS_CTE = f"""
+raw_kept AS (
+    SELECT tenant, source_file, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" if c in ACCOUNT_ID_COLUMNS else c for c in KEPT_COLUMNS)}
+    FROM cur_lines
+    UNION ALL
+    SELECT tenant, source_file, {", ".join(_legacy_column_sql(c) for c in KEPT_COLUMNS)}
+    FROM cur_lines_legacy
+),
+deduped AS (SELECT DISTINCT * FROM raw_kept),
+line_items AS (
+    SELECT tenant, source_file, {PERIOD_SQL} AS period,
+           {", ".join(_finished_column_sql(c) for c in KEPT_COLUMNS)}
+    FROM deduped
+)"""
+
+LINE_ITEMS_SQL = f"WITH {LINE_ITEMS_CTE}\nSELECT * FROM line_items"
+
+INGEST_COUNTS_SQL = f"""
+WITH kept AS (
+    SELECT tenant, source_file, 31 AS raw_columns, {", ".join(KEPT_COLUMNS)} FROM cur_lines
+    UNION ALL
+    SELECT tenant, source_file, 27 AS raw_columns, {", ".join(_legacy_column_sql(c) for c in KEPT_COLUMNS)}
+    FROM cur_lines_legacy
+),
+per_row AS (
+    SELECT tenant, source_file, raw_columns, count(*) AS n FROM kept
+    GROUP BY tenant, source_file, raw_columns, {", ".join(KEPT_COLUMNS)}
+)
+SELECT tenant, source_file, CAST(raw_columns AS INTEGER) AS raw_columns,
+       CAST(sum(n) AS BIGINT) AS raw_rows, CAST(count(*) AS BIGINT) AS kept_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS duplicates_dropped
+FROM per_row GROUP BY tenant, source_file, raw_columns"""
+
+DUPLICATE_LINE_ITEMS_SQL = """
+WITH grouped AS (SELECT *, count(*) AS copies FROM cur_lines GROUP BY ALL HAVING count(*) > 1),
+copies AS (SELECT *, unnest(range(copies)) AS copy_number FROM grouped)
+SELECT * EXCLUDE (copy_number) FROM copies"""
+
+LINES_BY_ITEM_TYPES_SQL = f"""WITH {LINE_ITEMS_CTE}
+SELECT * FROM line_items WHERE line_item_line_item_type IN ('Tax', 'Usage', 'Fee')"""
+
+DISTINCT_VALUES_SQL = f"""WITH {LINE_ITEMS_CTE}
+SELECT DISTINCT line_item_line_item_type AS value FROM line_items"""

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions import money_sum, money_sum_if, null_if_token
-from billweave.operators.rollup import any_null
+from billweave.operators import accounts as accounts_sql
+from billweave.operators.rollup import any_null, money_sum_sql, null_token_sql
 from billweave.schema import COST, ITEM_TYPE, MONEY, PERIOD, SPP, TENANT, InvoiceOptions
 
 LINE_KEYS = [TENANT, PERIOD, *InvoiceOptions().keys]
@@ -133,3 +134,62 @@ def currency_mixed_lines(enriched: DataFrame, options: InvoiceOptions = InvoiceO
         )
         .where(F.col("currency_count") > 1)
     )
+
+
+# Reference SQL (DuckDB dialect), building on the enriched rollup's common table expression.
+_KEYS_SQL = ", ".join(LINE_KEYS)
+_MONEY = "DECIMAL(28,10)"
+
+INVOICE_CTE = f"""{accounts_sql.ENRICHED_CTE},
+invoice_input AS (
+    SELECT * REPLACE ({null_token_sql("usage_account_name")} AS usage_account_name)
+    FROM enriched
+    WHERE {" AND ".join(f"{k} IS NOT NULL" for k in LINE_KEYS if k != "usage_account_name")}
+      AND {null_token_sql("usage_account_name")} IS NOT NULL
+),
+subtotals AS (
+    SELECT {_KEYS_SQL}, line_item_line_item_type,
+           {money_sum_sql("line_item_unblended_cost")}, {money_sum_sql("discount_spp_discount")}
+    FROM invoice_input WHERE line_item_line_item_type IS NOT NULL
+    GROUP BY {_KEYS_SQL}, line_item_line_item_type
+),
+measures AS (
+    SELECT {_KEYS_SQL},
+           {money_sum_sql("CASE WHEN line_item_line_item_type IN ('Usage', 'Fee') THEN line_item_unblended_cost END", "charges")},
+           CAST(coalesce(sum(DISTINCT discount_spp_discount), 0) AS {_MONEY}) AS discount_spp,
+           {money_sum_sql("CASE WHEN line_item_line_item_type = 'Credit' THEN line_item_unblended_cost END", "credits")},
+           {money_sum_sql("CASE WHEN line_item_line_item_type = 'Tax' THEN line_item_unblended_cost END", "tax")},
+           {money_sum_sql("discount_spp_discount", "discount_spp_sum")}
+    FROM subtotals GROUP BY {_KEYS_SQL}
+),
+invoice_lines AS (
+    SELECT {_KEYS_SQL}, charges, discount_spp, credits, tax,
+           CAST(charges + discount_spp + credits + tax AS {_MONEY}) AS total
+    FROM measures
+)"""
+
+INVOICE_LINES_SQL = f"WITH {INVOICE_CTE}\nSELECT * FROM invoice_lines"
+
+SUBTOTALS_BY_ITEM_TYPE_SQL = f"WITH {INVOICE_CTE}\nSELECT * FROM subtotals"
+
+_PIVOT_CTE = f"""{INVOICE_CTE},
+type_pivot AS (
+    SELECT {_KEYS_SQL}, discount_spp_discount,
+           {", ".join(money_sum_sql(f"CASE WHEN line_item_line_item_type = '{t}' THEN line_item_unblended_cost END", t) for t in InvoiceOptions().item_types)}
+    FROM subtotals GROUP BY {_KEYS_SQL}, discount_spp_discount
+)"""
+
+ITEM_TYPE_PIVOT_SQL = f"WITH {_PIVOT_CTE}\nSELECT * FROM type_pivot"
+
+COLLAPSE_PIVOT_SQL = f"""WITH {_PIVOT_CTE}
+SELECT {_KEYS_SQL}, {", ".join(money_sum_sql(c) for c in ["discount_spp_discount", *InvoiceOptions().item_types])}
+FROM type_pivot GROUP BY {_KEYS_SQL}"""
+
+DISCOUNT_RULE_DIFFERENCES_SQL = f"""WITH {INVOICE_CTE}
+SELECT {_KEYS_SQL}, discount_spp, discount_spp_sum FROM measures WHERE discount_spp <> discount_spp_sum"""
+
+CURRENCY_MIXED_LINES_SQL = f"""WITH {INVOICE_CTE}
+SELECT {_KEYS_SQL}, list_sort(list(DISTINCT line_item_currency_code)) AS currencies,
+       CAST(count(DISTINCT line_item_currency_code) AS INTEGER) AS currency_count
+FROM invoice_input WHERE line_item_currency_code IS NOT NULL
+GROUP BY {_KEYS_SQL} HAVING count(DISTINCT line_item_currency_code) > 1"""

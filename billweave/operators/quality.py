@@ -275,3 +275,34 @@ def reconcile_tables(actual: DataFrame, expected: DataFrame) -> Reconciliation:
     missing = right.exceptAll(left).select(F.lit("missing").alias("side"), *cols)
     unexpected = left.exceptAll(right).select(F.lit("unexpected").alias("side"), *cols)
     return Reconciliation(missing.unionByName(unexpected))
+
+
+# Reference SQL (DuckDB dialect) for the default checks. NaN is recognised by its
+# text form, which stays exact where filter pushdown on isnan() does not.
+EXPECT_NOT_NULL_SQL = """
+SELECT 'bill_invoice_id' AS column_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE bill_invoice_id IS NULL) AS null_rows,
+       count(*) FILTER (WHERE bill_invoice_id IS NULL) = 0 AS success
+FROM cur_lines
+UNION ALL
+SELECT 'line_item_usage_amount', count(*),
+       count(*) FILTER (WHERE line_item_usage_amount IS NULL OR isnan(line_item_usage_amount)),
+       count(*) FILTER (WHERE line_item_usage_amount IS NULL OR isnan(line_item_usage_amount)) = 0
+FROM cur_lines"""
+
+EXPECT_BETWEEN_SQL = """
+WITH bounds AS (
+    SELECT min(line_item_usage_amount) FILTER (WHERE CAST(line_item_usage_amount AS VARCHAR) <> 'nan') AS low,
+           max(line_item_usage_amount) FILTER (WHERE CAST(line_item_usage_amount AS VARCHAR) <> 'nan') AS high
+    FROM cur_lines_legacy
+),
+checked AS (
+    SELECT count(*) FILTER (WHERE CAST(c.line_item_usage_amount AS VARCHAR) <> 'nan') AS checked_rows,
+           count(*) FILTER (WHERE CAST(c.line_item_usage_amount AS VARCHAR) <> 'nan'
+                              AND (c.line_item_usage_amount < b.low OR c.line_item_usage_amount > b.high))
+           AS outside_rows
+    FROM cur_lines c CROSS JOIN bounds b
+)
+SELECT 'line_item_usage_amount' AS column_name, b.low, b.high, c.checked_rows, c.outside_rows,
+       c.outside_rows = 0 AS success
+FROM bounds b CROSS JOIN checked c"""

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billweave.functions import money_sum, money_sum_if
-from billweave.operators.rollup import any_null
+from billweave.operators import accounts as accounts_sql
+from billweave.operators import ingest as ingest_sql
+from billweave.operators import invoices as invoices_sql
+from billweave.operators import rollup as rollup_sql
+from billweave.operators.rollup import any_null, money_sum_sql
 from billweave.schema import COST, INVOICE_MEASURES, ITEM_TYPE, MONEY, PERIOD, SPP, TENANT, USAGE_ID
 
 
@@ -238,3 +242,133 @@ def run_summary(raw_files: DataFrame, line_items: DataFrame, rollup: DataFrame,
         F.coalesce("invoice_lines", F.lit(0)).cast("long").alias("invoice_lines"),
         F.coalesce("total", F.lit(0)).cast(MONEY).alias("total"),
     )
+
+
+# Reference SQL (DuckDB dialect), building on the common table expressions of
+# the line items, the rollup, the enriched rollup and the invoice lines.
+def _grouped_cost_sql(keys: list[str], name: str = "cost") -> str:
+    return f"""WITH {ingest_sql.LINE_ITEMS_CTE}
+SELECT {", ".join(keys)}, {money_sum_sql(COST, name)}
+FROM line_items WHERE {" AND ".join(f"{k} IS NOT NULL" for k in keys)}
+GROUP BY {", ".join(keys)}"""
+
+
+TOTAL_COST_SQL = _grouped_cost_sql([TENANT, PERIOD])
+COST_BY_PRODUCT_SQL = _grouped_cost_sql([TENANT, PERIOD, "product_product_name"])
+COST_BY_ACCOUNT_SQL = _grouped_cost_sql([TENANT, PERIOD, USAGE_ID])
+COST_BY_ACCOUNT_PRODUCT_SQL = _grouped_cost_sql([TENANT, PERIOD, USAGE_ID, "product_product_name"])
+COST_BY_ACCOUNT_PRODUCT_CURRENCY_SQL = _grouped_cost_sql(
+    [TENANT, PERIOD, USAGE_ID, "product_product_name", "line_item_currency_code"]
+)
+COST_BY_ENTITY_PRODUCT_CODE_SQL = _grouped_cost_sql(ENTITY_PRODUCT_CODE_KEYS)
+
+USAGE_OUTSIDE_PERIOD_SQL = f"""WITH {ingest_sql.LINE_ITEMS_CTE}
+SELECT tenant, period, line_item_line_item_type, count(*) AS rows, {money_sum_sql(COST, "cost")}
+FROM line_items
+WHERE line_item_usage_start_date < bill_billing_period_start_date
+   OR line_item_usage_end_date > bill_billing_period_end_date
+GROUP BY tenant, period, line_item_line_item_type"""
+
+_FIRST_INVOICE_SQL = "(SELECT min(bill_invoice_id) FROM enriched)"
+
+INVOICE_DETAIL_SQL = f"""WITH {accounts_sql.ENRICHED_CTE}
+SELECT * FROM enriched WHERE bill_invoice_id = {_FIRST_INVOICE_SQL}"""
+
+INVOICE_COST_BY_NAME_PRODUCT_SQL = f"""WITH {accounts_sql.ENRICHED_CTE}
+SELECT usage_account_name, product_product_name, {money_sum_sql(COST, "cost")}
+FROM enriched
+WHERE bill_invoice_id = {_FIRST_INVOICE_SQL}
+  AND usage_account_name IS NOT NULL AND product_product_name IS NOT NULL
+GROUP BY usage_account_name, product_product_name"""
+
+COST_BY_INVOICE_ACCOUNT_TYPE_SQL = f"""WITH {accounts_sql.ENRICHED_CTE}
+SELECT tenant, period, bill_invoice_id, {USAGE_ID}, usage_account_name, {ITEM_TYPE},
+       {money_sum_sql(COST, "cost")}, {money_sum_sql(SPP, "spp")}
+FROM enriched
+WHERE bill_invoice_id IS NOT NULL AND {USAGE_ID} IS NOT NULL AND usage_account_name IS NOT NULL
+  AND {ITEM_TYPE} IS NOT NULL
+GROUP BY ALL"""
+
+_COMPONENTS_SELECT = f"""SELECT tenant, period, bill_invoice_id,
+       {money_sum_sql(f"CASE WHEN {ITEM_TYPE} = 'Usage' THEN {COST} END", "usage")},
+       {money_sum_sql(f"CASE WHEN {ITEM_TYPE} IN ('Usage', 'Fee') THEN {COST} END", "charges")},
+       {money_sum_sql(f"CASE WHEN {ITEM_TYPE} = 'Tax' THEN {COST} END", "tax")},
+       {money_sum_sql(f"CASE WHEN {ITEM_TYPE} = 'Credit' THEN {COST} END", "credits")},
+       {money_sum_sql(f"CASE WHEN {ITEM_TYPE} IN ('Usage', 'Fee', 'Tax') THEN {COST} END", "charges_and_tax")},
+       {money_sum_sql(SPP, "discount_spp")}
+FROM monthly_rollup GROUP BY tenant, period, bill_invoice_id"""
+
+INVOICE_COMPONENTS_SQL = f"WITH {rollup_sql.ROLLUP_CTE}\n{_COMPONENTS_SELECT}"
+
+_MEASURES_SQL = ", ".join(money_sum_sql(m) for m in INVOICE_MEASURES)
+
+SINGLE_INVOICE_TOTALS_SQL = f"WITH {invoices_sql.INVOICE_CTE}\nSELECT {_MEASURES_SQL} FROM invoice_lines"
+
+TOTALS_BY_INVOICE_SQL = f"""WITH {invoices_sql.INVOICE_CTE}
+SELECT tenant, period, bill_invoice_id, {_MEASURES_SQL} FROM invoice_lines GROUP BY ALL"""
+
+TOTALS_BY_INVOICE_ACCOUNT_SQL = f"""WITH {invoices_sql.INVOICE_CTE}
+SELECT tenant, period, bill_invoice_id, bill_billing_period_start_date, bill_billing_period_end_date,
+       usage_account_name, {_MEASURES_SQL}
+FROM invoice_lines GROUP BY ALL"""
+
+NEGATIVE_USAGE_SQL = f"""WITH {accounts_sql.ENRICHED_CTE}
+SELECT * FROM enriched WHERE {ITEM_TYPE} = 'Usage' AND {COST} < 0"""
+
+UNNAMED_USAGE_ACCOUNTS_SQL = f"""WITH {accounts_sql.ENRICHED_CTE}
+SELECT tenant, period, {USAGE_ID}, count(*) AS rollup_rows, {money_sum_sql(COST, "lost_cost")}
+FROM enriched WHERE usage_account_name IS NULL GROUP BY ALL"""
+
+ACCOUNT_PRESENT_SQL = f"""WITH {rollup_sql.ROLLUP_CTE}, {accounts_sql.DIMENSION_CTE}
+SELECT DISTINCT d.account_id,
+       d.account_id IN (SELECT {USAGE_ID} FROM monthly_rollup) AS present
+FROM dimension d"""
+
+SPEND_BY_ACCOUNT_MONTH_SQL = f"""WITH {invoices_sql.INVOICE_CTE},
+monthly AS (
+    SELECT tenant, {USAGE_ID}, usage_account_name, period, {money_sum_sql("total")}
+    FROM invoice_lines GROUP BY ALL
+)
+SELECT *, CAST(total - previous_total AS DECIMAL(28,10)) AS change FROM (
+    SELECT *, lag(total) OVER (PARTITION BY tenant, {USAGE_ID}, usage_account_name ORDER BY period)
+              AS previous_total
+    FROM monthly
+)"""
+
+INVOICE_CROSS_CHECK_SQL = f"""WITH {invoices_sql.INVOICE_CTE},
+components AS ({_COMPONENTS_SELECT}),
+line_sums AS (
+    SELECT tenant, period, bill_invoice_id, {money_sum_sql("charges")}, {money_sum_sql("tax")},
+           {money_sum_sql("credits")}, {money_sum_sql("discount_spp")}
+    FROM invoice_lines GROUP BY ALL
+),
+both_sides AS (
+    SELECT coalesce(c.tenant, l.tenant) AS tenant, coalesce(c.period, l.period) AS period,
+           coalesce(c.bill_invoice_id, l.bill_invoice_id) AS bill_invoice_id,
+           coalesce(c.charges, 0) AS rollup_charges, coalesce(l.charges, 0) AS lines_charges,
+           coalesce(c.tax, 0) AS rollup_tax, coalesce(l.tax, 0) AS lines_tax,
+           coalesce(c.credits, 0) AS rollup_credits, coalesce(l.credits, 0) AS lines_credits,
+           coalesce(c.discount_spp, 0) AS rollup_spp, coalesce(l.discount_spp, 0) AS lines_spp
+    FROM components c FULL JOIN line_sums l
+      ON c.tenant = l.tenant AND c.period = l.period AND c.bill_invoice_id = l.bill_invoice_id
+)
+SELECT *, rollup_charges = lines_charges AND rollup_tax = lines_tax AND rollup_credits = lines_credits
+          AND rollup_spp = lines_spp AS equal
+FROM both_sides"""
+
+RUN_SUMMARY_SQL = f"""WITH {invoices_sql.INVOICE_CTE},
+raw AS (
+    SELECT tenant, {ingest_sql.PERIOD_SQL} AS period, count(*) AS raw_rows
+    FROM (SELECT tenant, source_file FROM cur_lines UNION ALL SELECT tenant, source_file FROM cur_lines_legacy)
+    GROUP BY ALL
+),
+items AS (SELECT tenant, period, count(*) AS n FROM line_items GROUP BY ALL),
+rolled AS (SELECT tenant, period, count(*) AS n FROM monthly_rollup GROUP BY ALL),
+invoiced AS (SELECT tenant, period, count(*) AS n, sum(total) AS total FROM invoice_lines GROUP BY ALL)
+SELECT r.tenant, r.period, CAST(r.raw_rows AS BIGINT) AS raw_rows,
+       CAST(coalesce(i.n, 0) AS BIGINT) AS line_items, CAST(coalesce(o.n, 0) AS BIGINT) AS rollup_rows,
+       CAST(coalesce(v.n, 0) AS BIGINT) AS invoice_lines, CAST(coalesce(v.total, 0) AS DECIMAL(28,10)) AS total
+FROM raw r
+LEFT JOIN items i ON r.tenant = i.tenant AND r.period = i.period
+LEFT JOIN rolled o ON r.tenant = o.tenant AND r.period = o.period
+LEFT JOIN invoiced v ON r.tenant = v.tenant AND r.period = v.period"""

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions import money_sum, null_if_token
+from billweave.operators import ingest
 from billweave.schema import (
     COST,
     MONEY_COLUMNS,
+    NULL_TOKENS,
     PERIOD,
     ROLLUP_KEYS,
     ROLLUP_TEXT_KEYS,
@@ -60,3 +62,44 @@ def cost_by_usage_interval(line_items: DataFrame) -> DataFrame:
     """Cost by the rollup keys without the billing-period dates, over all months together."""
     clean = normalize_key_text(line_items).where(~any_null(USAGE_INTERVAL_KEYS))
     return clean.groupBy(TENANT, *USAGE_INTERVAL_KEYS).agg(money_sum(F.col(COST)).alias("cost"))
+
+
+# Reference SQL (DuckDB dialect), building on the line items' common table expression.
+_TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+
+
+def null_token_sql(c: str) -> str:
+    """SQL turning NA-like tokens of a text column into null."""
+    return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END"
+
+
+def money_sum_sql(c: str, alias: str | None = None) -> str:
+    return f"CAST(coalesce(sum({c}), 0) AS DECIMAL(28,10)) AS {alias or c}"
+
+
+_KEYS_NOT_NULL_SQL = " AND ".join(f"{k} IS NOT NULL" for k in ROLLUP_KEYS)
+
+ROLLUP_CTE = f"""{ingest.LINE_ITEMS_CTE},
+rollup_input AS (
+    SELECT * REPLACE ({", ".join(f"{null_token_sql(k)} AS {k}" for k in ROLLUP_TEXT_KEYS)})
+    FROM line_items
+),
+monthly_rollup AS (
+    SELECT tenant, period, {", ".join(ROLLUP_KEYS)},
+           {", ".join(money_sum_sql(c) for c in MONEY_COLUMNS)}
+    FROM rollup_input
+    WHERE {_KEYS_NOT_NULL_SQL}
+    GROUP BY tenant, period, {", ".join(ROLLUP_KEYS)}
+)"""
+
+MONTHLY_ROLLUP_SQL = f"WITH {ROLLUP_CTE}\nSELECT * FROM monthly_rollup"
+
+DROPPED_KEY_ROWS_SQL = f"""WITH {ROLLUP_CTE}
+SELECT tenant, period, count(*) AS dropped_rows, {money_sum_sql(COST, "dropped_cost")}
+FROM rollup_input WHERE NOT ({_KEYS_NOT_NULL_SQL})
+GROUP BY tenant, period"""
+
+COST_BY_USAGE_INTERVAL_SQL = f"""WITH {ROLLUP_CTE}
+SELECT tenant, {", ".join(USAGE_INTERVAL_KEYS)}, {money_sum_sql(COST, "cost")}
+FROM rollup_input WHERE {" AND ".join(f"{k} IS NOT NULL" for k in USAGE_INTERVAL_KEYS)}
+GROUP BY tenant, {", ".join(USAGE_INTERVAL_KEYS)}"""

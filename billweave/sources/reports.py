@@ -144,3 +144,53 @@ def select_columns_like(raw: DataFrame, text: str = "cost") -> DataFrame:
     """The raw table projected onto the columns whose names contain `text`, case ignored."""
     chosen = [c for c in raw.columns if text.lower() in c.lower()]
     return raw.select(*chosen)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables `cur_lines` and `cur_lines_legacy`.
+_PATH_RE = r"(?:^|/)year=(\d+)/month=(\d+)/([^/]+)$"
+PERIOD_SQL = (
+    f"lpad(regexp_extract(source_file, '{_PATH_RE}', 1), 4, '0') || '_' || "
+    f"lpad(regexp_extract(source_file, '{_PATH_RE}', 2), 2, '0')"
+)
+
+
+def _legacy_raw_sql(c: str) -> str:
+    legacy_absent = {
+        "bill_invoicing_entity": "VARCHAR",
+        "product_from_region_code": "VARCHAR",
+        "discount_spp_discount": "DOUBLE",
+        "discount_total_discount": "DOUBLE",
+    }
+    if c in legacy_absent:
+        return f"CAST(NULL AS {legacy_absent[c]}) AS {c}"
+    if c in ACCOUNT_ID_COLUMNS:
+        return f"CAST({c} AS VARCHAR) AS {c}"
+    return c
+
+
+RAW_ROWS_CTE = f"""raw_rows AS (
+    SELECT *, {PERIOD_SQL} AS period FROM (
+        SELECT {", ".join(RAW_COLUMNS)} FROM cur_lines
+        UNION ALL
+        SELECT {", ".join(_legacy_raw_sql(c) for c in RAW_COLUMNS)} FROM cur_lines_legacy
+    )
+)"""
+
+SCAN_RAW_REPORTS_SQL = f"WITH {RAW_ROWS_CTE}\nSELECT * FROM raw_rows"
+
+SCAN_PERIOD_SQL = f"""WITH {RAW_ROWS_CTE}
+SELECT * FROM raw_rows
+WHERE tenant = 'orion'
+  AND period = (SELECT max(period) FROM raw_rows WHERE tenant = 'orion')"""
+
+FILES_BY_PATTERN_SQL = f"""
+SELECT tenant, source_file,
+       CAST(regexp_extract(source_file, '{DEFAULT_FILE_PATTERN}', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(source_file, '{DEFAULT_FILE_PATTERN}', 2) AS INTEGER) AS month,
+       identity_line_item_id, line_item_unblended_cost
+FROM (SELECT tenant, source_file, identity_line_item_id, line_item_unblended_cost FROM cur_lines
+      UNION ALL
+      SELECT tenant, source_file, identity_line_item_id, line_item_unblended_cost FROM cur_lines_legacy)
+WHERE regexp_full_match(source_file, '{DEFAULT_FILE_PATTERN}')"""
+
+SELECT_COLUMNS_LIKE_SQL = "SELECT line_item_unblended_cost, line_item_blended_cost FROM cur_lines"

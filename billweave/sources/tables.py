@@ -87,3 +87,14 @@ ACCOUNT_LIST_SCHEMA = T.StructType(
 def append_account_list(rows: DataFrame, path: str) -> None:
     """Append typed account rows to a stored account list (Parquet), without checking for repeats."""
     rows.select("account_id", "name").write.mode("append").parquet(path)
+
+
+# Reference SQL (DuckDB dialect) over `approved_invoice_lines`.
+LOAD_APPROVED_LINES_SQL = """
+SELECT bill_invoice_id, bill_payer_account_id, bill_billing_period_start_date, bill_billing_period_end_date,
+       line_item_usage_account_id, CASE WHEN usage_account_name = '' THEN NULL ELSE usage_account_name END
+       AS usage_account_name, product_product_name,
+       CAST(charges AS DECIMAL(28,10)) AS charges, CAST(discount_spp AS DECIMAL(28,10)) AS discount_spp,
+       CAST(credits AS DECIMAL(28,10)) AS credits, CAST(tax AS DECIMAL(28,10)) AS tax,
+       CAST(total AS DECIMAL(28,10)) AS total
+FROM approved_invoice_lines"""
