@@ -270,3 +270,10 @@ SELECT * FROM line_items WHERE line_item_line_item_type IN ('Tax', 'Usage', 'Fee
 
 DISTINCT_VALUES_SQL = f"""WITH {LINE_ITEMS_CTE}
 SELECT DISTINCT line_item_line_item_type AS value FROM line_items"""
+
+HEAD_ROWS_SQL = f"""WITH {LINE_ITEMS_CTE}
+SELECT * FROM line_items
+ORDER BY bill_payer_account_id ASC NULLS LAST, line_item_unblended_cost ASC NULLS LAST,
+         tenant ASC NULLS LAST, source_file ASC NULLS LAST, identity_line_item_id ASC NULLS LAST,
+         line_item_usage_start_date ASC NULLS LAST
+LIMIT 20"""

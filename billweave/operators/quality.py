@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from billweave.operators import invoices as invoices_sql
+from billweave.sources.tables import APPROVED_COLUMNS, LOAD_APPROVED_LINES_SQL
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
 TEXT_TYPES = (T.StringType, T.VarcharType, T.CharType)
@@ -169,6 +172,15 @@ def profile_table(rows: DataFrame) -> DataFrame:
     return suite
 
 
+def _order_number(c: Column, dtype: T.DataType) -> Column:
+    """Sort key of numbers and times in a value set; null for text, which sorts by itself."""
+    if _kind(dtype) == "numeric":
+        return c.cast("double")
+    if _kind(dtype) == "time":
+        return F.unix_micros(c.cast("timestamp")).cast("double")
+    return F.lit(None).cast("double")
+
+
 def _value_sets(rows: DataFrame, fields: list[T.StructField]) -> DataFrame:
     """value_set rows for columns known to have few distinct values."""
     parts = None
@@ -181,7 +193,8 @@ def _value_sets(rows: DataFrame, fields: list[T.StructField]) -> DataFrame:
             .select(
                 "column_name",
                 F.struct(
-                    F.col("_v").cast("double" if _kind(f.dataType) == "numeric" else f.dataType).alias("o"),
+                    _order_number(F.col("_v"), f.dataType).alias("n"),
+                    (F.col("_v").cast("string") if _kind(f.dataType) == "text" else F.lit(None).cast("string")).alias("s"),
                     value_text(F.col("_v"), f.dataType).alias("t"),
                 ).alias("_e"),
             )
@@ -306,3 +319,14 @@ checked AS (
 SELECT 'line_item_usage_amount' AS column_name, b.low, b.high, c.checked_rows, c.outside_rows,
        c.outside_rows = 0 AS success
 FROM bounds b CROSS JOIN checked c"""
+
+RECONCILE_WITH_APPROVED_SQL = f"""WITH {invoices_sql.INVOICE_CTE},
+computed AS (
+    SELECT {", ".join(APPROVED_COLUMNS)} FROM invoice_lines
+    WHERE tenant = 'orion'
+      AND bill_billing_period_start_date IN (SELECT bill_billing_period_start_date FROM approved_invoice_lines)
+),
+approved AS ({LOAD_APPROVED_LINES_SQL})
+SELECT 'missing' AS side, * FROM (SELECT * FROM approved EXCEPT ALL SELECT * FROM computed)
+UNION ALL
+SELECT 'unexpected' AS side, * FROM (SELECT * FROM computed EXCEPT ALL SELECT * FROM approved)"""

@@ -149,3 +149,89 @@ def resume_plan(files: DataFrame, staged: DataFrame, periods: DataFrame) -> Data
         TENANT, PERIOD, F.lit("invoices").alias("stage"), F.col("month_file").alias("output_name")
     )
     return staged_work.unionByName(rollup_work).unionByName(enrich_work).unionByName(invoice_work)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables and the earlier-run records
+# `staged_files` and `finished_periods`.
+_PATH_RE = r"(?:^|/)year=(\d+)/month=(\d+)/([^/]+)$"
+_PERIOD_SQL = (
+    f"lpad(regexp_extract(source_file, '{_PATH_RE}', 1), 4, '0') || '_' || "
+    f"lpad(regexp_extract(source_file, '{_PATH_RE}', 2), 2, '0')"
+)
+_STAGED_NAME_SQL = (
+    f"{_PERIOD_SQL} || '_' || replace(regexp_extract(source_file, '{_PATH_RE}', 3), '.snappy.parquet', '.csv')"
+)
+
+FILES_CTE = f"""files AS (
+    SELECT tenant, source_file, {_PERIOD_SQL} AS period, {_STAGED_NAME_SQL} AS output_name,
+           max(file_modified_at) AS file_modified_at, count(*) AS raw_rows
+    FROM (SELECT tenant, source_file, file_modified_at FROM cur_lines
+          UNION ALL SELECT tenant, source_file, file_modified_at FROM cur_lines_legacy)
+    GROUP BY tenant, source_file
+)"""
+
+LIST_REPORT_FILES_SQL = f"""WITH {FILES_CTE}
+SELECT tenant, source_file, period, output_name AS staged_name,
+       row_number() OVER (PARTITION BY tenant ORDER BY period, output_name) AS file_order,
+       raw_rows, file_modified_at
+FROM files"""
+
+MONTH_FILE_NAMES_SQL = """
+SELECT DISTINCT tenant, output_name,
+       regexp_extract(output_name, '^(\\d{4}_\\d{2})_[A-Za-z-]*\\d{5}\\.csv', 1, 'i') AS period,
+       regexp_extract(output_name, '^(\\d{4}_\\d{2})_[A-Za-z-]*\\d{5}\\.csv', 1, 'i') || '_CUR.csv' AS month_file
+FROM staged_files"""
+
+PENDING_FILES_SQL = f"""WITH {FILES_CTE}
+SELECT tenant, source_file, output_name, period FROM files f
+WHERE NOT EXISTS (SELECT 1 FROM staged_files s WHERE s.tenant = f.tenant AND s.output_name = f.output_name)"""
+
+PENDING_ROLLUP_PERIODS_SQL = f"""WITH {FILES_CTE}
+SELECT DISTINCT tenant, period, period || '_CUR.csv' AS month_file FROM files f
+WHERE NOT EXISTS (SELECT 1 FROM finished_periods p
+                  WHERE p.tenant = f.tenant AND p.stage = 'rollup' AND p.output_name = f.period || '_CUR.csv')"""
+
+PENDING_ENRICH_PERIODS_SQL = f"""WITH {FILES_CTE},
+candidates AS (
+    SELECT tenant, period FROM files
+    UNION SELECT tenant, period FROM finished_periods WHERE stage = 'rollup'
+)
+SELECT tenant, period, period || '_CUR.csv' AS month_file FROM candidates c
+WHERE NOT EXISTS (SELECT 1 FROM finished_periods p
+                  WHERE p.tenant = c.tenant AND p.stage = 'enriched' AND p.output_name = c.period || '_CUR.csv')"""
+
+LATE_FILES_CTE = f"""{FILES_CTE},
+staged_at AS (SELECT tenant, output_name, max(written_at) AS at FROM staged_files GROUP BY ALL),
+rolled_at AS (SELECT tenant, output_name AS month_file, min(written_at) AS at
+              FROM finished_periods WHERE stage = 'rollup' GROUP BY ALL),
+judged AS (
+    SELECT f.tenant, f.source_file, f.period, f.file_modified_at,
+           CASE WHEN s.at IS NOT NULL AND f.file_modified_at > s.at THEN 'restated'
+                WHEN s.at IS NULL AND r.at IS NOT NULL AND r.at < f.file_modified_at THEN 'late_for_rollup'
+           END AS reason
+    FROM files f
+    LEFT JOIN staged_at s ON s.tenant = f.tenant AND s.output_name = f.output_name
+    LEFT JOIN rolled_at r ON r.tenant = f.tenant AND r.month_file = f.period || '_CUR.csv'
+),
+late_files AS (SELECT * FROM judged WHERE reason IS NOT NULL)"""
+
+LATE_FILES_SQL = f"WITH {LATE_FILES_CTE}\nSELECT * FROM late_files"
+
+RESUME_PLAN_SQL = f"""WITH {FILES_CTE},
+rollup_done AS (SELECT tenant, output_name FROM finished_periods WHERE stage = 'rollup'),
+enriched_done AS (SELECT tenant, output_name FROM finished_periods WHERE stage = 'enriched'),
+months AS (SELECT DISTINCT tenant, period FROM files),
+enrich_candidates AS (
+    SELECT tenant, period FROM months
+    UNION SELECT tenant, period FROM finished_periods WHERE stage = 'rollup'
+)
+SELECT tenant, period, 'staged' AS stage, output_name FROM files f
+WHERE NOT EXISTS (SELECT 1 FROM staged_files s WHERE s.tenant = f.tenant AND s.output_name = f.output_name)
+UNION ALL
+SELECT tenant, period, 'rollup', period || '_CUR.csv' FROM months m
+WHERE NOT EXISTS (SELECT 1 FROM rollup_done d WHERE d.tenant = m.tenant AND d.output_name = m.period || '_CUR.csv')
+UNION ALL
+SELECT tenant, period, 'enriched', period || '_CUR.csv' FROM enrich_candidates c
+WHERE NOT EXISTS (SELECT 1 FROM enriched_done d WHERE d.tenant = c.tenant AND d.output_name = c.period || '_CUR.csv')
+UNION ALL
+SELECT tenant, period, 'invoices', period || '_CUR.csv' FROM months"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from billweave.functions import period_from_path
 from billweave.operators.accounts import check_dimension, enrich_accounts, prepare_accounts
 from billweave.operators.ingest import ingest_line_items
+from billweave.operators import invoices as invoices_sql
 from billweave.operators.invoices import invoice_lines
 from billweave.operators.rollup import monthly_rollup
 from billweave.plans import incremental
@@ -202,3 +203,10 @@ INVOICE_CSV_SCHEMA = T.StructType(
         T.StructField("total", T.DecimalType(28, 10)),
     ]
 )
+
+
+# Reference SQL (DuckDB dialect): invoice lines of the months that hold
+# restated or late files, the months a refresh brings up to date.
+REFRESHED_LATE_PERIODS_SQL = f"""WITH {invoices_sql.INVOICE_CTE},
+{incremental.LATE_FILES_CTE}
+SELECT * FROM invoice_lines WHERE (tenant, period) IN (SELECT tenant, period FROM late_files)"""

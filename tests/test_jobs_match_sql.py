@@ -6,6 +6,8 @@ import pytest
 
 from billweave import jobs
 from billweave.operators import accounts, ingest, invoices, quality, reports, rollup
+from billweave.plans import incremental, run
+from billweave.plans import jobs as stored_jobs
 from billweave.sources import reports as raw_reports
 from billweave.sources import tables
 
@@ -69,3 +71,25 @@ CASES = {
 def test_job_matches_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), duck(sf001, sql))
+
+
+STORED_CASES = {
+    "list_report_files": (stored_jobs.list_report_files, incremental.LIST_REPORT_FILES_SQL),
+    "month_file_names": (stored_jobs.month_file_names, incremental.MONTH_FILE_NAMES_SQL),
+    "pending_files": (stored_jobs.pending_files, incremental.PENDING_FILES_SQL),
+    "pending_rollup_periods": (stored_jobs.pending_rollup_periods, incremental.PENDING_ROLLUP_PERIODS_SQL),
+    "pending_enrich_periods": (stored_jobs.pending_enrich_periods, incremental.PENDING_ENRICH_PERIODS_SQL),
+    "late_files": (stored_jobs.late_files, incremental.LATE_FILES_SQL),
+    "resume_stopped_run": (stored_jobs.resume_stopped_run, incremental.RESUME_PLAN_SQL),
+    "reconcile_with_approved": (jobs.reconcile_with_approved, quality.RECONCILE_WITH_APPROVED_SQL),
+    "head_rows": (jobs.head_rows, ingest.HEAD_ROWS_SQL),
+    "billing_run": (stored_jobs.billing_run, invoices.INVOICE_LINES_SQL),
+    "refresh_periods": (stored_jobs.refresh_periods, run.REFRESHED_LATE_PERIODS_SQL),
+    "export_invoice_csv": (stored_jobs.export_invoice_csv, invoices.INVOICE_LINES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STORED_CASES))
+def test_stored_job_matches_sql(spark, sf001, name):
+    job, sql = STORED_CASES[name]
+    assert_same_rows(job(spark, sf001), duck(sf001, sql))
