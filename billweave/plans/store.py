@@ -112,9 +112,15 @@ class StageStore:
     # Writing
 
     def write_partitions(self, rows: DataFrame, stage: str, keys: list[str]) -> None:
-        """Replace exactly the partitions present in `rows`."""
+        """Replace exactly the partitions present in `rows`.
+
+        Rows are rebalanced by the partition keys first, so each partition is
+        written by few tasks (few files) while adaptive execution still splits
+        a partition that holds a large share of the rows.
+        """
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", *keys)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*keys)
             .parquet(self.path(stage))
