@@ -18,12 +18,12 @@ equivalent operators for inspection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions import money_sum, money_sum_if, null_if_token
 from billweave.operators import accounts as accounts_sql
-from billweave.operators.rollup import any_null, money_sum_sql, null_token_sql
+from billweave.operators.rollup import any_missing, money_sum_sql, null_token_sql
 from billweave.schema import COST, ITEM_TYPE, MONEY, PERIOD, SPP, TENANT, InvoiceOptions
 
 LINE_KEYS = [TENANT, PERIOD, *InvoiceOptions().keys]
@@ -35,11 +35,14 @@ def line_keys(options: InvoiceOptions = InvoiceOptions()) -> list[str]:
 
 
 def invoice_rows(enriched: DataFrame, options: InvoiceOptions = InvoiceOptions()) -> DataFrame:
-    """Enriched rows that feed invoices: NA-like names as null, rows with a null key left out."""
-    rows = enriched.withColumn("usage_account_name", null_if_token(F.col("usage_account_name")))
+    """Enriched rows that feed invoices: rows with a missing key left out.
+
+    An empty or NA-like account name counts as missing. With the "keep" option
+    such names become null and the rows stay, as lines of their own.
+    """
     if options.null_keys == "drop":
-        rows = rows.where(~any_null(line_keys(options)))
-    return rows
+        return enriched.where(~any_missing(line_keys(options)))
+    return enriched.withColumn("usage_account_name", null_if_token(F.col("usage_account_name")))
 
 
 def subtotals_by_item_type(enriched: DataFrame, options: InvoiceOptions = InvoiceOptions()) -> DataFrame:
@@ -50,13 +53,24 @@ def subtotals_by_item_type(enriched: DataFrame, options: InvoiceOptions = Invoic
     )
 
 
+def sum_of_distinct(c: Column) -> Column:
+    """Sum of the distinct values of `c` in a group; 0 when there are none.
+
+    Applied to per-item-type subtotals, so a group's set holds at most one
+    value per item type. Collecting that small set lets the sum be taken in
+    the same aggregation as the other measures, with no extra shuffle for the
+    distinct values.
+    """
+    return F.aggregate(F.collect_set(c), F.lit(0).cast(MONEY), lambda acc, x: (acc + x).cast(MONEY))
+
+
 def _measures(subtotals: DataFrame, options: InvoiceOptions) -> DataFrame:
     """Second aggregation: the five measures per invoice key from per-type subtotals."""
     t = F.col(ITEM_TYPE)
     if options.discount == "sum":
         spp = money_sum(F.col(SPP))
     elif options.discount == "sum_distinct":
-        spp = F.coalesce(F.sum_distinct(F.col(SPP)), F.lit(0)).cast(MONEY)
+        spp = sum_of_distinct(F.col(SPP))
     else:
         raise ValueError(f"unknown discount rule: {options.discount}")
     agg = subtotals.groupBy(*line_keys(options)).agg(
@@ -112,7 +126,7 @@ def discount_rule_differences(enriched: DataFrame, options: InvoiceOptions = Inv
     """Invoice lines whose SPP discount differs between the distinct-subtotal rule and a plain sum."""
     subtotals = subtotals_by_item_type(enriched, options)
     both = subtotals.groupBy(*line_keys(options)).agg(
-        F.coalesce(F.sum_distinct(F.col(SPP)), F.lit(0)).cast(MONEY).alias("discount_spp"),
+        sum_of_distinct(F.col(SPP)).alias("discount_spp"),
         money_sum(F.col(SPP)).alias("discount_spp_sum"),
     )
     return both.where(F.col("discount_spp") != F.col("discount_spp_sum"))

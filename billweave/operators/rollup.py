@@ -1,7 +1,7 @@
 """Monthly rollup: line items summed per month over the twelve rollup keys.
 
-Text keys are cleaned of NA-like tokens first, and a row with any missing key
-is left out (and counted by `dropped_key_rows`). The grouping includes tenant
+A text key that is empty or an NA-like token counts as missing, and a row
+with any missing key is left out (and counted by `dropped_key_rows`). The grouping includes tenant
 and month, so months and tenants never mix. Spark aggregates partially before
 the shuffle, so a hot account costs one partial row per task and key.
 """
@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billweave.functions import money_sum, null_if_token
+from billweave.functions import money_sum
 from billweave.operators import ingest
 from billweave.schema import (
+    ACCOUNT_ID_COLUMNS,
     COST,
     MONEY_COLUMNS,
     NULL_TOKENS,
@@ -26,9 +27,22 @@ from billweave.schema import (
 )
 
 
-def normalize_key_text(rows: DataFrame, columns: list[str] = ROLLUP_TEXT_KEYS) -> DataFrame:
-    """Empty text and NA-like tokens in the given columns become null."""
-    return rows.withColumns({c: null_if_token(F.col(c)) for c in columns})
+def key_missing(column: str) -> Column:
+    """True when a key value counts as missing: null, or for text an NA-like token.
+
+    Account ids are padded to at least 12 characters at ingest, so they are
+    never null and never equal a token; they are checked for null only.
+    A surviving row's keys are unchanged, so no rewriting of values is needed.
+    """
+    c = F.col(column)
+    if (column in ROLLUP_TEXT_KEYS and column not in ACCOUNT_ID_COLUMNS) or column == "usage_account_name":
+        return c.isNull() | c.isin(*NULL_TOKENS)
+    return c.isNull()
+
+
+def any_missing(columns: list[str]) -> Column:
+    """True when any of the key columns counts as missing."""
+    return reduce(lambda a, b: a | b, [key_missing(c) for c in columns])
 
 
 def any_null(columns: list[str]) -> Column:
@@ -38,7 +52,7 @@ def any_null(columns: list[str]) -> Column:
 
 def monthly_rollup(line_items: DataFrame) -> DataFrame:
     """One row per (tenant, period, rollup keys) with cost and both discounts summed."""
-    clean = normalize_key_text(line_items).where(~any_null(ROLLUP_KEYS))
+    clean = line_items.where(~any_missing(ROLLUP_KEYS))
     return clean.groupBy(TENANT, PERIOD, *ROLLUP_KEYS).agg(
         *[money_sum(F.col(c)).alias(c) for c in MONEY_COLUMNS]
     )
@@ -46,7 +60,7 @@ def monthly_rollup(line_items: DataFrame) -> DataFrame:
 
 def dropped_key_rows(line_items: DataFrame) -> DataFrame:
     """Per (tenant, period): line items the rollup leaves out for a missing key, and their cost."""
-    dropped = normalize_key_text(line_items).where(any_null(ROLLUP_KEYS))
+    dropped = line_items.where(any_missing(ROLLUP_KEYS))
     return dropped.groupBy(TENANT, PERIOD).agg(
         F.count(F.lit(1)).alias("dropped_rows"), money_sum(F.col(COST)).alias("dropped_cost")
     )
@@ -60,7 +74,7 @@ USAGE_INTERVAL_KEYS = [
 
 def cost_by_usage_interval(line_items: DataFrame) -> DataFrame:
     """Cost by the rollup keys without the billing-period dates, over all months together."""
-    clean = normalize_key_text(line_items).where(~any_null(USAGE_INTERVAL_KEYS))
+    clean = line_items.where(~any_missing(USAGE_INTERVAL_KEYS))
     return clean.groupBy(TENANT, *USAGE_INTERVAL_KEYS).agg(money_sum(F.col(COST)).alias("cost"))
 
 
