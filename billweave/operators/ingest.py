@@ -173,6 +173,19 @@ def distinct_values(rows: DataFrame, column: str = "line_item_line_item_type") -
     return rows.select(F.col(column).alias("value")).distinct()
 
 
+def sort_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows sorted ascending by `keys`, nulls last (a range-partitioned global sort)."""
+    return rows.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def union_tables(tables: list[DataFrame]) -> DataFrame:
+    """Tables stacked by column name; a column one table lacks is null in its rows."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
 HEAD_TIEBREAK = [TENANT, SOURCE_FILE, "identity_line_item_id", "line_item_usage_start_date"]
 
 

@@ -89,10 +89,12 @@ def billing_run(
 ) -> DataFrame | None:
     """One incremental run over all raw files; returns the stored invoice lines.
 
-    Stops before enrichment, writing nothing more, if the dimension maps an id
-    to two names.
+    The account dimension is checked first: if it maps an id to two names the
+    run stops before writing anything.
     """
     checkpoint_dir(store.spark)
+    dimension = prepare_accounts(account_list)
+    check_dimension(dimension)
     run_id = new_run_id()
     files = incremental.raw_files(layouts).checkpoint()
     pending = incremental.pending_files(files, store.staged_manifest()).checkpoint()
@@ -102,8 +104,6 @@ def billing_run(
     rollup_todo = _pairs(incremental.pending_rollup_periods(files, periods))
     rollup_periods(store, rollup_todo)
 
-    dimension = prepare_accounts(account_list)
-    check_dimension(dimension)
     store.write_dimension(dimension)
     dimension = store.stage("dimension")
 
