@@ -310,7 +310,8 @@ def spend_by_account_month(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_cross_check(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice totals from the rollup next to the sums of their invoice lines."""
     t = BillingTables(spark, folder)
-    rollup = t.rollup()
+    # Both sides read the rollup; it is staged once in the checkpoint folder.
+    rollup = t.rollup().checkpoint()
     enriched = acc.enrich_accounts(rollup, t.dimension())
     return reports.invoice_cross_check(rollup, inv.invoice_lines(enriched))
 
@@ -320,8 +321,10 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = BillingTables(spark, folder)
     layouts = t.raw_layouts()
     files = raw_reports.report_files(layouts).withColumn("period", period_from_path(F.col("source_file")))
-    items = ingest.ingest_line_items(layouts)
-    rollup = roll.monthly_rollup(items)
+    # One deduplication feeds every count: the keyed sums are staged once.
+    keyed = roll.keyed_sums(ingest.ingest_line_items(layouts)).checkpoint()
+    items = keyed.groupBy("tenant", "period").agg(F.sum("line_items").alias("line_items"))
+    rollup = roll.rollup_from_keyed(keyed)
     lines = inv.invoice_lines(acc.enrich_accounts(rollup, t.dimension()))
     return reports.run_summary(files, items, rollup, lines)
 

@@ -220,15 +220,16 @@ def invoice_cross_check(rollup: DataFrame, lines: DataFrame) -> DataFrame:
     return out.withColumn("equal", equal)
 
 
-def run_summary(raw_files: DataFrame, line_items: DataFrame, rollup: DataFrame, lines: DataFrame) -> DataFrame:
+def run_summary(raw_files: DataFrame, line_item_counts: DataFrame, rollup: DataFrame, lines: DataFrame) -> DataFrame:
     """Per tenant and month: raw rows, line items, rollup rows, invoice lines and invoiced total.
 
-    `raw_files` holds one row per raw file with its period and raw_rows. Each
+    `raw_files` holds one row per raw file with its period and raw_rows, and
+    `line_item_counts` one row per month with its count of line items. Each
     stage is counted by its own aggregation and the small results are joined.
     """
     keys = [TENANT, PERIOD]
     raw = raw_files.groupBy(*keys).agg(F.sum("raw_rows").cast("long").alias("raw_rows"))
-    items = line_items.groupBy(*keys).agg(F.count(F.lit(1)).alias("line_items"))
+    items = line_item_counts.select(*keys, "line_items")
     rolled = rollup.groupBy(*keys).agg(F.count(F.lit(1)).alias("rollup_rows"))
     invoiced = lines.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("invoice_lines"), money_sum(F.col("total")).alias("total")

@@ -58,6 +58,25 @@ def monthly_rollup(line_items: DataFrame) -> DataFrame:
     )
 
 
+def keyed_sums(line_items: DataFrame) -> DataFrame:
+    """Line items grouped by (tenant, period, rollup keys) before any key is dropped.
+
+    Adds `line_items`, the number of line items in each group. Missing keys
+    are groups of their own here, so this one aggregation yields both the
+    rollup (`rollup_from_keyed`) and per-month line item counts; jobs that
+    need both stage it once instead of deduplicating the raw rows twice.
+    """
+    return line_items.groupBy(TENANT, PERIOD, *ROLLUP_KEYS).agg(
+        *[money_sum(F.col(c)).alias(c) for c in MONEY_COLUMNS],
+        F.count(F.lit(1)).alias("line_items"),
+    )
+
+
+def rollup_from_keyed(keyed: DataFrame) -> DataFrame:
+    """The monthly rollup from `keyed_sums`: groups with a missing key left out."""
+    return keyed.where(~any_missing(ROLLUP_KEYS)).drop("line_items")
+
+
 def dropped_key_rows(line_items: DataFrame) -> DataFrame:
     """Per (tenant, period): line items the rollup leaves out for a missing key, and their cost."""
     dropped = line_items.where(any_missing(ROLLUP_KEYS))

@@ -132,39 +132,57 @@ def refresh_periods(
     """Recompute named months end to end from all their raw rows, replacing their stages.
 
     Manifests are ignored for those months and rewritten; other months are
-    neither read nor changed. Returns the new invoice lines of the named months.
+    neither read nor changed. Each stage is written, then read back for the
+    next one, so no stage is computed twice. A named month without raw rows
+    ends with empty folders. Returns the new invoice lines of the named months.
     """
     spark = store.spark
     checkpoint_dir(spark)
-    named = spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string").distinct()
     dimension = prepare_accounts(account_list)
     check_dimension(dimension)
-
+    named = spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string").distinct()
     months = F.broadcast(named)
     chosen = [
-        raw.withColumn(PERIOD, period_from_path(F.col(SOURCE_FILE))).join(months, [TENANT, PERIOD], "left_semi").drop(PERIOD)
+        raw.withColumn(PERIOD, period_from_path(F.col(SOURCE_FILE)))
+        .join(months, [TENANT, PERIOD], "left_semi")
+        .drop(PERIOD)
         for raw in layouts
     ]
-    items = ingest_line_items(chosen).checkpoint()
-    rollup = monthly_rollup(items)
-    enriched = enrich_accounts(rollup, dimension)
-    lines = invoice_lines(enriched, options)
-
-    stages = {"line_items": items, "rollup": rollup, "enriched": enriched, "invoices": lines}
-    for name, rows in stages.items():
-        store.clear_periods(name, periods, rows.schema)
     files = incremental.raw_files(chosen).checkpoint()
+    items = ingest_line_items(chosen)
+    # Schemas of every stage, known before anything runs, to empty the named months.
+    rollup_shape = monthly_rollup(items)
+    enriched_shape = enrich_accounts(rollup_shape, dimension)
+    shapes = {
+        "line_items": items,
+        "rollup": rollup_shape,
+        "enriched": enriched_shape,
+        "invoices": invoice_lines(enriched_shape, options),
+    }
+    for name, rows in shapes.items():
+        store.clear_periods(name, periods, rows.schema)
     store.forget_staged_periods(named)
-    for name, rows in stages.items():
-        store.write_partitions(rows, name, STAGE_KEYS[name])
+
+    store.write_partitions(items, "line_items", STAGE_KEYS["line_items"])
     store.record_staged(files, new_run_id())
+    stored_items = store.stage_periods("line_items", periods)
+    if stored_items is None:
+        stored_items = spark.createDataFrame([], items.schema)
+    store.write_partitions(monthly_rollup(stored_items), "rollup", STAGE_KEYS["rollup"])
+    stored_rollup = store.stage_periods("rollup", periods)
+    if stored_rollup is not None:
+        store.write_partitions(enrich_accounts(stored_rollup, dimension), "enriched", STAGE_KEYS["enriched"])
+    stored_enriched = store.stage_periods("enriched", periods)
+    lines_columns = shapes["invoices"].columns
+    if stored_enriched is not None:
+        store.write_partitions(invoice_lines(stored_enriched, options), "invoices", STAGE_KEYS["invoices"])
     for stage in ("rollup", "enriched"):
         store.forget_periods(named, stage)
         store.record_periods(named, stage)
     stored = store.stage_periods("invoices", periods)
     if stored is None:
-        return spark.createDataFrame([], lines.schema)
-    return stored.select(*lines.columns)
+        return spark.createDataFrame([], shapes["invoices"].schema)
+    return stored.select(*lines_columns)
 
 
 def export_invoice_csv(lines: DataFrame, path: str, keys: list[str] = INVOICE_KEYS) -> None:
