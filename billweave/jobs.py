@@ -369,3 +369,16 @@ def reconcile_with_approved(spark: SparkSession, folder: str, tenant: str = "ori
     approved = tables.load_approved_lines(t.table("approved_invoice_lines"))
     computed = _orion_lines_in_approved_months(t, approved, tenant)
     return quality.reconcile_tables(computed, approved).differences
+
+
+def reconcile_summary(spark: SparkSession, folder: str, tenant: str = "orion") -> DataFrame:
+    """Per approved invoice and month: approved and computed line counts and totals side by side."""
+    t = BillingTables(spark, folder)
+    approved = tables.load_approved_lines(t.table("approved_invoice_lines"))
+    computed = _orion_lines_in_approved_months(t, approved, tenant).select(*approved.columns)
+    return quality.reconcile_summary(computed, approved)
+
+
+def cost_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-item cost and count per tenant, month and currency."""
+    return reports.cost_by_currency(BillingTables(spark, folder).line_items())

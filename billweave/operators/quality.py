@@ -330,3 +330,71 @@ approved AS ({LOAD_APPROVED_LINES_SQL})
 SELECT 'missing' AS side, * FROM (SELECT * FROM approved EXCEPT ALL SELECT * FROM computed)
 UNION ALL
 SELECT 'unexpected' AS side, * FROM (SELECT * FROM computed EXCEPT ALL SELECT * FROM approved)"""
+
+
+def reconcile_summary(computed: DataFrame, approved: DataFrame) -> DataFrame:
+    """Per invoice and billing month: approved and computed line counts and totals side by side.
+
+    Both inputs are invoice lines with the approved columns (amounts as money).
+    Each side is aggregated per invoice first, so the join is between two small
+    tables. A side without the invoice gives 0 lines and zero amounts.
+    """
+    keys = ["bill_invoice_id", "bill_billing_period_start_date"]
+    measures = ["charges", "discount_spp", "credits", "tax", "total"]
+    money = T.DecimalType(28, 10)
+
+    def per_invoice(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(f"{side}_lines"),
+            *[F.coalesce(F.sum(m), F.lit(0)).cast(money).alias(f"{side}_{m}") for m in measures],
+        )
+
+    both = per_invoice(approved, "approved").join(per_invoice(computed, "computed"), keys, "full")
+    zero = F.lit(0).cast(money)
+    cols = [F.coalesce(F.col("approved_lines"), F.lit(0)).cast("long").alias("approved_lines"),
+            F.coalesce(F.col("computed_lines"), F.lit(0)).cast("long").alias("computed_lines")]
+    for m in measures:
+        cols += [F.coalesce(F.col(f"approved_{m}"), zero).alias(f"approved_{m}"),
+                 F.coalesce(F.col(f"computed_{m}"), zero).alias(f"computed_{m}")]
+    out = both.select(*keys, *cols)
+    equal = F.col("approved_lines") == F.col("computed_lines")
+    for m in measures:
+        equal = equal & (F.col(f"approved_{m}") == F.col(f"computed_{m}"))
+    return out.withColumn("total_difference", (F.col("computed_total") - F.col("approved_total")).cast(money)).withColumn(
+        "equal", equal
+    )
+
+
+def _summary_sql() -> str:
+    measures = ["charges", "discount_spp", "credits", "tax", "total"]
+    def side(name: str, table: str) -> str:
+        sums = ", ".join(f"CAST(coalesce(sum({m}), 0) AS DECIMAL(28,10)) AS {name}_{m}" for m in measures)
+        return (f"SELECT bill_invoice_id, bill_billing_period_start_date, count(*) AS {name}_lines, {sums} "
+                f"FROM {table} GROUP BY ALL")
+    cols = ["CAST(coalesce(a.approved_lines, 0) AS BIGINT) AS approved_lines",
+            "CAST(coalesce(c.computed_lines, 0) AS BIGINT) AS computed_lines"]
+    for m in measures:
+        cols += [f"coalesce(a.approved_{m}, 0) AS approved_{m}", f"coalesce(c.computed_{m}, 0) AS computed_{m}"]
+    equal = " AND ".join(["approved_lines = computed_lines"] + [f"approved_{m} = computed_{m}" for m in measures])
+    return f"""WITH {invoices_sql.INVOICE_CTE},
+computed AS (
+    SELECT {", ".join(APPROVED_COLUMNS)} FROM invoice_lines
+    WHERE tenant = 'orion'
+      AND bill_billing_period_start_date IN (SELECT bill_billing_period_start_date FROM approved_invoice_lines)
+),
+approved AS ({LOAD_APPROVED_LINES_SQL}),
+a AS ({side("approved", "approved")}),
+c AS ({side("computed", "computed")}),
+joined AS (
+    SELECT coalesce(a.bill_invoice_id, c.bill_invoice_id) AS bill_invoice_id,
+           coalesce(a.bill_billing_period_start_date, c.bill_billing_period_start_date)
+           AS bill_billing_period_start_date,
+           {", ".join(cols)}
+    FROM a FULL JOIN c ON a.bill_invoice_id = c.bill_invoice_id
+     AND a.bill_billing_period_start_date = c.bill_billing_period_start_date
+)
+SELECT *, CAST(computed_total - approved_total AS DECIMAL(28,10)) AS total_difference, {equal} AS equal
+FROM joined"""
+
+
+RECONCILE_SUMMARY_SQL = _summary_sql()

@@ -68,6 +68,16 @@ def cost_by_entity_product_code(line_items: DataFrame) -> DataFrame:
     return grouped_cost(line_items, ENTITY_PRODUCT_CODE_KEYS)
 
 
+def cost_by_currency(line_items: DataFrame) -> DataFrame:
+    """Cost and line item count per tenant, month and currency: what each currency bills."""
+    keys = [TENANT, PERIOD, "line_item_currency_code"]
+    return (
+        line_items.where(~any_null(keys))
+        .groupBy(*keys)
+        .agg(money_sum(F.col(COST)).alias("cost"), F.count(F.lit(1)).alias("line_items"))
+    )
+
+
 def usage_outside_period(line_items: DataFrame) -> DataFrame:
     """Line items whose usage lies outside their billing period, per tenant, month and type.
 
@@ -373,3 +383,8 @@ FROM raw r
 LEFT JOIN items i ON r.tenant = i.tenant AND r.period = i.period
 LEFT JOIN rolled o ON r.tenant = o.tenant AND r.period = o.period
 LEFT JOIN invoiced v ON r.tenant = v.tenant AND r.period = v.period"""
+
+COST_BY_CURRENCY_SQL = f"""WITH {ingest_sql.LINE_ITEMS_CTE}
+SELECT tenant, period, line_item_currency_code, {money_sum_sql(COST, "cost")}, count(*) AS line_items
+FROM line_items WHERE line_item_currency_code IS NOT NULL
+GROUP BY tenant, period, line_item_currency_code"""
