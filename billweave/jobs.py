@@ -20,6 +20,7 @@ from billweave.operators import invoices as inv
 from billweave.operators import quality
 from billweave.operators import reports
 from billweave.operators import rollup as roll
+from billweave.operators.rollup import key_missing
 from billweave.schema import InvoiceOptions
 from billweave.sources import reports as raw_reports
 from billweave.sources import tables
@@ -56,8 +57,17 @@ class BillingTables:
         return inv.invoice_lines(self.enriched(), options)
 
 
-def _first_invoice_id(enriched: DataFrame) -> str | None:
-    row = enriched.agg(F.min("bill_invoice_id").alias("i")).first()
+def _first_invoice_id(t: BillingTables) -> str | None:
+    """Lowest invoice id present in the raw reports, ignoring empty and NA-like ids.
+
+    Only the invoice id column is read. With a literal id, the filter of the
+    invoice reports reaches the Parquet scan through the rollup and the joins.
+    """
+    ids = None
+    for raw in t.raw_layouts():
+        part = raw.select("bill_invoice_id").where(~key_missing("bill_invoice_id"))
+        ids = part if ids is None else ids.unionByName(part)
+    row = ids.agg(F.min("bill_invoice_id").alias("i")).first()
     return None if row is None else row["i"]
 
 
@@ -241,11 +251,11 @@ def usage_outside_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_detail(spark: SparkSession, folder: str, conditions: dict[str, object] | None = None) -> DataFrame:
-    """Enriched rollup rows of one invoice (default: the lowest invoice id)."""
-    enriched = BillingTables(spark, folder).enriched()
+    """Enriched rollup rows of one invoice (default: the lowest invoice id in the raw reports)."""
+    t = BillingTables(spark, folder)
     if conditions is None:
-        conditions = {"bill_invoice_id": _first_invoice_id(enriched)}
-    return ingest.filter_equals(enriched, conditions)
+        conditions = {"bill_invoice_id": _first_invoice_id(t)}
+    return ingest.filter_equals(t.enriched(), conditions)
 
 
 def negative_usage(spark: SparkSession, folder: str, invoice_id: str | None = None) -> DataFrame:
@@ -259,11 +269,11 @@ def unnamed_usage_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_cost_by_name_product(spark: SparkSession, folder: str, invoice_id: str | None = None) -> DataFrame:
-    """One invoice's cost by usage account name and product (default: the lowest invoice id)."""
-    enriched = BillingTables(spark, folder).enriched()
+    """One invoice's cost by usage account name and product (default: the lowest invoice id in the raw reports)."""
+    t = BillingTables(spark, folder)
     if invoice_id is None:
-        invoice_id = _first_invoice_id(enriched)
-    return reports.invoice_cost_by_name_product(enriched, invoice_id)
+        invoice_id = _first_invoice_id(t)
+    return reports.invoice_cost_by_name_product(t.enriched(), invoice_id)
 
 
 def cost_by_invoice_account_type(spark: SparkSession, folder: str) -> DataFrame:

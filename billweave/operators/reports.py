@@ -280,7 +280,9 @@ WHERE line_item_usage_start_date < bill_billing_period_start_date
    OR line_item_usage_end_date > bill_billing_period_end_date
 GROUP BY tenant, period, line_item_line_item_type"""
 
-_FIRST_INVOICE_SQL = "(SELECT min(bill_invoice_id) FROM enriched)"
+_FIRST_INVOICE_SQL = f"""(SELECT min(bill_invoice_id) FROM (
+    SELECT bill_invoice_id FROM cur_lines UNION ALL SELECT bill_invoice_id FROM cur_lines_legacy
+) WHERE {rollup_sql.null_token_sql("bill_invoice_id")} IS NOT NULL)"""
 
 INVOICE_DETAIL_SQL = f"""WITH {accounts_sql.ENRICHED_CTE}
 SELECT * FROM enriched WHERE bill_invoice_id = {_FIRST_INVOICE_SQL}"""

@@ -42,3 +42,8 @@ def test_head_rows_is_a_top_k(spark, sf001):
 def test_month_filter_is_pushed_to_the_scan(spark, sf001):
     plan = plan_of(jobs.scan_period(spark, sf001, "orion", "2022_10"))
     assert "PushedFilters: [IsNotNull(tenant), EqualTo(tenant,orion)]" in plan
+
+
+def test_invoice_filter_reaches_the_scan(spark, sf001):
+    plan = plan_of(jobs.invoice_detail(spark, sf001, {"bill_invoice_id": "1000090314"}))
+    assert "EqualTo(bill_invoice_id,1000090314)" in plan
