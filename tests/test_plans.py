@@ -6,7 +6,9 @@ from billweave import jobs
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as `explain("formatted")` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_line_item_reports_read_only_kept_columns(spark, sf001):
@@ -24,8 +26,9 @@ def test_projection_reaches_the_scan(spark, sf001):
 
 def test_enrichment_broadcasts_the_dimension(spark, sf001):
     plan = plan_of(jobs.enrich_accounts(spark, sf001))
-    assert plan.count("BroadcastHashJoin") == 2
-    assert "SortMergeJoin" not in plan
+    tree = plan.split("\n\n")[0]
+    assert tree.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in tree
 
 
 def test_no_python_evaluation_in_the_invoice_chain(spark, sf001):
