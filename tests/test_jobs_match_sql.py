@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from billweave import jobs
@@ -95,3 +97,56 @@ STORED_CASES = {
 def test_stored_job_matches_sql(spark, sf001, name):
     job, sql = STORED_CASES[name]
     assert_same_rows(job(spark, sf001), duck(sf001, sql))
+
+
+# The odd tables hold nulls, repeated rows and repeated keys. Their account
+# list gives one id two names, so only queries that do not attach names run.
+ODD_CASES = [
+    "scan_raw_reports",
+    "scan_period",
+    "files_by_pattern",
+    "select_columns_like",
+    "load_approved_lines",
+    "ingest_line_items",
+    "ingest_counts",
+    "duplicate_line_items",
+    "lines_by_item_types",
+    "distinct_values",
+    "prepare_accounts",
+    "account_name_conflicts",
+    "extract_accounts",
+    "append_accounts",
+    "export_account_renames",
+    "monthly_rollup",
+    "dropped_key_rows",
+    "cost_by_usage_interval",
+    "total_cost",
+    "cost_by_product",
+    "cost_by_account",
+    "cost_by_account_product",
+    "cost_by_account_product_currency",
+    "cost_by_entity_product_code",
+    "cost_by_currency",
+    "usage_outside_period",
+    "invoice_components",
+    "account_present",
+    "expect_not_null",
+    "expect_between",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_sql_on_odd_tables(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, folder), duck(folder, sql))
+
+
+@pytest.mark.parametrize(
+    "name", ["list_report_files", "month_file_names", "pending_files", "pending_rollup_periods",
+             "pending_enrich_periods", "late_files", "resume_stopped_run"]
+)
+def test_stored_job_matches_sql_on_odd_tables(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    job, sql = STORED_CASES[name]
+    assert_same_rows(job(spark, folder), duck(folder, sql))
