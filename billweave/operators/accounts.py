@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions import pad_account_id
+from billweave.functions.sql import pad_account_id_sql
 from billweave.operators import rollup as rollup_sql
 from billweave.schema import PAYER_ID, USAGE_ID
 from billweave.session import BROADCAST_MAX_ROWS
@@ -26,16 +27,11 @@ def prepare_accounts(account_list: DataFrame) -> DataFrame:
     Padding happens before deduplication; an empty name becomes null. A null id
     fails the job when the result is computed.
     """
-    raw_id = F.col("account_id")
-    checked_id = F.when(raw_id.isNotNull(), raw_id).otherwise(
-        F.raise_error(F.lit("account list holds a null account id"))
+    account_id = (
+        "CASE WHEN account_id IS NULL THEN raise_error('account list holds a null account id') "
+        f"ELSE {pad_account_id_sql('account_id')} END"
     )
-    return account_list.select(
-        F.lpad(
-            checked_id.cast("string"), F.greatest(F.lit(12), F.length(checked_id.cast("string"))), "0"
-        ).alias("account_id"),
-        F.when(F.col("name") != "", F.col("name")).alias("name"),
-    ).distinct()
+    return account_list.selectExpr(f"{account_id} AS account_id", "CASE WHEN name <> '' THEN name END AS name").distinct()
 
 
 def account_name_conflicts(dimension: DataFrame) -> DataFrame:
@@ -56,11 +52,11 @@ def check_dimension(dimension: DataFrame) -> int:
     """
     stats = (
         dimension.groupBy("account_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.expr("count(1) AS n"))
         .agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-            F.count_if(F.col("n") > 1).alias("conflicts"),
-            F.min(F.when(F.col("n") > 1, F.col("account_id"))).alias("example"),
+            F.expr("coalesce(sum(n), 0) AS rows"),
+            F.expr("count_if(n > 1) AS conflicts"),
+            F.expr("min(CASE WHEN n > 1 THEN account_id END) AS example"),
         )
         .first()
     )
@@ -79,15 +75,9 @@ def enrich_accounts(rollup: DataFrame, dimension: DataFrame) -> DataFrame:
     match as exact text. Fails first if the dimension is not one name per id.
     """
     rows = check_dimension(dimension)
-    payer = dimension.select(
-        F.col("account_id").alias("_payer_key"),
-        F.col("account_id"),
-        F.col("name").alias("payer_account_name"),
-    )
-    usage = dimension.select(
-        F.col("account_id").alias("_usage_key"),
-        F.col("account_id").alias("account_id_usage"),
-        F.col("name").alias("usage_account_name"),
+    payer = dimension.selectExpr("account_id AS _payer_key", "account_id", "name AS payer_account_name")
+    usage = dimension.selectExpr(
+        "account_id AS _usage_key", "account_id AS account_id_usage", "name AS usage_account_name"
     )
     if rows <= BROADCAST_MAX_ROWS:
         payer, usage = F.broadcast(payer), F.broadcast(usage)

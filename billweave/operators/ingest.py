@@ -16,10 +16,10 @@ Identical rows are merged by the partial aggregation before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billweave.functions import pad_account_id, period_from_path, to_money
+from billweave.functions.sql import literal, pad_account_id_sql, period_from_path_sql, q, to_money_sql
 from billweave.schema import (
     ACCOUNT_ID_COLUMNS,
     DISCOUNT_COLUMNS,
@@ -45,24 +45,23 @@ def conform_layout(raw: DataFrame) -> DataFrame:
     absent_required = [c for c in REQUIRED_COLUMNS if c not in present]
     if absent_required:
         raise ValueError(f"raw report layout lacks required columns: {absent_required}")
-    cols: list[Column] = [F.col(TENANT), F.col(SOURCE_FILE)]
+    exprs = [q(TENANT), q(SOURCE_FILE)]
     for c in KEPT_COLUMNS:
         if c in present:
-            value = F.col(c)
             if c in ACCOUNT_ID_COLUMNS:
-                value = value.cast("string")
+                value = f"CAST({q(c)} AS STRING)"
             elif c in MONEY_COLUMNS or c == "line_item_usage_amount":
-                value = value.cast("double")
+                value = f"CAST({q(c)} AS DOUBLE)"
             else:
-                value = value.cast(LINE_ITEM_TYPES[c])
+                value = f"CAST({q(c)} AS {LINE_ITEM_TYPES[c].simpleString().upper()})"
         elif c in DISCOUNT_COLUMNS:
-            value = F.lit(0.0)
+            value = "CAST(0 AS DOUBLE)"
         elif c == "line_item_usage_amount":
-            value = F.lit(None).cast("double")
+            value = "CAST(NULL AS DOUBLE)"
         else:
-            value = F.lit(MISSING_TEXT)
-        cols.append(value.alias(c))
-    return raw.select(*cols)
+            value = literal(MISSING_TEXT)
+        exprs.append(f"{value} AS {q(c)}")
+    return raw.selectExpr(*exprs)
 
 
 def dedup_within_file(rows: DataFrame) -> DataFrame:
@@ -72,15 +71,15 @@ def dedup_within_file(rows: DataFrame) -> DataFrame:
 
 def finish_line_items(rows: DataFrame) -> DataFrame:
     """Pad account ids, type money (NaN as null) and add the billing month."""
-    out: list[Column] = [F.col(TENANT), F.col(SOURCE_FILE), period_from_path(F.col(SOURCE_FILE)).alias(PERIOD)]
+    exprs = [q(TENANT), q(SOURCE_FILE), f"{period_from_path_sql(q(SOURCE_FILE))} AS {q(PERIOD)}"]
     for c in KEPT_COLUMNS:
         if c in ACCOUNT_ID_COLUMNS:
-            out.append(pad_account_id(F.col(c)).alias(c))
+            exprs.append(f"{pad_account_id_sql(q(c))} AS {q(c)}")
         elif c in MONEY_COLUMNS:
-            out.append(to_money(F.col(c)).alias(c))
+            exprs.append(f"{to_money_sql(q(c))} AS {q(c)}")
         else:
-            out.append(F.col(c).cast(LINE_ITEM_TYPES[c]).alias(c))
-    return rows.select(*out)
+            exprs.append(f"CAST({q(c)} AS {LINE_ITEM_TYPES[c].simpleString().upper()}) AS {q(c)}")
+    return rows.selectExpr(*exprs)
 
 
 def conformed_rows(layouts: list[DataFrame]) -> DataFrame:

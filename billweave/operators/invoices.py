@@ -22,8 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billweave.functions import money_sum, money_sum_if, null_if_token
+from billweave.functions.sql import MONEY_SQL, money_sum_if_sql, q
+from billweave.functions.sql import money_sum_sql as money_sum_expr
 from billweave.operators import accounts as accounts_sql
-from billweave.operators.rollup import any_missing, money_sum_sql, null_token_sql
+from billweave.operators.rollup import any_missing_sql, money_sum_sql, money_sums, null_token_sql
 from billweave.schema import COST, ITEM_TYPE, MONEY, PERIOD, SPP, TENANT, InvoiceOptions
 
 LINE_KEYS = [TENANT, PERIOD, *InvoiceOptions().keys]
@@ -41,16 +43,14 @@ def invoice_rows(enriched: DataFrame, options: InvoiceOptions = InvoiceOptions()
     such names become null and the rows stay, as lines of their own.
     """
     if options.null_keys == "drop":
-        return enriched.where(~any_missing(line_keys(options)))
+        return enriched.where(f"NOT {any_missing_sql(line_keys(options))}")
     return enriched.withColumn("usage_account_name", null_if_token(F.col("usage_account_name")))
 
 
 def subtotals_by_item_type(enriched: DataFrame, options: InvoiceOptions = InvoiceOptions()) -> DataFrame:
     """Cost and SPP discount summed per invoice key and item type."""
-    rows = invoice_rows(enriched, options).where(F.col(ITEM_TYPE).isNotNull())
-    return rows.groupBy(*line_keys(options), ITEM_TYPE).agg(
-        money_sum(F.col(COST)).alias(COST), money_sum(F.col(SPP)).alias(SPP)
-    )
+    rows = invoice_rows(enriched, options).where(f"{q(ITEM_TYPE)} IS NOT NULL")
+    return rows.groupBy(*line_keys(options), ITEM_TYPE).agg(*money_sums([COST, SPP]))
 
 
 def sum_of_distinct(c: Column) -> Column:
@@ -64,23 +64,32 @@ def sum_of_distinct(c: Column) -> Column:
     return F.aggregate(F.collect_set(c), F.lit(0).cast(MONEY), lambda acc, x: (acc + x).cast(MONEY))
 
 
+SUM_OF_DISTINCT_SPP_SQL = (
+    f"aggregate(collect_set({q(SPP)}), CAST(0 AS {MONEY_SQL}), (acc, x) -> CAST(acc + x AS {MONEY_SQL}))"
+)
+
+TOTAL_SQL = f"CAST(charges + discount_spp + credits + tax AS {MONEY_SQL})"
+
+
 def _measures(subtotals: DataFrame, options: InvoiceOptions) -> DataFrame:
     """Second aggregation: the five measures per invoice key from per-type subtotals."""
-    t = F.col(ITEM_TYPE)
     if options.discount == "sum":
-        spp = money_sum(F.col(SPP))
+        spp = money_sum_expr(q(SPP))
     elif options.discount == "sum_distinct":
-        spp = sum_of_distinct(F.col(SPP))
+        spp = SUM_OF_DISTINCT_SPP_SQL
     else:
         raise ValueError(f"unknown discount rule: {options.discount}")
+    t, cost = q(ITEM_TYPE), q(COST)
+    charges = money_sum_if_sql(f"{t} IN ('Usage', 'Fee')", cost)
+    credits = money_sum_if_sql(f"{t} = 'Credit'", cost)
+    tax = money_sum_if_sql(f"{t} = 'Tax'", cost)
     agg = subtotals.groupBy(*line_keys(options)).agg(
-        money_sum_if(t.isin("Usage", "Fee"), F.col(COST)).alias("charges"),
-        spp.alias("discount_spp"),
-        money_sum_if(t == "Credit", F.col(COST)).alias("credits"),
-        money_sum_if(t == "Tax", F.col(COST)).alias("tax"),
+        F.expr(f"{charges} AS charges"),
+        F.expr(f"{spp} AS discount_spp"),
+        F.expr(f"{credits} AS credits"),
+        F.expr(f"{tax} AS tax"),
     )
-    total = (F.col("charges") + F.col("discount_spp") + F.col("credits") + F.col("tax")).cast(MONEY)
-    return agg.withColumn("total", total)
+    return agg.selectExpr("*", f"{TOTAL_SQL} AS total")
 
 
 def invoice_lines(enriched: DataFrame, options: InvoiceOptions = InvoiceOptions()) -> DataFrame:
@@ -126,10 +135,10 @@ def discount_rule_differences(enriched: DataFrame, options: InvoiceOptions = Inv
     """Invoice lines whose SPP discount differs between the distinct-subtotal rule and a plain sum."""
     subtotals = subtotals_by_item_type(enriched, options)
     both = subtotals.groupBy(*line_keys(options)).agg(
-        sum_of_distinct(F.col(SPP)).alias("discount_spp"),
-        money_sum(F.col(SPP)).alias("discount_spp_sum"),
+        F.expr(f"{SUM_OF_DISTINCT_SPP_SQL} AS discount_spp"),
+        F.expr(f"{money_sum_expr(q(SPP))} AS discount_spp_sum"),
     )
-    return both.where(F.col("discount_spp") != F.col("discount_spp_sum"))
+    return both.where("discount_spp <> discount_spp_sum")
 
 
 def currency_mixed_lines(enriched: DataFrame, options: InvoiceOptions = InvoiceOptions()) -> DataFrame:

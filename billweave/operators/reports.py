@@ -10,18 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billweave.functions import money_sum, money_sum_if
+from billweave.functions import money_sum
+from billweave.functions.sql import money_sum_if_sql, q
+from billweave.functions.sql import money_sum_sql as money_sum_expr
 from billweave.operators import accounts as accounts_sql
 from billweave.operators import ingest as ingest_sql
 from billweave.operators import invoices as invoices_sql
 from billweave.operators import rollup as rollup_sql
-from billweave.operators.rollup import any_null, money_sum_sql
+from billweave.operators.rollup import any_null_sql, money_sum_sql, money_sums
 from billweave.schema import COST, INVOICE_MEASURES, ITEM_TYPE, MONEY, PERIOD, SPP, TENANT, USAGE_ID
 
 
+COST_SUM = money_sum_expr(q(COST))
+
+
 def grouped_cost(rows: DataFrame, keys: list[str], name: str = "cost") -> DataFrame:
     """Cost summed per value of `keys`, rows with a null key left out."""
-    return rows.where(~any_null(keys)).groupBy(*keys).agg(money_sum(F.col(COST)).alias(name))
+    return rows.where(f"NOT {any_null_sql(keys)}").groupBy(*keys).agg(F.expr(f"{COST_SUM} AS {q(name)}"))
 
 
 def total_cost(line_items: DataFrame) -> DataFrame:
@@ -72,9 +77,9 @@ def cost_by_currency(line_items: DataFrame) -> DataFrame:
     """Cost and line item count per tenant, month and currency: what each currency bills."""
     keys = [TENANT, PERIOD, "line_item_currency_code"]
     return (
-        line_items.where(~any_null(keys))
+        line_items.where(f"NOT {any_null_sql(keys)}")
         .groupBy(*keys)
-        .agg(money_sum(F.col(COST)).alias("cost"), F.count(F.lit(1)).alias("line_items"))
+        .agg(F.expr(f"{COST_SUM} AS cost"), F.expr("count(1) AS line_items"))
     )
 
 
@@ -83,13 +88,14 @@ def usage_outside_period(line_items: DataFrame) -> DataFrame:
 
     A row with any of the four dates null is left out; a null type is its own group.
     """
-    outside = (F.col("line_item_usage_start_date") < F.col("bill_billing_period_start_date")) | (
-        F.col("line_item_usage_end_date") > F.col("bill_billing_period_end_date")
+    outside = (
+        "line_item_usage_start_date < bill_billing_period_start_date"
+        " OR line_item_usage_end_date > bill_billing_period_end_date"
     )
     return (
         line_items.where(outside)
         .groupBy(TENANT, PERIOD, ITEM_TYPE)
-        .agg(F.count(F.lit(1)).alias("rows"), money_sum(F.col(COST)).alias("cost"))
+        .agg(F.expr("count(1) AS rows"), F.expr(f"{COST_SUM} AS cost"))
     )
 
 
@@ -103,34 +109,37 @@ def cost_by_invoice_account_type(enriched: DataFrame) -> DataFrame:
     """Cost and SPP discount per invoice, usage account (id and name) and item type."""
     keys = [TENANT, PERIOD, "bill_invoice_id", USAGE_ID, "usage_account_name", ITEM_TYPE]
     return (
-        enriched.where(~any_null(keys))
+        enriched.where(f"NOT {any_null_sql(keys)}")
         .groupBy(*keys)
-        .agg(money_sum(F.col(COST)).alias("cost"), money_sum(F.col(SPP)).alias("spp"))
+        .agg(F.expr(f"{COST_SUM} AS cost"), F.expr(f"{money_sum_expr(q(SPP))} AS spp"))
     )
 
 
 def invoice_components(rollup: DataFrame, invoice_id: str | None = None) -> DataFrame:
     """Each invoice's components straight from the rollup, SPP as a plain sum."""
     rows = rollup if invoice_id is None else rollup.where(F.col("bill_invoice_id") == invoice_id)
-    t = F.col(ITEM_TYPE)
+    t, cost = q(ITEM_TYPE), q(COST)
+    parts = {
+        "usage": f"{t} = 'Usage'",
+        "charges": f"{t} IN ('Usage', 'Fee')",
+        "tax": f"{t} = 'Tax'",
+        "credits": f"{t} = 'Credit'",
+        "charges_and_tax": f"{t} IN ('Usage', 'Fee', 'Tax')",
+    }
     return rows.groupBy(TENANT, PERIOD, "bill_invoice_id").agg(
-        money_sum_if(t == "Usage", F.col(COST)).alias("usage"),
-        money_sum_if(t.isin("Usage", "Fee"), F.col(COST)).alias("charges"),
-        money_sum_if(t == "Tax", F.col(COST)).alias("tax"),
-        money_sum_if(t == "Credit", F.col(COST)).alias("credits"),
-        money_sum_if(t.isin("Usage", "Fee", "Tax"), F.col(COST)).alias("charges_and_tax"),
-        money_sum(F.col(SPP)).alias("discount_spp"),
+        *[F.expr(f"{money_sum_if_sql(cond, cost)} AS {name}") for name, cond in parts.items()],
+        F.expr(f"{money_sum_expr(q(SPP))} AS discount_spp"),
     )
 
 
 def _measure_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[money_sum(F.col(m)).alias(m) for m in INVOICE_MEASURES])
+    return rows.groupBy(*keys).agg(*money_sums(INVOICE_MEASURES))
 
 
 def single_invoice_totals(lines: DataFrame, invoice_id: str | None = None) -> DataFrame:
     """The five measures summed over one invoice's lines, or over all lines; zeros if none."""
     rows = lines if invoice_id is None else lines.where(F.col("bill_invoice_id") == invoice_id)
-    return rows.agg(*[money_sum(F.col(m)).alias(m) for m in INVOICE_MEASURES])
+    return rows.agg(*money_sums(INVOICE_MEASURES))
 
 
 def totals_by_invoice(lines: DataFrame) -> DataFrame:

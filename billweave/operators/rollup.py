@@ -8,12 +8,11 @@ the shuffle, so a hot account costs one partial row per task and key.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billweave.functions import money_sum
+from billweave.functions.sql import is_token_or_null_sql, q
+from billweave.functions.sql import money_sum_sql as money_sum_expr
 from billweave.operators import ingest
 from billweave.schema import (
     ACCOUNT_ID_COLUMNS,
@@ -26,37 +25,50 @@ from billweave.schema import (
     TENANT,
 )
 
-
-def key_missing(column: str) -> Column:
-    """True when a key value counts as missing: null, or for text an NA-like token.
+def _checks_tokens(column: str) -> bool:
+    """Whether NA-like tokens count as missing for this key.
 
     Account ids are padded to at least 12 characters at ingest, so they are
     never null and never equal a token; they are checked for null only.
+    """
+    return (column in ROLLUP_TEXT_KEYS and column not in ACCOUNT_ID_COLUMNS) or column == "usage_account_name"
+
+def key_missing_sql(column: str) -> str:
+    """SQL text: true when a key value counts as missing (null, or for text an NA-like token).
+
     A surviving row's keys are unchanged, so no rewriting of values is needed.
     """
-    c = F.col(column)
-    if (column in ROLLUP_TEXT_KEYS and column not in ACCOUNT_ID_COLUMNS) or column == "usage_account_name":
-        return c.isNull() | c.isin(*NULL_TOKENS)
-    return c.isNull()
+    return is_token_or_null_sql(q(column)) if _checks_tokens(column) else f"{q(column)} IS NULL"
+
+def any_missing_sql(columns: list[str]) -> str:
+    """SQL text: true when any of the key columns counts as missing."""
+    return "(" + " OR ".join(key_missing_sql(c) for c in columns) + ")"
 
+def key_missing(column: str) -> Column:
+    """True when a key value counts as missing: null, or for text an NA-like token."""
+    return F.expr(key_missing_sql(column))
 
 def any_missing(columns: list[str]) -> Column:
     """True when any of the key columns counts as missing."""
-    return reduce(lambda a, b: a | b, [key_missing(c) for c in columns])
+    return F.expr(any_missing_sql(columns))
+
+def any_null_sql(columns: list[str]) -> str:
+    """SQL text: true when any of the columns is null."""
+    return "(" + " OR ".join(f"{q(c)} IS NULL" for c in columns) + ")"
 
 
 def any_null(columns: list[str]) -> Column:
     """True when any of the columns is null."""
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    return F.expr(any_null_sql(columns))
 
+def money_sums(columns: list[str]) -> list[Column]:
+    """Money sums of the given columns, each named after its column."""
+    return [F.expr(f"{money_sum_expr(q(c))} AS {q(c)}") for c in columns]
 
 def monthly_rollup(line_items: DataFrame) -> DataFrame:
     """One row per (tenant, period, rollup keys) with cost and both discounts summed."""
-    clean = line_items.where(~any_missing(ROLLUP_KEYS))
-    return clean.groupBy(TENANT, PERIOD, *ROLLUP_KEYS).agg(
-        *[money_sum(F.col(c)).alias(c) for c in MONEY_COLUMNS]
-    )
-
+    clean = line_items.where(f"NOT {any_missing_sql(ROLLUP_KEYS)}")
+    return clean.groupBy(TENANT, PERIOD, *ROLLUP_KEYS).agg(*money_sums(MONEY_COLUMNS))
 
 def keyed_sums(line_items: DataFrame) -> DataFrame:
     """Line items grouped by (tenant, period, rollup keys) before any key is dropped.
@@ -67,49 +79,40 @@ def keyed_sums(line_items: DataFrame) -> DataFrame:
     need both stage it once instead of deduplicating the raw rows twice.
     """
     return line_items.groupBy(TENANT, PERIOD, *ROLLUP_KEYS).agg(
-        *[money_sum(F.col(c)).alias(c) for c in MONEY_COLUMNS],
-        F.count(F.lit(1)).alias("line_items"),
+        *money_sums(MONEY_COLUMNS), F.expr("count(1) AS line_items")
     )
 
-
 def rollup_from_keyed(keyed: DataFrame) -> DataFrame:
     """The monthly rollup from `keyed_sums`: groups with a missing key left out."""
-    return keyed.where(~any_missing(ROLLUP_KEYS)).drop("line_items")
-
+    return keyed.where(f"NOT {any_missing_sql(ROLLUP_KEYS)}").drop("line_items")
 
 def dropped_key_rows(line_items: DataFrame) -> DataFrame:
     """Per (tenant, period): line items the rollup leaves out for a missing key, and their cost."""
-    dropped = line_items.where(any_missing(ROLLUP_KEYS))
+    dropped = line_items.where(any_missing_sql(ROLLUP_KEYS))
     return dropped.groupBy(TENANT, PERIOD).agg(
-        F.count(F.lit(1)).alias("dropped_rows"), money_sum(F.col(COST)).alias("dropped_cost")
+        F.expr("count(1) AS dropped_rows"), F.expr(f"{money_sum_expr(q(COST))} AS dropped_cost")
     )
 
-
 # Rollup keys without the two billing-period dates: groups across months.
 USAGE_INTERVAL_KEYS = [
     k for k in ROLLUP_KEYS if k not in ("bill_billing_period_start_date", "bill_billing_period_end_date")
 ]
 
-
 def cost_by_usage_interval(line_items: DataFrame) -> DataFrame:
     """Cost by the rollup keys without the billing-period dates, over all months together."""
-    clean = line_items.where(~any_missing(USAGE_INTERVAL_KEYS))
-    return clean.groupBy(TENANT, *USAGE_INTERVAL_KEYS).agg(money_sum(F.col(COST)).alias("cost"))
-
+    clean = line_items.where(f"NOT {any_missing_sql(USAGE_INTERVAL_KEYS)}")
+    return clean.groupBy(TENANT, *USAGE_INTERVAL_KEYS).agg(F.expr(f"{money_sum_expr(q(COST))} AS cost"))
 
 # Reference SQL (DuckDB dialect), building on the line items' common table expression.
 _TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
 
-
 def null_token_sql(c: str) -> str:
     """SQL turning NA-like tokens of a text column into null."""
     return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END"
 
-
 def money_sum_sql(c: str, alias: str | None = None) -> str:
     return f"CAST(coalesce(sum({c}), 0) AS DECIMAL(28,10)) AS {alias or c}"
 
-
 _KEYS_NOT_NULL_SQL = " AND ".join(f"{k} IS NOT NULL" for k in ROLLUP_KEYS)
 
 ROLLUP_CTE = f"""{ingest.LINE_ITEMS_CTE},
