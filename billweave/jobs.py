@@ -22,6 +22,7 @@ from billweave.operators import reports
 from billweave.operators import rollup as roll
 from billweave.operators.rollup import key_missing
 from billweave.schema import InvoiceOptions
+from billweave.session import join_small
 from billweave.sources import reports as raw_reports
 from billweave.sources import tables
 
@@ -362,7 +363,7 @@ def profile_approved_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _orion_lines_in_approved_months(t: BillingTables, approved: DataFrame, tenant: str) -> DataFrame:
     months = approved.select("bill_billing_period_start_date").distinct()
     lines = t.invoice_lines().where(F.col("tenant") == tenant)
-    return lines.join(months, "bill_billing_period_start_date", "left_semi")
+    return join_small(lines, months, "bill_billing_period_start_date", "left_semi")
 
 
 def validate_against_profile(spark: SparkSession, folder: str, tenant: str = "orion") -> DataFrame:

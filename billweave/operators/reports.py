@@ -18,6 +18,7 @@ from billweave.operators import ingest as ingest_sql
 from billweave.operators import invoices as invoices_sql
 from billweave.operators import rollup as rollup_sql
 from billweave.operators.rollup import any_null_sql, money_sum_sql, money_sums
+from billweave.session import join_small
 from billweave.schema import COST, INVOICE_MEASURES, ITEM_TYPE, MONEY, PERIOD, SPP, TENANT, USAGE_ID
 
 
@@ -183,7 +184,7 @@ def account_present(rollup: DataFrame, ids: DataFrame) -> DataFrame:
     """
     seen = rollup.select(F.col(USAGE_ID).alias("_seen")).distinct()
     given = ids.select("account_id").distinct()
-    return given.join(seen, given["account_id"] == seen["_seen"], "left").select(
+    return join_small(given, seen, given["account_id"] == seen["_seen"], "left").select(
         "account_id", F.col("_seen").isNotNull().alias("present")
     )
 

@@ -32,7 +32,7 @@ def _pairs(periods: DataFrame) -> list[tuple[str, str]]:
 
 
 def _only_files(raw: DataFrame, files: DataFrame, count: int) -> DataFrame:
-    """Raw rows of the listed files; the file list is broadcast when its size allows."""
+    """Raw rows of the listed files; the file list is broadcast when its counted size allows."""
     keys = files.select(TENANT, SOURCE_FILE).distinct()
     if count <= BROADCAST_MAX_ROWS:
         keys = F.broadcast(keys)
@@ -141,6 +141,7 @@ def refresh_periods(
     dimension = prepare_accounts(account_list)
     check_dimension(dimension)
     named = spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string").distinct()
+    # The named months come from a list held by the caller, so their size is known.
     months = F.broadcast(named)
     chosen = [
         raw.withColumn(PERIOD, period_from_path(F.col(SOURCE_FILE)))
