@@ -172,6 +172,16 @@ def distinct_values(rows: DataFrame, column: str = "line_item_line_item_type") -
     return rows.select(F.col(column).alias("value")).distinct()
 
 
+def select_rename(rows: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep the columns named in `mapping`, renamed to its values, in its order."""
+    return rows.selectExpr(*[f"`{old}` AS `{new}`" for old, new in mapping.items()])
+
+
+def drop_incomplete_rows(rows: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """Rows with no null in any column of `subset` (all columns when not given)."""
+    return rows.dropna(how="any", subset=subset)
+
+
 def sort_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Rows sorted ascending by `keys`, nulls last (a range-partitioned global sort)."""
     return rows.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

@@ -106,10 +106,15 @@ def resolve_period(layouts: list[DataFrame], tenant: str, period: str) -> str |
     return None if row is None or row["p"] is None else row["p"][PERIOD]
 
 
-def scan_period(layouts: list[DataFrame], tenant: str, period: str) -> DataFrame:
-    """Raw rows of one tenant's month ('yyyy_MM', 'first' or 'last'), repeats included."""
+def scan_period(layouts: list[DataFrame], tenant: str, period: str, source_file: str | None = None) -> DataFrame:
+    """Raw rows of one tenant's month ('yyyy_MM', 'first' or 'last'), repeats included.
+
+    With `source_file`, only the rows of that one report file of the month.
+    """
     chosen = resolve_period(layouts, tenant, period)
     rows = scan_raw_reports(layouts).where(F.col(TENANT) == tenant)
+    if source_file is not None:
+        rows = rows.where(F.col(SOURCE_FILE) == source_file)
     if chosen is None:
         return rows.where(F.lit(False))
     return rows.where(F.col(PERIOD) == chosen)

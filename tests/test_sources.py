@@ -101,3 +101,32 @@ def test_appending_text_rows(spark):
     append_headed_csv(rows, path)
     append_headed_csv(rows, path)
     assert spark.read.option("header", True).csv(path).count() == 2
+
+
+def test_rename_and_incomplete_rows(spark):
+    from billweave.operators.ingest import drop_incomplete_rows, select_rename
+
+    df = spark.createDataFrame([(1, "a", None), (2, None, "x"), (3, "c", "y")], "id int, name string, extra string")
+    renamed = select_rename(df, {"id": "account_id", "name": "account_name"})
+    assert renamed.columns == ["account_id", "account_name"]
+    assert drop_incomplete_rows(df).count() == 1
+    assert drop_incomplete_rows(df, ["name"]).count() == 2
+
+
+def test_scan_of_one_file(spark):
+    from billweave.sources.reports import scan_period
+
+    raw = raw_rows(
+        spark,
+        [
+            {"identity_line_item_id": "a", "source_file": "year=2022/month=10/CUR-00001.snappy.parquet"},
+            {"identity_line_item_id": "b", "source_file": "year=2022/month=10/CUR-00002.snappy.parquet"},
+            {"identity_line_item_id": "c", "source_file": "year=2022/month=2/CUR-00001.snappy.parquet"},
+        ],
+    )
+    one = scan_period([raw], "acme", "2022_10", "year=2022/month=10/CUR-00002.snappy.parquet")
+    assert [r["identity_line_item_id"] for r in one.collect()] == ["b"]
+    last = scan_period([raw], "acme", "last")
+    assert sorted(r["identity_line_item_id"] for r in last.collect()) == ["a", "b"]
+    first = scan_period([raw], "acme", "first")
+    assert [r["identity_line_item_id"] for r in first.collect()] == ["c"]
