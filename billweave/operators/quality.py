@@ -91,9 +91,9 @@ def expect_between(rows: DataFrame, baseline: DataFrame, column: str) -> DataFra
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:
-    """How a value is written in a value set: timestamps to the second, numbers as doubles."""
+    """How a value is written in a value set: timestamps to the second in UTC, numbers as doubles."""
     if isinstance(dtype, TIME_TYPES):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
     if isinstance(dtype, NUMERIC_TYPES):
         return c.cast("double").cast("string")
     return c.cast("string")

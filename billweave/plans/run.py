@@ -201,6 +201,7 @@ def export_invoice_csv(lines: DataFrame, path: str, keys: list[str] = INVOICE_KE
         .option("header", True)
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timeZone", "UTC")
         .partitionBy(TENANT, PERIOD)
         .csv(path)
     )

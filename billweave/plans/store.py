@@ -76,10 +76,11 @@ class StageStore:
     # Reading
 
     def _read(self, stage: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """A stored stage or manifest; a known schema spares the footer-reading job."""
         path = self.path(stage)
         if not path_exists(self.spark, path):
             return None if schema is None else self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         if stage.startswith("line_items") or stage in PERIOD_STAGES:
             reader = reader.option("basePath", path)
         return reader.parquet(path)
