@@ -13,7 +13,7 @@ from billweave.plans import jobs as stored_jobs
 from billweave.sources import reports as raw_reports
 from billweave.sources import tables
 
-from conftest import assert_same_rows, duck
+from sqlcheck import assert_same_rows, duck
 
 CASES = {
     "scan_raw_reports": (jobs.scan_raw_reports, raw_reports.SCAN_RAW_REPORTS_SQL),
