@@ -22,6 +22,7 @@ from billweave.operators.invoices import invoice_lines
 from billweave.operators.rollup import monthly_rollup
 from billweave.plans import incremental
 from billweave.plans.store import StageStore, new_run_id
+from billweave.sources.tree import read_report_tree, tree_files
 from billweave.schema import INVOICE_KEYS, PERIOD, SOURCE_FILE, TENANT, InvoiceOptions
 from billweave.session import BROADCAST_MAX_ROWS, checkpoint_dir
 
@@ -86,9 +87,12 @@ def billing_run(
     layouts: list[DataFrame],
     account_list: DataFrame,
     options: InvoiceOptions = InvoiceOptions(),
+    files: DataFrame | None = None,
 ) -> DataFrame | None:
     """One incremental run over all raw files; returns the stored invoice lines.
 
+    `files` lists the raw files (tenant, source_file, period, output_name,
+    file_modified_at); without it the list is aggregated from the raw rows.
     The account dimension is checked first: if it maps an id to two names the
     run stops before writing anything.
     """
@@ -96,10 +100,43 @@ def billing_run(
     dimension = prepare_accounts(account_list)
     check_dimension(dimension)
     run_id = new_run_id()
-    files = incremental.raw_files(layouts).checkpoint()
+    if files is None:
+        files = incremental.raw_files(layouts)
+    files = files.checkpoint()
     pending = incremental.pending_files(files, store.staged_manifest()).checkpoint()
     stage_files(store, layouts, pending, run_id)
+    return _finish_run(store, files, dimension, options)
 
+
+def billing_run_from_tree(
+    store: StageStore,
+    root: str,
+    account_list: DataFrame,
+    tenant: str | None = None,
+    options: InvoiceOptions = InvoiceOptions(),
+) -> DataFrame | None:
+    """An incremental run over a folder tree of report files, reading only new files.
+
+    The file list comes from a listing that reads no content; only files whose
+    staged name is not yet recorded are opened, so a run over a large history
+    costs in proportion to what arrived since the last run.
+    """
+    checkpoint_dir(store.spark)
+    dimension = prepare_accounts(account_list)
+    check_dimension(dimension)
+    run_id = new_run_id()
+    listed = tree_files(store.spark, root, tenant).checkpoint()
+    pending = incremental.pending_files(listed, store.staged_manifest()).join(
+        listed.select(TENANT, SOURCE_FILE, "path"), [TENANT, SOURCE_FILE]
+    ).checkpoint()
+    if not pending.isEmpty():
+        layouts = read_report_tree(store.spark, root, tenant, only=pending.select("path"))
+        stage_files(store, layouts, pending, run_id)
+    return _finish_run(store, listed, dimension, options)
+
+
+def _finish_run(store: StageStore, files: DataFrame, dimension: DataFrame, options: InvoiceOptions) -> DataFrame | None:
+    """Roll up, enrich and invoice what the manifests say is still to do."""
     periods = store.period_manifest()
     rollup_todo = _pairs(incremental.pending_rollup_periods(files, periods))
     rollup_periods(store, rollup_todo)

@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billweave.schema import FILE_MODIFIED_AT, SOURCE_FILE, TENANT
+from billweave.functions import period_from_path, staged_name
+from billweave.schema import FILE_MODIFIED_AT, PERIOD, SOURCE_FILE, TENANT
 
 # The report path below the tenant folder.
 _REPORT_PATH = r"(year=\d+/month=\d+/[^/]+)$"
@@ -64,13 +65,39 @@ def file_layouts(files: DataFrame) -> DataFrame:
     return files.select("path").mapInPandas(_footer_layouts, "path string, layout string")
 
 
-def read_report_tree(spark: SparkSession, root: str, tenant: str | None = None) -> list[DataFrame]:
+def tree_files(spark: SparkSession, root: str, tenant: str | None = None) -> DataFrame:
+    """The raw files of a tree as an incremental run lists them, from the listing alone.
+
+    Columns: tenant, source_file, period, output_name (the staged name),
+    file_modified_at and path.
+    """
+    listed = list_tree_files(spark, root)
+    path = F.col("path")
+    found = F.regexp_extract(path, _TENANT_DIR, 1)
+    source = F.regexp_extract(path, _REPORT_PATH, 1)
+    return listed.select(
+        F.when(found != "", found).otherwise(F.lit(tenant)).alias(TENANT),
+        source.alias(SOURCE_FILE),
+        period_from_path(source).alias(PERIOD),
+        staged_name(source).alias("output_name"),
+        F.col("modificationTime").alias(FILE_MODIFIED_AT),
+        path,
+    )
+
+
+def read_report_tree(
+    spark: SparkSession, root: str, tenant: str | None = None, only: DataFrame | None = None
+) -> list[DataFrame]:
     """One DataFrame of raw rows per report layout found below `root`.
 
     The tenant comes from a `tenant=` folder in the path, or from `tenant`
-    when the tree belongs to one tenant.
+    when the tree belongs to one tenant. With `only` (a column `path`), just
+    those files are opened.
     """
-    layouts = file_layouts(list_tree_files(spark, root))
+    files = list_tree_files(spark, root)
+    if only is not None:
+        files = files.join(only.select("path").distinct(), "path", "left_semi")
+    layouts = file_layouts(files)
     groups = layouts.groupBy("layout").agg(F.collect_list("path").alias("paths")).collect()
     out = []
     for group in groups:

@@ -51,3 +51,34 @@ def test_tree_with_two_layouts_reads_like_the_tables(spark):
         "year=2021/month=10/CUR-00001.snappy.parquet",
         "year=2020/month=12/CUR-00001.snappy.parquet",
     }
+
+
+def test_tree_run_opens_only_new_files(spark):
+    from pyspark.sql import functions as F
+
+    from billweave.operators.accounts import enrich_accounts, prepare_accounts
+    from billweave.operators.invoices import invoice_lines
+    from billweave.operators.rollup import monthly_rollup
+    from billweave.plans import run
+    from billweave.plans.store import StageStore
+
+    from rows import accounts
+
+    root = new_work_dir(spark, "test-tree")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    first = raw_rows(spark, [{"identity_line_item_id": "a", "line_item_unblended_cost": 2.0,
+                              "source_file": "year=2022/month=10/CUR-00001.snappy.parquet"}])
+    write_tree(first, local)
+    store = StageStore(spark, new_work_dir(spark, "test-store"))
+    names = accounts(spark, [(42, "Research")])
+    run.billing_run_from_tree(store, root, names)
+    assert store.staged_manifest().count() == 1
+    second = raw_rows(spark, [{"identity_line_item_id": "b", "line_item_unblended_cost": 3.0,
+                               "source_file": "year=2022/month=11/CUR-00001.snappy.parquet"}])
+    write_tree(second, local)
+    lines = run.billing_run_from_tree(store, root, names)
+    assert store.staged_manifest().count() == 2
+    expected = invoice_lines(enrich_accounts(monthly_rollup(ingest_line_items([first.unionByName(second)])),
+                                             prepare_accounts(names)))
+    assert sorted(lines.collect()) == sorted(expected.select(*lines.columns).collect())
+    assert lines.where(F.col("period") == "2022_11").count() == 1
