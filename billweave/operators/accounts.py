@@ -149,7 +149,7 @@ def export_account_renames(export: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over `account_list` and `billing_export`; the
+# Equivalent SQL (DuckDB dialect) over `account_list` and `billing_export`; the
 # enriched rollup builds on the rollup's common table expression.
 _PAD_SQL = "lpad({c}, CAST(greatest(12, length({c})) AS INTEGER), '0')"
 

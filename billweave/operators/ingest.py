@@ -218,8 +218,8 @@ def head_rows(
     return ordered.limit(n)
 
 
-# Reference SQL (DuckDB dialect) for the line items, over the raw tables
-# `cur_lines` and `cur_lines_legacy`. Other reference queries build on the
+# Equivalent SQL (DuckDB dialect) for the line items, over the raw tables
+# `cur_lines` and `cur_lines_legacy`. Other equivalent queries build on the
 # `line_items` common table expression.
 _PATH_RE = r"(?:^|/)year=(\d+)/month=(\d+)/([^/]+)$"
 _ID_SQL = "CASE WHEN {c} IS NULL THEN '00000missing' ELSE lpad({c}, CAST(greatest(12, length({c})) AS INTEGER), '0') END"

@@ -159,7 +159,7 @@ def currency_mixed_lines(enriched: DataFrame, options: InvoiceOptions = InvoiceO
     )
 
 
-# Reference SQL (DuckDB dialect), building on the enriched rollup's common table expression.
+# Equivalent SQL (DuckDB dialect), building on the enriched rollup's common table expression.
 _KEYS_SQL = ", ".join(LINE_KEYS)
 _MONEY = "DECIMAL(28,10)"
 

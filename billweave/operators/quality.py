@@ -290,7 +290,7 @@ def reconcile_tables(actual: DataFrame, expected: DataFrame) -> Reconciliation:
     return Reconciliation(missing.unionByName(unexpected))
 
 
-# Reference SQL (DuckDB dialect) for the default checks. NaN is recognised by its
+# Equivalent SQL (DuckDB dialect) for the default checks. NaN is recognised by its
 # text form, which stays exact where filter pushdown on isnan() does not.
 EXPECT_NOT_NULL_SQL = """
 SELECT 'bill_invoice_id' AS column_name, count(*) AS total_rows,

@@ -265,7 +265,7 @@ def run_summary(raw_files: DataFrame, line_item_counts: DataFrame, rollup: DataF
     )
 
 
-# Reference SQL (DuckDB dialect), building on the common table expressions of
+# Equivalent SQL (DuckDB dialect), building on the common table expressions of
 # the line items, the rollup, the enriched rollup and the invoice lines.
 def _grouped_cost_sql(keys: list[str], name: str = "cost") -> str:
     return f"""WITH {ingest_sql.LINE_ITEMS_CTE}

@@ -103,7 +103,7 @@ def cost_by_usage_interval(line_items: DataFrame) -> DataFrame:
     clean = line_items.where(f"NOT {any_missing_sql(USAGE_INTERVAL_KEYS)}")
     return clean.groupBy(TENANT, *USAGE_INTERVAL_KEYS).agg(F.expr(f"{money_sum_expr(q(COST))} AS cost"))
 
-# Reference SQL (DuckDB dialect), building on the line items' common table expression.
+# Equivalent SQL (DuckDB dialect), building on the line items' common table expression.
 _TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
 
 def null_token_sql(c: str) -> str:

@@ -151,7 +151,7 @@ def resume_plan(files: DataFrame, staged: DataFrame, periods: DataFrame) -> Data
     return staged_work.unionByName(rollup_work).unionByName(enrich_work).unionByName(invoice_work)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables and the earlier-run records
+# Equivalent SQL (DuckDB dialect) over the raw tables and the earlier-run records
 # `staged_files` and `finished_periods`.
 _PATH_RE = r"(?:^|/)year=(\d+)/month=(\d+)/([^/]+)$"
 _PERIOD_SQL = (

@@ -262,7 +262,7 @@ INVOICE_CSV_SCHEMA = T.StructType(
 )
 
 
-# Reference SQL (DuckDB dialect): invoice lines of the months that hold
+# Equivalent SQL (DuckDB dialect): invoice lines of the months that hold
 # restated or late files, the months a refresh brings up to date.
 REFRESHED_LATE_PERIODS_SQL = f"""WITH {invoices_sql.INVOICE_CTE},
 {incremental.LATE_FILES_CTE}

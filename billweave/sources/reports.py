@@ -151,7 +151,7 @@ def select_columns_like(raw: DataFrame, text: str = "cost") -> DataFrame:
     return raw.select(*chosen)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables `cur_lines` and `cur_lines_legacy`.
+# Equivalent SQL (DuckDB dialect) over the raw tables `cur_lines` and `cur_lines_legacy`.
 _PATH_RE = r"(?:^|/)year=(\d+)/month=(\d+)/([^/]+)$"
 PERIOD_SQL = (
     f"lpad(regexp_extract(source_file, '{_PATH_RE}', 1), 4, '0') || '_' || "

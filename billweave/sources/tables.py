@@ -89,7 +89,7 @@ def append_account_list(rows: DataFrame, path: str) -> None:
     rows.select("account_id", "name").write.mode("append").parquet(path)
 
 
-# Reference SQL (DuckDB dialect) over `approved_invoice_lines`.
+# Equivalent SQL (DuckDB dialect) over `approved_invoice_lines`.
 LOAD_APPROVED_LINES_SQL = """
 SELECT bill_invoice_id, bill_payer_account_id, bill_billing_period_start_date, bill_billing_period_end_date,
        line_item_usage_account_id, CASE WHEN usage_account_name = '' THEN NULL ELSE usage_account_name END

@@ -1,4 +1,4 @@
-"""Runs reference SQL with DuckDB and compares its rows with a Spark result."""
+"""Runs equivalent SQL with DuckDB and compares its rows with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run by DuckDB over the same stored tables."""
+"""Each job equals its equivalent SQL, run by DuckDB over the same stored tables."""
 
 from __future__ import annotations
 
