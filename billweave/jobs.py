@@ -21,12 +21,13 @@ from billweave.operators import quality
 from billweave.operators import reports
 from billweave.operators import rollup as roll
 from billweave.operators.rollup import key_missing
-from billweave.schema import InvoiceOptions
+from billweave.schema import CURRENT_TABLE_SCHEMA, LEGACY_TABLE_SCHEMA, InvoiceOptions
 from billweave.session import join_small
 from billweave.sources import reports as raw_reports
 from billweave.sources import tables
 
-RAW_TABLES = ["cur_lines", "cur_lines_legacy"]
+# The stored raw tables and the layout each one is declared with.
+RAW_TABLES = {"cur_lines": CURRENT_TABLE_SCHEMA, "cur_lines_legacy": LEGACY_TABLE_SCHEMA}
 
 
 class BillingTables:
@@ -40,7 +41,11 @@ class BillingTables:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def raw_layouts(self) -> list[DataFrame]:
-        return [self.table(n) for n in RAW_TABLES]
+        """Both raw tables, each read with its declared layout."""
+        return [
+            self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+            for name, schema in RAW_TABLES.items()
+        ]
 
     def line_items(self) -> DataFrame:
         return ingest.ingest_line_items(self.raw_layouts())

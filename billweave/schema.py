@@ -161,6 +161,32 @@ RAW_REPORT_SCHEMA = T.StructType(
 )
 RAW_REPORT_COLUMNS = [f.name for f in RAW_REPORT_SCHEMA.fields]
 
+# Columns every stored raw row carries besides the report's own.
+RAW_PATH_FIELDS = [
+    T.StructField(TENANT, T.StringType()),
+    T.StructField(SOURCE_FILE, T.StringType()),
+    T.StructField(FILE_MODIFIED_AT, T.TimestampType()),
+]
+
+# The old report layout: four columns fewer, account ids as 64-bit integers.
+LEGACY_ABSENT_COLUMNS = [
+    "bill_invoicing_entity",
+    "product_from_region_code",
+    "discount_spp_discount",
+    "discount_total_discount",
+]
+LEGACY_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField(f.name, T.LongType()) if f.name in ACCOUNT_ID_COLUMNS else f
+        for f in RAW_REPORT_SCHEMA.fields
+        if f.name not in LEGACY_ABSENT_COLUMNS
+    ]
+)
+
+# Stored raw tables: the report columns of a layout followed by the path columns.
+CURRENT_TABLE_SCHEMA = T.StructType([*RAW_REPORT_SCHEMA.fields, *RAW_PATH_FIELDS])
+LEGACY_TABLE_SCHEMA = T.StructType([*LEGACY_REPORT_SCHEMA.fields, *RAW_PATH_FIELDS])
+
 
 @dataclass(frozen=True)
 class InvoiceOptions:
