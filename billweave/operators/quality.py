@@ -398,3 +398,47 @@ FROM joined"""
 
 
 RECONCILE_SUMMARY_SQL = _summary_sql()
+
+
+def _validate_sql() -> str:
+    numeric = {"charges", "discount_spp", "credits", "tax", "total"}
+    dates = {"bill_billing_period_start_date", "bill_billing_period_end_date"}
+    parts = []
+    for c in APPROVED_COLUMNS:
+        parts.append(
+            f"""SELECT '{c}' AS column_name, 'not_null' AS rule,
+       (SELECT count(*) FROM target WHERE {c} IS NULL) AS unexpected_rows
+WHERE (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM approved_invoice_lines) = 0"""
+        )
+        if c in numeric:
+            parts.append(
+                f"""SELECT '{c}', 'between',
+       (SELECT count(*) FROM target, (SELECT min({c}) AS lo, max({c}) AS hi FROM approved_invoice_lines) b
+        WHERE CAST(target.{c} AS DOUBLE) < b.lo OR CAST(target.{c} AS DOUBLE) > b.hi)
+WHERE (SELECT count({c}) FROM approved_invoice_lines) > 0"""
+            )
+        kind = "DOUBLE" if c in numeric else ("TIMESTAMPTZ" if c in dates else "VARCHAR")
+        parts.append(
+            f"""SELECT '{c}', 'in_set',
+       (SELECT count(*) FROM target WHERE {c} IS NOT NULL AND CAST({c} AS {kind}) NOT IN
+            (SELECT DISTINCT CAST({c} AS {kind}) FROM approved_invoice_lines WHERE {c} IS NOT NULL))
+WHERE (SELECT count(DISTINCT {c}) FROM approved_invoice_lines) BETWEEN 1 AND {VALUE_SET_MAX}"""
+        )
+    rules = "\nUNION ALL\n".join(parts)
+    return f"""WITH {invoices_sql.INVOICE_CTE},
+target AS (
+    SELECT * FROM invoice_lines
+    WHERE tenant = 'orion'
+      AND bill_billing_period_start_date IN (SELECT bill_billing_period_start_date FROM approved_invoice_lines)
+),
+rules AS (
+{rules}
+)
+SELECT column_name, rule, CAST(unexpected_rows AS BIGINT) AS unexpected_rows, unexpected_rows = 0 AS success
+FROM rules
+UNION ALL
+SELECT '*', 'all', CAST(count(*) FILTER (WHERE unexpected_rows > 0) AS BIGINT), bool_and(unexpected_rows = 0)
+FROM rules"""
+
+
+VALIDATE_AGAINST_PROFILE_SQL = _validate_sql()

@@ -67,6 +67,7 @@ CASES = {
     "expect_not_null": (jobs.expect_not_null, quality.EXPECT_NOT_NULL_SQL),
     "expect_between": (jobs.expect_between, quality.EXPECT_BETWEEN_SQL),
     "reconcile_summary": (jobs.reconcile_summary, quality.RECONCILE_SUMMARY_SQL),
+    "validate_against_profile": (jobs.validate_against_profile, quality.VALIDATE_AGAINST_PROFILE_SQL),
     "cost_by_currency": (jobs.cost_by_currency, reports.COST_BY_CURRENCY_SQL),
 }
 
