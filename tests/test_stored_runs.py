@@ -160,3 +160,18 @@ def test_stream_equals_batch_ingest_and_ignores_a_file_seen_again(spark):
     again = LandingFolder(root=f"{work}/again", schema=schema, name="again")
     start_line_item_stream(spark, [again], f"{work}/store", f"{work}/checkpoint-again").awaitTermination()
     assert staged_line_items(spark, f"{work}/store").count() == batch.count()
+
+
+def test_restarted_stream_takes_only_new_files(spark):
+    work = new_work_dir(spark, "test-stream")
+    schema = base_raw(spark).drop("tenant", "source_file", "file_modified_at").schema
+    folder = LandingFolder(root=f"{work}/landing", schema=schema, name="current")
+    land(base_raw(spark), f"{work}/landing")
+    start_line_item_stream(spark, [folder], f"{work}/store", f"{work}/checkpoint").awaitTermination()
+    first = staged_line_items(spark, f"{work}/store").count()
+    # A new file lands; the stream restarts from its checkpoint.
+    land(late_raw(spark), f"{work}/landing")
+    start_line_item_stream(spark, [folder], f"{work}/store", f"{work}/checkpoint").awaitTermination()
+    both = staged_line_items(spark, f"{work}/store")
+    assert both.count() == first + 1
+    assert StageStore(spark, f"{work}/store").staged_manifest().count() == 3
