@@ -67,14 +67,15 @@ def check_dimension(dimension: DataFrame) -> int:
     return int(stats["rows"])
 
 
-def enrich_accounts(rollup: DataFrame, dimension: DataFrame) -> DataFrame:
+def enrich_accounts(rollup: DataFrame, dimension: DataFrame, dimension_rows: int | None = None) -> DataFrame:
     """Attach payer and usage account names to every rollup row, row count unchanged.
 
     Adds account_id and payer_account_name (matched on the payer id), then
     account_id_usage and usage_account_name (matched on the usage id). Ids
-    match as exact text. Fails first if the dimension is not one name per id.
+    match as exact text. Fails first if the dimension is not one name per id;
+    a caller that already ran `check_dimension` passes its row count instead.
     """
-    rows = check_dimension(dimension)
+    rows = check_dimension(dimension) if dimension_rows is None else dimension_rows
     payer = dimension.selectExpr("account_id AS _payer_key", "account_id", "name AS payer_account_name")
     usage = dimension.selectExpr(
         "account_id AS _usage_key", "account_id AS account_id_usage", "name AS usage_account_name"

@@ -62,13 +62,15 @@ def rollup_periods(store: StageStore, periods: list[tuple[str, str]]) -> None:
     store.record_periods(store.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string"), "rollup")
 
 
-def enrich_periods(store: StageStore, dimension: DataFrame, periods: list[tuple[str, str]]) -> None:
+def enrich_periods(
+    store: StageStore, dimension: DataFrame, periods: list[tuple[str, str]], dimension_rows: int | None = None
+) -> None:
     """Attach account names to the given months of the rollup and record them."""
     if not periods:
         return
     rollup = store.stage_periods("rollup", periods)
     if rollup is not None:
-        store.write_partitions(enrich_accounts(rollup, dimension), "enriched", [TENANT, PERIOD])
+        store.write_partitions(enrich_accounts(rollup, dimension, dimension_rows), "enriched", [TENANT, PERIOD])
     store.record_periods(store.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string"), "enriched")
 
 
@@ -98,14 +100,14 @@ def billing_run(
     """
     checkpoint_dir(store.spark)
     dimension = prepare_accounts(account_list)
-    check_dimension(dimension)
+    dimension_rows = check_dimension(dimension)
     run_id = new_run_id()
     if files is None:
         files = incremental.raw_files(layouts)
     files = files.checkpoint()
     pending = incremental.pending_files(files, store.staged_manifest()).checkpoint()
     stage_files(store, layouts, pending, run_id)
-    return _finish_run(store, files, dimension, options)
+    return _finish_run(store, files, dimension, dimension_rows, options)
 
 
 def billing_run_from_tree(
@@ -123,7 +125,7 @@ def billing_run_from_tree(
     """
     checkpoint_dir(store.spark)
     dimension = prepare_accounts(account_list)
-    check_dimension(dimension)
+    dimension_rows = check_dimension(dimension)
     run_id = new_run_id()
     listed = tree_files(store.spark, root, tenant).checkpoint()
     pending = incremental.pending_files(listed, store.staged_manifest()).join(
@@ -132,10 +134,12 @@ def billing_run_from_tree(
     if not pending.isEmpty():
         layouts = read_report_tree(store.spark, root, tenant, only=pending.select("path"))
         stage_files(store, layouts, pending, run_id)
-    return _finish_run(store, listed, dimension, options)
+    return _finish_run(store, listed, dimension, dimension_rows, options)
 
 
-def _finish_run(store: StageStore, files: DataFrame, dimension: DataFrame, options: InvoiceOptions) -> DataFrame | None:
+def _finish_run(
+    store: StageStore, files: DataFrame, dimension: DataFrame, dimension_rows: int, options: InvoiceOptions
+) -> DataFrame | None:
     """Roll up, enrich and invoice what the manifests say is still to do."""
     periods = store.period_manifest()
     rollup_todo = _pairs(incremental.pending_rollup_periods(files, periods))
@@ -146,7 +150,7 @@ def _finish_run(store: StageStore, files: DataFrame, dimension: DataFrame, optio
 
     periods = store.period_manifest()
     enrich_todo = _pairs(incremental.pending_enrich_periods(files, periods))
-    enrich_periods(store, dimension, enrich_todo)
+    enrich_periods(store, dimension, enrich_todo, dimension_rows)
 
     return write_invoices(store, options)
 
@@ -176,7 +180,7 @@ def refresh_periods(
     spark = store.spark
     checkpoint_dir(spark)
     dimension = prepare_accounts(account_list)
-    check_dimension(dimension)
+    dimension_rows = check_dimension(dimension)
     named = spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string").distinct()
     # The named months come from a list held by the caller, so their size is known.
     months = F.broadcast(named)
@@ -190,7 +194,7 @@ def refresh_periods(
     items = ingest_line_items(chosen)
     # Schemas of every stage, known before anything runs, to empty the named months.
     rollup_shape = monthly_rollup(items)
-    enriched_shape = enrich_accounts(rollup_shape, dimension)
+    enriched_shape = enrich_accounts(rollup_shape, dimension, dimension_rows)
     shapes = {
         "line_items": items,
         "rollup": rollup_shape,
@@ -209,7 +213,9 @@ def refresh_periods(
     store.write_partitions(monthly_rollup(stored_items), "rollup", STAGE_KEYS["rollup"])
     stored_rollup = store.stage_periods("rollup", periods)
     if stored_rollup is not None:
-        store.write_partitions(enrich_accounts(stored_rollup, dimension), "enriched", STAGE_KEYS["enriched"])
+        store.write_partitions(
+            enrich_accounts(stored_rollup, dimension, dimension_rows), "enriched", STAGE_KEYS["enriched"]
+        )
     stored_enriched = store.stage_periods("enriched", periods)
     lines_columns = shapes["invoices"].columns
     if stored_enriched is not None:
