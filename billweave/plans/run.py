@@ -10,7 +10,7 @@ stage reads and writes; line items never leave the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,11 +245,14 @@ def export_invoice_csv(lines: DataFrame, path: str, keys: list[str] = INVOICE_KE
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timeZone", "UTC")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy(TENANT, PERIOD)
         .csv(path)
     )
 
 
+# Columns of an exported invoice table, in file order.
 INVOICE_CSV_SCHEMA = T.StructType(
     [
         T.StructField("bill_invoice_id", T.StringType()),
@@ -273,3 +276,17 @@ INVOICE_CSV_SCHEMA = T.StructType(
 REFRESHED_LATE_PERIODS_SQL = f"""WITH {invoices_sql.INVOICE_CTE},
 {incremental.LATE_FILES_CTE}
 SELECT * FROM invoice_lines WHERE (tenant, period) IN (SELECT tenant, period FROM late_files)"""
+
+
+def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Exported invoice tables read back with their types; tenant and period come from the folders."""
+    return (
+        spark.read.schema(T.StructType([*INVOICE_CSV_SCHEMA.fields, T.StructField(TENANT, T.StringType()),
+                                        T.StructField(PERIOD, T.StringType())]))
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("escape", '"')
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("timeZone", "UTC")
+        .csv(path)
+    )

@@ -52,9 +52,6 @@ TOTAL_DISCOUNT = "discount_total_discount"
 ITEM_TYPE = "line_item_line_item_type"
 PAYER_ID = "bill_payer_account_id"
 USAGE_ID = "line_item_usage_account_id"
-INVOICE_ID = "bill_invoice_id"
-PRODUCT = "product_product_name"
-CURRENCY = "line_item_currency_code"
 
 MONEY_COLUMNS = [COST, SPP, TOTAL_DISCOUNT]
 DISCOUNT_COLUMNS = [SPP, TOTAL_DISCOUNT]
@@ -159,7 +156,6 @@ RAW_REPORT_SCHEMA = T.StructType(
         T.StructField("resource_tags_user_team", T.StringType()),
     ]
 )
-RAW_REPORT_COLUMNS = [f.name for f in RAW_REPORT_SCHEMA.fields]
 
 # Columns every stored raw row carries besides the report's own.
 RAW_PATH_FIELDS = [

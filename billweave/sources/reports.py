@@ -26,11 +26,6 @@ from billweave.schema import (
 RAW_COLUMNS = [*[f.name for f in RAW_REPORT_SCHEMA.fields], TENANT, SOURCE_FILE, FILE_MODIFIED_AT]
 
 
-def read_raw_layouts(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
-    """One DataFrame per stored raw table, each with the schema it was written in."""
-    return [spark.read.parquet(p) for p in paths]
-
-
 def _as_current_layout(raw: DataFrame) -> DataFrame:
     """Columns of the current layout by name; absent ones null, ids as plain text."""
     present = set(raw.columns)

@@ -69,14 +69,26 @@ def read_typed_csv(spark: SparkSession, path: str, types: dict[str, T.DataType])
     )
 
 
+def _text_writer(rows: DataFrame, mode: str):
+    # Spark trims spaces around values when writing text tables unless told
+    # not to; names such as a product with a trailing space must survive.
+    return (
+        rows.write.mode(mode)
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def write_headed_csv(rows: DataFrame, path: str) -> None:
-    """Replace a headed text table, with no index column."""
-    rows.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Replace a headed text table, with no index column; values are written untrimmed."""
+    _text_writer(rows, "overwrite").csv(path)
 
 
 def append_headed_csv(rows: DataFrame, path: str) -> None:
     """Append rows to a headed text table (a folder; each part file has a header)."""
-    rows.write.mode("append").option("header", True).option("escape", '"').csv(path)
+    _text_writer(rows, "append").csv(path)
 
 
 ACCOUNT_LIST_SCHEMA = T.StructType(

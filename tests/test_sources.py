@@ -130,3 +130,12 @@ def test_scan_of_one_file(spark):
     assert sorted(r["identity_line_item_id"] for r in last.collect()) == ["a", "b"]
     first = scan_period([raw], "acme", "first")
     assert [r["identity_line_item_id"] for r in first.collect()] == ["c"]
+
+
+def test_text_tables_keep_surrounding_spaces(spark):
+    path = new_work_dir(spark, "test-csv")
+    # Made-up names with leading and trailing spaces.
+    rows = spark.createDataFrame([("1", " Lead"), ("2", "Trail "), ("3", "")], "account_id string, name string")
+    write_headed_csv(rows, path)
+    back = read_headed_csv(spark, path, T.StructType.fromJson(rows.schema.jsonValue()))
+    assert sorted(back.collect()) == sorted(rows.collect())

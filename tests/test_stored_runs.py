@@ -175,3 +175,13 @@ def test_restarted_stream_takes_only_new_files(spark):
     both = staged_line_items(spark, f"{work}/store")
     assert both.count() == first + 1
     assert StageStore(spark, f"{work}/store").staged_manifest().count() == 3
+
+
+def test_exported_tables_read_back_exactly(spark, sf001):
+    from billweave import jobs
+
+    folder = new_work_dir(spark, "test-csv")
+    lines = jobs.invoice_lines(spark, sf001)
+    run.export_invoice_csv(lines, folder)
+    back = run.read_invoice_csv(spark, folder)
+    assert sorted(back.select(*lines.columns).collect()) == sorted(lines.collect())
