@@ -19,7 +19,7 @@ from billweave.operators import invoices as invoices_sql
 from billweave.operators import rollup as rollup_sql
 from billweave.operators.rollup import any_null_sql, money_sum_sql, money_sums
 from billweave.session import join_small
-from billweave.schema import COST, INVOICE_MEASURES, ITEM_TYPE, MONEY, PERIOD, SPP, TENANT, USAGE_ID
+from billweave.schema import COST, DATE_COLUMNS, INVOICE_MEASURES, ITEM_TYPE, MONEY, PERIOD, SPP, TENANT, USAGE_ID
 
 
 COST_SUM = money_sum_expr(q(COST))
@@ -89,9 +89,10 @@ def usage_outside_period(line_items: DataFrame) -> DataFrame:
 
     A row with any of the four dates null is left out; a null type is its own group.
     """
+    dates_present = " AND ".join(f"{q(c)} IS NOT NULL" for c in DATE_COLUMNS)
     outside = (
-        "line_item_usage_start_date < bill_billing_period_start_date"
-        " OR line_item_usage_end_date > bill_billing_period_end_date"
+        f"{dates_present} AND (line_item_usage_start_date < bill_billing_period_start_date"
+        " OR line_item_usage_end_date > bill_billing_period_end_date)"
     )
     return (
         line_items.where(outside)
@@ -286,8 +287,10 @@ COST_BY_ENTITY_PRODUCT_CODE_SQL = _grouped_cost_sql(ENTITY_PRODUCT_CODE_KEYS)
 USAGE_OUTSIDE_PERIOD_SQL = f"""WITH {ingest_sql.LINE_ITEMS_CTE}
 SELECT tenant, period, line_item_line_item_type, count(*) AS rows, {money_sum_sql(COST, "cost")}
 FROM line_items
-WHERE line_item_usage_start_date < bill_billing_period_start_date
-   OR line_item_usage_end_date > bill_billing_period_end_date
+WHERE line_item_usage_start_date IS NOT NULL AND line_item_usage_end_date IS NOT NULL
+  AND bill_billing_period_start_date IS NOT NULL AND bill_billing_period_end_date IS NOT NULL
+  AND (line_item_usage_start_date < bill_billing_period_start_date
+       OR line_item_usage_end_date > bill_billing_period_end_date)
 GROUP BY tenant, period, line_item_line_item_type"""
 
 _FIRST_INVOICE_SQL = f"""(SELECT min(bill_invoice_id) FROM (

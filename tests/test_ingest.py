@@ -99,3 +99,23 @@ def test_every_copy_of_a_repeated_row(spark):
     out = duplicate_line_items(raw)
     assert out.count() == 3
     assert {r["copies"] for r in out.collect()} == {3}
+
+
+def test_usage_outside_period_leaves_out_rows_with_a_missing_date(spark):
+    import datetime as dt
+
+    from billweave.operators.reports import usage_outside_period
+    from rows import UTC
+
+    late_end = {"line_item_usage_end_date": dt.datetime(2022, 11, 5, tzinfo=UTC)}
+    raw = raw_rows(
+        spark,
+        [
+            {"identity_line_item_id": "in"},
+            {"identity_line_item_id": "out", **late_end},
+            # Made-up row with a missing usage start and a late end: left out.
+            {"identity_line_item_id": "gap", "line_item_usage_start_date": None, **late_end},
+        ],
+    )
+    got = usage_outside_period(ingest_line_items([raw])).collect()
+    assert [(r["line_item_line_item_type"], r["rows"]) for r in got] == [("Usage", 1)]
