@@ -23,8 +23,10 @@ from billweave.sources.reports import report_files
 def list_report_files(layouts: list[DataFrame]) -> DataFrame:
     """Each tenant's raw files in order, with staged name, row count and latest change.
 
-    file_order numbers a tenant's files by period, then staged name. The
-    window holds one row per file, never line items.
+    file_order numbers a tenant's files by period, then staged name. It is
+    the number of files in the tenant's earlier months (a running sum over
+    one row per month) plus the file's rank within its month, so no window
+    ever holds more than one month's files or one tenant's months.
     """
     files = report_files(layouts).select(
         TENANT,
@@ -34,10 +36,14 @@ def list_report_files(layouts: list[DataFrame]) -> DataFrame:
         F.col("raw_rows").cast("long").alias("raw_rows"),
         FILE_MODIFIED_AT,
     )
-    order = Window.partitionBy(TENANT).orderBy(PERIOD, "staged_name")
-    return files.withColumn("file_order", F.row_number().over(order).cast("long")).select(
-        TENANT, SOURCE_FILE, PERIOD, "staged_name", "file_order", "raw_rows", FILE_MODIFIED_AT
+    per_month = files.groupBy(TENANT, PERIOD).agg(F.count(F.lit(1)).alias("_files"))
+    earlier = Window.partitionBy(TENANT).orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_month.select(TENANT, PERIOD, F.coalesce(F.sum("_files").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(TENANT, PERIOD).orderBy("staged_name")
+    ordered = files.join(offsets, [TENANT, PERIOD]).withColumn(
+        "file_order", (F.col("_offset") + F.row_number().over(within)).cast("long")
     )
+    return ordered.select(TENANT, SOURCE_FILE, PERIOD, "staged_name", "file_order", "raw_rows", FILE_MODIFIED_AT)
 
 
 def raw_files(layouts: list[DataFrame]) -> DataFrame:
