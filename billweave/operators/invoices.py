@@ -53,17 +53,6 @@ def subtotals_by_item_type(enriched: DataFrame, options: InvoiceOptions = Invoic
     return rows.groupBy(*line_keys(options), ITEM_TYPE).agg(*money_sums([COST, SPP]))
 
 
-def sum_of_distinct(c: Column) -> Column:
-    """Sum of the distinct values of `c` in a group; 0 when there are none.
-
-    Applied to per-item-type subtotals, so a group's set holds at most one
-    value per item type. Collecting that small set lets the sum be taken in
-    the same aggregation as the other measures, with no extra shuffle for the
-    distinct values.
-    """
-    return F.aggregate(F.collect_set(c), F.lit(0).cast(MONEY), lambda acc, x: (acc + x).cast(MONEY))
-
-
 SUM_OF_DISTINCT_SPP_SQL = (
     f"aggregate(collect_set({q(SPP)}), CAST(0 AS {MONEY_SQL}), (acc, x) -> CAST(acc + x AS {MONEY_SQL}))"
 )

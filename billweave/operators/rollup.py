@@ -25,6 +25,7 @@ from billweave.schema import (
     TENANT,
 )
 
+
 def _checks_tokens(column: str) -> bool:
     """Whether NA-like tokens count as missing for this key.
 
@@ -33,6 +34,7 @@ def _checks_tokens(column: str) -> bool:
     """
     return (column in ROLLUP_TEXT_KEYS and column not in ACCOUNT_ID_COLUMNS) or column == "usage_account_name"
 
+
 def key_missing_sql(column: str) -> str:
     """SQL text: true when a key value counts as missing (null, or for text an NA-like token).
 
@@ -40,36 +42,33 @@ def key_missing_sql(column: str) -> str:
     """
     return is_token_or_null_sql(q(column)) if _checks_tokens(column) else f"{q(column)} IS NULL"
 
+
 def any_missing_sql(columns: list[str]) -> str:
     """SQL text: true when any of the key columns counts as missing."""
     return "(" + " OR ".join(key_missing_sql(c) for c in columns) + ")"
 
+
 def key_missing(column: str) -> Column:
     """True when a key value counts as missing: null, or for text an NA-like token."""
     return F.expr(key_missing_sql(column))
 
-def any_missing(columns: list[str]) -> Column:
-    """True when any of the key columns counts as missing."""
-    return F.expr(any_missing_sql(columns))
 
 def any_null_sql(columns: list[str]) -> str:
     """SQL text: true when any of the columns is null."""
     return "(" + " OR ".join(f"{q(c)} IS NULL" for c in columns) + ")"
 
 
-def any_null(columns: list[str]) -> Column:
-    """True when any of the columns is null."""
-    return F.expr(any_null_sql(columns))
-
 def money_sums(columns: list[str]) -> list[Column]:
     """Money sums of the given columns, each named after its column."""
     return [F.expr(f"{money_sum_expr(q(c))} AS {q(c)}") for c in columns]
 
+
 def monthly_rollup(line_items: DataFrame) -> DataFrame:
     """One row per (tenant, period, rollup keys) with cost and both discounts summed."""
     clean = line_items.where(f"NOT {any_missing_sql(ROLLUP_KEYS)}")
     return clean.groupBy(TENANT, PERIOD, *ROLLUP_KEYS).agg(*money_sums(MONEY_COLUMNS))
 
+
 def keyed_sums(line_items: DataFrame) -> DataFrame:
     """Line items grouped by (tenant, period, rollup keys) before any key is dropped.
 
@@ -82,10 +81,12 @@ def keyed_sums(line_items: DataFrame) -> DataFrame:
         *money_sums(MONEY_COLUMNS), F.expr("count(1) AS line_items")
     )
 
+
 def rollup_from_keyed(keyed: DataFrame) -> DataFrame:
     """The monthly rollup from `keyed_sums`: groups with a missing key left out."""
     return keyed.where(f"NOT {any_missing_sql(ROLLUP_KEYS)}").drop("line_items")
 
+
 def dropped_key_rows(line_items: DataFrame) -> DataFrame:
     """Per (tenant, period): line items the rollup leaves out for a missing key, and their cost."""
     dropped = line_items.where(any_missing_sql(ROLLUP_KEYS))
@@ -98,21 +99,27 @@ USAGE_INTERVAL_KEYS = [
     k for k in ROLLUP_KEYS if k not in ("bill_billing_period_start_date", "bill_billing_period_end_date")
 ]
 
+
 def cost_by_usage_interval(line_items: DataFrame) -> DataFrame:
     """Cost by the rollup keys without the billing-period dates, over all months together."""
     clean = line_items.where(f"NOT {any_missing_sql(USAGE_INTERVAL_KEYS)}")
     return clean.groupBy(TENANT, *USAGE_INTERVAL_KEYS).agg(F.expr(f"{money_sum_expr(q(COST))} AS cost"))
 
+
 # Equivalent SQL (DuckDB dialect), building on the line items' common table expression.
 _TOKENS_SQL = ", ".join(f"'{t}'" for t in NULL_TOKENS)
 
+
 def null_token_sql(c: str) -> str:
     """SQL turning NA-like tokens of a text column into null."""
     return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END"
 
+
 def money_sum_sql(c: str, alias: str | None = None) -> str:
+    """DuckDB SQL for a money sum that gives 0 when nothing is summed."""
     return f"CAST(coalesce(sum({c}), 0) AS DECIMAL(28,10)) AS {alias or c}"
 
+
 _KEYS_NOT_NULL_SQL = " AND ".join(f"{k} IS NOT NULL" for k in ROLLUP_KEYS)
 
 ROLLUP_CTE = f"""{ingest.LINE_ITEMS_CTE},
