@@ -241,3 +241,47 @@ SELECT tenant, period, 'enriched', period || '_CUR.csv' FROM enrich_candidates c
 WHERE NOT EXISTS (SELECT 1 FROM enriched_done d WHERE d.tenant = c.tenant AND d.output_name = c.period || '_CUR.csv')
 UNION ALL
 SELECT tenant, period, 'invoices', period || '_CUR.csv' FROM months"""
+
+
+def late_file_impact(
+    layouts: list[DataFrame], staged: DataFrame, periods: DataFrame, invoice_totals
+) -> DataFrame:
+    """For months holding late or restated files: what their invoices miss until refreshed.
+
+    Per (tenant, period) with at least one late or restated file: how many of
+    each, the invoiced total from the files recorded as staged (what a
+    skip-existing run has taken, with their current content) and from all
+    raw files of the month, and the difference. `invoice_totals` turns raw
+    layouts into (tenant, period, total) rows, so both totals come from the
+    same invoice rules. Only the raw rows of the affected months are read
+    past the file-list join.
+    """
+    files = raw_files(layouts)
+    late = late_files(files, staged, periods)
+    months = late.groupBy(TENANT, PERIOD).agg(
+        F.count_if(F.col("reason") == "late_for_rollup").alias("late_files"),
+        F.count_if(F.col("reason") == "restated").alias("restated_files"),
+    )
+    month_keys = months.select(TENANT, PERIOD)
+    staged_names = staged.select(TENANT, "output_name").distinct()
+    staged_files = files.join(month_keys, [TENANT, PERIOD], "left_semi").join(
+        staged_names, [TENANT, "output_name"], "left_semi"
+    ).select(TENANT, SOURCE_FILE)
+    all_files = files.join(month_keys, [TENANT, PERIOD], "left_semi").select(TENANT, SOURCE_FILE)
+
+    def only(file_list: DataFrame) -> list[DataFrame]:
+        return [raw.join(file_list, [TENANT, SOURCE_FILE], "left_semi") for raw in layouts]
+
+    money = "decimal(28,10)"
+    before = invoice_totals(only(staged_files)).select(TENANT, PERIOD, F.col("total").alias("total_staged"))
+    after = invoice_totals(only(all_files)).select(TENANT, PERIOD, F.col("total").alias("total_all"))
+    out = months.join(before, [TENANT, PERIOD], "left").join(after, [TENANT, PERIOD], "left")
+    return out.select(
+        TENANT,
+        PERIOD,
+        F.col("late_files").cast("long").alias("late_files"),
+        F.col("restated_files").cast("long").alias("restated_files"),
+        F.coalesce("total_staged", F.lit(0)).cast(money).alias("total_staged"),
+        F.coalesce("total_all", F.lit(0)).cast(money).alias("total_all"),
+        (F.coalesce("total_all", F.lit(0)) - F.coalesce("total_staged", F.lit(0))).cast(money).alias("difference"),
+    )

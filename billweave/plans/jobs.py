@@ -9,10 +9,14 @@ manifests of a run that already happened.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billweave.jobs import BillingTables
 from billweave.operators.accounts import append_accounts as append_pairs
-from billweave.operators.accounts import extract_accounts
+from billweave.operators.accounts import enrich_accounts, extract_accounts, prepare_accounts
+from billweave.operators.ingest import ingest_line_items
+from billweave.operators.invoices import invoice_lines
+from billweave.operators.rollup import monthly_rollup
 from billweave.plans import incremental, run
 from billweave.plans.store import StageStore
 from billweave.session import new_work_dir
@@ -92,3 +96,17 @@ def append_accounts(spark: SparkSession, folder: str) -> DataFrame:
     t = BillingTables(spark, folder)
     return append_pairs(t.table("account_list"), extract_accounts(t.table("billing_export")))
 
+
+
+def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Months with late or restated files: invoiced total from staged files against all files."""
+    t = BillingTables(spark, folder)
+    dimension = prepare_accounts(t.table("account_list"))
+
+    def invoice_totals(layouts: list[DataFrame]) -> DataFrame:
+        lines = invoice_lines(enrich_accounts(monthly_rollup(ingest_line_items(layouts)), dimension))
+        return lines.groupBy("tenant", "period").agg(F.expr("CAST(coalesce(sum(total), 0) AS DECIMAL(28,10)) AS total"))
+
+    return incremental.late_file_impact(
+        t.raw_layouts(), t.table("staged_files"), t.table("finished_periods"), invoice_totals
+    )
