@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billweave.functions import month_file, period_from_path, staged_name
+from billweave.functions.sql import literal
 from billweave.schema import PERIOD, SOURCE_FILE, TENANT
 
 STAGED_MANIFEST_SCHEMA = T.StructType(
@@ -49,6 +50,9 @@ PERIOD_MANIFEST_SCHEMA = T.StructType(
 
 PERIOD_STAGES = ("rollup", "enriched", "invoices")
 
+# Up to this many (tenant, period) pairs are read through a literal filter.
+LITERAL_PERIODS_MAX = 200
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system its URI names."""
@@ -104,10 +108,12 @@ class StageStore:
         rows = self.stage(name)
         if rows is None or not periods:
             return None
-        cond = None
-        for tenant, period in periods:
-            one = (F.col(TENANT) == tenant) & (F.col(PERIOD) == period)
-            cond = one if cond is None else cond | one
+        if len(periods) > LITERAL_PERIODS_MAX:
+            # A long list joins as a broadcast table; dynamic partition pruning
+            # still limits the scan to the listed folders.
+            months = self.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string")
+            return rows.join(F.broadcast(months), [TENANT, PERIOD], "left_semi")
+        cond = " OR ".join(f"({TENANT} = {literal(t)} AND {PERIOD} = {literal(p)})" for t, p in periods)
         return rows.where(cond)
 
     # Writing

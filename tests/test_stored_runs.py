@@ -185,3 +185,14 @@ def test_exported_tables_read_back_exactly(spark, sf001):
     run.export_invoice_csv(lines, folder)
     back = run.read_invoice_csv(spark, folder)
     assert sorted(back.select(*lines.columns).collect()) == sorted(lines.collect())
+
+
+def test_long_month_lists_read_through_a_join(spark, monkeypatch):
+    from billweave.plans import store as store_module
+
+    monkeypatch.setattr(store_module, "LITERAL_PERIODS_MAX", 0)
+    root = new_work_dir(spark, "test-store")
+    raw = [base_raw(spark)]
+    lines = run.billing_run(StageStore(spark, root), raw, account_list(spark))
+    expected = full_lines(raw, account_list(spark))
+    assert sorted(lines.collect()) == sorted(expected.select(*lines.columns).collect())
