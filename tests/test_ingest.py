@@ -119,3 +119,14 @@ def test_usage_outside_period_leaves_out_rows_with_a_missing_date(spark):
     )
     got = usage_outside_period(ingest_line_items([raw])).collect()
     assert [(r["line_item_line_item_type"], r["rows"]) for r in got] == [("Usage", 1)]
+
+
+def test_copies_beyond_one_chunk_are_all_listed(spark, monkeypatch):
+    from billweave.operators import ingest as ingest_module
+
+    monkeypatch.setattr(ingest_module, "COPY_CHUNK", 3)
+    row = {"identity_line_item_id": "hot"}
+    raw = raw_rows(spark, [row] * 8 + [{"identity_line_item_id": "pair"}] * 2)
+    out = duplicate_line_items(raw)
+    got = sorted((r["identity_line_item_id"], r["copies"]) for r in out.collect())
+    assert got == [("hot", 8)] * 8 + [("pair", 2)] * 2

@@ -124,3 +124,13 @@ def test_enrichment_keeps_row_count(spark):
     assert enriched.count() == rollup.count()
     unnamed = enriched.where(F.col("usage_account_name").isNull()).select("line_item_usage_account_id").distinct()
     assert [r[0] for r in unnamed.collect()] == ["000000000077"]
+
+
+def test_large_dimension_joins_without_broadcast(spark, monkeypatch):
+    from billweave.operators import accounts as accounts_module
+
+    monkeypatch.setattr(accounts_module, "BROADCAST_MAX_ROWS", 0)
+    items = ingest_line_items([hand_worked(spark)])
+    dim = prepare_accounts(accounts(spark, [(42, "Research")]))
+    enriched = accounts_module.enrich_accounts(monthly_rollup(items), dim)
+    assert as_dict(invoice_lines(enriched)) == as_dict(lines_for(spark))
