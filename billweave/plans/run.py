@@ -93,6 +93,8 @@ def billing_run(
 ) -> DataFrame | None:
     """One incremental run over all raw files; returns the stored invoice lines.
 
+    A run that stopped midway is resumed by running again: recorded files and
+    months are skipped, the rest is done, and the result equals a full run.
     `files` lists the raw files (tenant, source_file, period, output_name,
     file_modified_at); without it the list is aggregated from the raw rows.
     The account dimension is checked first: if it maps an id to two names the

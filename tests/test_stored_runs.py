@@ -196,3 +196,23 @@ def test_long_month_lists_read_through_a_join(spark, monkeypatch):
     lines = run.billing_run(StageStore(spark, root), raw, account_list(spark))
     expected = full_lines(raw, account_list(spark))
     assert sorted(lines.collect()) == sorted(expected.select(*lines.columns).collect())
+
+
+def test_a_stopped_run_resumes_to_the_full_result(spark):
+    from billweave.plans import incremental
+
+    root = new_work_dir(spark, "test-store")
+    store = StageStore(spark, root)
+    raw = [base_raw(spark).unionByName(late_raw(spark))]
+    # The run stopped after staging one of its three files.
+    files = incremental.raw_files(raw)
+    run.stage_files(store, raw, files.where(F.col("source_file") == OCT1), 1)
+    plan = incremental.resume_plan(files, store.staged_manifest(), store.period_manifest())
+    assert sorted(r["output_name"] for r in plan.where(F.col("stage") == "staged").collect()) == [
+        "2022_10_CUR-00002.csv",
+        "2022_11_CUR-00001.csv",
+    ]
+    resumed = run.billing_run(store, raw, account_list(spark))
+    expected = full_lines(raw, account_list(spark))
+    assert sorted(resumed.collect()) == sorted(expected.select(*resumed.columns).collect())
+    assert store.staged_manifest().count() == 3
