@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from billweave.schema import MONEY
+from billweave.functions import period_from_staged_name
+from billweave.schema import KEPT_COLUMNS, LINE_ITEM_TYPES, MONEY
 
 APPROVED_COLUMNS = [
     "bill_invoice_id",
@@ -110,3 +111,30 @@ SELECT bill_invoice_id, bill_payer_account_id, bill_billing_period_start_date, b
        CAST(credits AS DECIMAL(28,10)) AS credits, CAST(tax AS DECIMAL(28,10)) AS tax,
        CAST(total AS DECIMAL(28,10)) AS total
 FROM approved_invoice_lines"""
+
+
+def read_staged_csv(spark: SparkSession, folder: str, tenant: str) -> DataFrame:
+    """Staged line items kept as headed text files named 'yyyy_MM_<report>-NNNNN.csv'.
+
+    Reads the files with the kept columns as declared types (account ids stay
+    text with their leading zeros), checks the header by name, and takes the
+    month from each file's name; a name that does not fit fails the read.
+    Empty text and NA-like tokens in key columns are handled later, by the
+    rollup's missing-key rule, as for any line items.
+    """
+    schema = T.StructType([T.StructField(c, LINE_ITEM_TYPES[c]) for c in KEPT_COLUMNS])
+    rows = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("escape", '"')
+        .option("pathGlobFilter", "*.csv")
+        .csv(folder)
+    )
+    name = F.col("_metadata.file_name")
+    return rows.select(
+        F.lit(tenant).alias("tenant"),
+        name.alias("source_file"),
+        period_from_staged_name(name).alias("period"),
+        *KEPT_COLUMNS,
+    )

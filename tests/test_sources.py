@@ -140,3 +140,23 @@ def test_text_tables_keep_surrounding_spaces(spark):
     back = read_headed_csv(spark, path, T.StructType.fromJson(rows.schema.jsonValue()))
     # Spaces survive; an empty value comes back missing, as after any text-table round trip.
     assert sorted(tuple(r) for r in back.collect()) == [("1", " Lead"), ("2", "Trail "), ("3", None)]
+
+
+def test_staged_text_files_read_as_line_items(spark):
+    import os
+
+    from billweave.operators.ingest import ingest_line_items
+    from billweave.sources.tables import read_staged_csv
+
+    folder = new_work_dir(spark, "test-staged")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    items = ingest_line_items([raw_rows(spark, [{"identity_line_item_id": "a", "line_item_unblended_cost": 1.5}])])
+    os.makedirs(local, exist_ok=True)
+    pdf = items.drop("tenant", "source_file", "period").toPandas()
+    pdf.to_csv(os.path.join(local, "2022_10_CUR-00001.csv"), index=False, date_format="%Y-%m-%d %H:%M:%S")
+    back = read_staged_csv(spark, folder, "acme")
+    row = back.first()
+    assert (row["period"], row["source_file"]) == ("2022_10", "2022_10_CUR-00001.csv")
+    assert row["line_item_usage_account_id"] == "000000000042"
+    assert float(row["line_item_unblended_cost"]) == 1.5
+    assert back.columns[3:] == items.columns[3:]
