@@ -40,47 +40,68 @@ def _only_files(raw: DataFrame, files: DataFrame, count: int) -> DataFrame:
     return raw.join(keys, [TENANT, SOURCE_FILE], "left_semi")
 
 
+def _largest(files: DataFrame, keys: list[str]) -> int | None:
+    """Most raw rows any group of `keys` holds, when the file list carries row counts."""
+    if "raw_rows" not in files.columns:
+        return None
+    row = files.groupBy(*keys).agg(F.sum("raw_rows").alias("n")).agg(F.max("n").alias("n")).first()
+    return None if row is None or row["n"] is None else int(row["n"])
+
+
 def stage_files(store: StageStore, layouts: list[DataFrame], files: DataFrame, run_id: int) -> int:
-    """Ingest the listed raw files into the store; returns how many files were staged."""
+    """Ingest the listed raw files into the store; returns how many files were staged.
+
+    A file's line items are at most its raw rows, so with row counts in
+    `files` the write knows its largest partition in advance.
+    """
     count = files.count()
     if count == 0:
         return 0
     chosen = [_only_files(raw, files, count) for raw in layouts]
     items = ingest_line_items(chosen)
-    store.write_partitions(items, "line_items", [TENANT, PERIOD, SOURCE_FILE])
-    store.record_staged(files, run_id)
+    largest = _largest(files, [TENANT, SOURCE_FILE])
+    store.write_partitions(items, "line_items", [TENANT, PERIOD, SOURCE_FILE], largest)
+    store.record_staged(files.select(TENANT, SOURCE_FILE), run_id)
     return count
 
 
-def rollup_periods(store: StageStore, periods: list[tuple[str, str]]) -> None:
-    """Roll up the given months from the staged line items and record them."""
+def rollup_periods(store: StageStore, periods: list[tuple[str, str]], largest: int | None = None) -> None:
+    """Roll up the given months from the staged line items and record them.
+
+    `largest` bounds the raw rows of any month, and so its rollup rows.
+    """
     if not periods:
         return
     items = store.stage_periods("line_items", periods)
     if items is not None:
-        store.write_partitions(monthly_rollup(items), "rollup", [TENANT, PERIOD])
+        store.write_partitions(monthly_rollup(items), "rollup", [TENANT, PERIOD], largest)
     store.record_periods(store.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string"), "rollup")
 
 
 def enrich_periods(
-    store: StageStore, dimension: DataFrame, periods: list[tuple[str, str]], dimension_rows: int | None = None
+    store: StageStore,
+    dimension: DataFrame,
+    periods: list[tuple[str, str]],
+    dimension_rows: int | None = None,
+    largest: int | None = None,
 ) -> None:
     """Attach account names to the given months of the rollup and record them."""
     if not periods:
         return
     rollup = store.stage_periods("rollup", periods)
     if rollup is not None:
-        store.write_partitions(enrich_accounts(rollup, dimension, dimension_rows), "enriched", [TENANT, PERIOD])
+        enriched = enrich_accounts(rollup, dimension, dimension_rows)
+        store.write_partitions(enriched, "enriched", [TENANT, PERIOD], largest)
     store.record_periods(store.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string"), "enriched")
 
 
-def write_invoices(store: StageStore, options: InvoiceOptions) -> DataFrame:
+def write_invoices(store: StageStore, options: InvoiceOptions, largest: int | None = None) -> DataFrame:
     """Recompute invoice lines of every month from the enriched stage."""
     enriched = store.stage("enriched")
     if enriched is None:
         return None
     lines = invoice_lines(enriched, options)
-    store.write_partitions(lines, "invoices", [TENANT, PERIOD])
+    store.write_partitions(lines, "invoices", [TENANT, PERIOD], largest)
     return store.stage("invoices").select(*lines.columns)
 
 
@@ -107,7 +128,11 @@ def billing_run(
     if files is None:
         files = incremental.raw_files(layouts)
     files = files.checkpoint()
-    pending = incremental.pending_files(files, store.staged_manifest()).checkpoint()
+    pending = (
+        incremental.pending_files(files, store.staged_manifest())
+        .join(files.select(TENANT, SOURCE_FILE, "raw_rows"), [TENANT, SOURCE_FILE])
+        .checkpoint()
+    )
     stage_files(store, layouts, pending, run_id)
     return _finish_run(store, files, dimension, dimension_rows, options)
 
@@ -143,18 +168,19 @@ def _finish_run(
     store: StageStore, files: DataFrame, dimension: DataFrame, dimension_rows: int, options: InvoiceOptions
 ) -> DataFrame | None:
     """Roll up, enrich and invoice what the manifests say is still to do."""
+    largest_month = _largest(files, [TENANT, PERIOD])
     periods = store.period_manifest()
     rollup_todo = _pairs(incremental.pending_rollup_periods(files, periods))
-    rollup_periods(store, rollup_todo)
+    rollup_periods(store, rollup_todo, largest_month)
 
     store.write_dimension(dimension)
     dimension = store.stage("dimension")
 
     periods = store.period_manifest()
     enrich_todo = _pairs(incremental.pending_enrich_periods(files, periods))
-    enrich_periods(store, dimension, enrich_todo, dimension_rows)
+    enrich_periods(store, dimension, enrich_todo, dimension_rows, largest_month)
 
-    return write_invoices(store, options)
+    return write_invoices(store, options, largest_month)
 
 
 STAGE_KEYS = {

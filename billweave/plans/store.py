@@ -50,6 +50,9 @@ PERIOD_MANIFEST_SCHEMA = T.StructType(
 
 PERIOD_STAGES = ("rollup", "enriched", "invoices")
 
+# A partition known to hold at most this many rows is written by a single task.
+ONE_TASK_MAX_ROWS = 5_000_000
+
 # Up to this many (tenant, period) pairs are read through a literal filter.
 LITERAL_PERIODS_MAX = 200
 
@@ -118,16 +121,24 @@ class StageStore:
 
     # Writing
 
-    def write_partitions(self, rows: DataFrame, stage: str, keys: list[str]) -> None:
+    def write_partitions(
+        self, rows: DataFrame, stage: str, keys: list[str], largest_rows: int | None = None
+    ) -> None:
         """Replace exactly the partitions present in `rows`.
 
-        Rows are rebalanced by the partition keys first, so each partition is
-        written by few tasks (few files) while adaptive execution still splits
-        a partition that holds a large share of the rows.
+        When `largest_rows` proves that no partition holds more than
+        ONE_TASK_MAX_ROWS rows, rows are hash-partitioned by the keys, so each
+        partition is written by one task as one file, many partitions in
+        parallel. Otherwise they are rebalanced by the keys: adaptive execution
+        merges small partitions and splits one that holds a large share of rows.
         """
+        if largest_rows is not None and largest_rows <= ONE_TASK_MAX_ROWS:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            shaped = rows.repartition(tasks, *keys)
+        else:
+            shaped = rows.hint("rebalance", *keys)
         (
-            rows.hint("rebalance", *keys)
-            .write.mode("overwrite")
+            shaped.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*keys)
             .parquet(self.path(stage))
