@@ -233,21 +233,25 @@ def refresh_periods(
         store.clear_periods(name, periods, rows.schema)
     store.forget_staged_periods(named)
 
-    store.write_partitions(items, "line_items", STAGE_KEYS["line_items"])
+    largest_file = _largest(files, [TENANT, SOURCE_FILE])
+    largest_month = _largest(files, [TENANT, PERIOD])
+    store.write_partitions(items, "line_items", STAGE_KEYS["line_items"], largest_file)
     store.record_staged(files, new_run_id())
     stored_items = store.stage_periods("line_items", periods)
     if stored_items is None:
         stored_items = spark.createDataFrame([], items.schema)
-    store.write_partitions(monthly_rollup(stored_items), "rollup", STAGE_KEYS["rollup"])
+    store.write_partitions(monthly_rollup(stored_items), "rollup", STAGE_KEYS["rollup"], largest_month)
     stored_rollup = store.stage_periods("rollup", periods)
     if stored_rollup is not None:
         store.write_partitions(
-            enrich_accounts(stored_rollup, dimension, dimension_rows), "enriched", STAGE_KEYS["enriched"]
+            enrich_accounts(stored_rollup, dimension, dimension_rows), "enriched", STAGE_KEYS["enriched"], largest_month
         )
     stored_enriched = store.stage_periods("enriched", periods)
     lines_columns = shapes["invoices"].columns
     if stored_enriched is not None:
-        store.write_partitions(invoice_lines(stored_enriched, options), "invoices", STAGE_KEYS["invoices"])
+        store.write_partitions(
+            invoice_lines(stored_enriched, options), "invoices", STAGE_KEYS["invoices"], largest_month
+        )
     for stage in ("rollup", "enriched"):
         store.forget_periods(named, stage)
         store.record_periods(named, stage)
