@@ -398,3 +398,8 @@ def reconcile_summary(spark: SparkSession, folder: str, tenant: str = "orion") -
 def cost_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Line-item cost and count per tenant, month and currency."""
     return reports.cost_by_currency(BillingTables(spark, folder).line_items())
+
+
+def invoice_lines_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines with the currency as one more key, so no line adds amounts of two currencies."""
+    return BillingTables(spark, folder).invoice_lines(inv.CURRENCY_OPTIONS)

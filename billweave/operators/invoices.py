@@ -149,37 +149,44 @@ def currency_mixed_lines(enriched: DataFrame, options: InvoiceOptions = InvoiceO
 
 
 # Equivalent SQL (DuckDB dialect), building on the enriched rollup's common table expression.
-_KEYS_SQL = ", ".join(LINE_KEYS)
 _MONEY = "DECIMAL(28,10)"
 
-INVOICE_CTE = f"""{accounts_sql.ENRICHED_CTE},
+
+def invoice_cte(keys: list[str]) -> str:
+    """DuckDB common table expressions up to `invoice_lines`, for the given line keys."""
+    keys_sql = ", ".join(keys)
+    return f"""{accounts_sql.ENRICHED_CTE},
 invoice_input AS (
     SELECT * REPLACE ({null_token_sql("usage_account_name")} AS usage_account_name)
     FROM enriched
-    WHERE {" AND ".join(f"{k} IS NOT NULL" for k in LINE_KEYS if k != "usage_account_name")}
+    WHERE {" AND ".join(f"{k} IS NOT NULL" for k in keys if k != "usage_account_name")}
       AND {null_token_sql("usage_account_name")} IS NOT NULL
 ),
 subtotals AS (
-    SELECT {_KEYS_SQL}, line_item_line_item_type,
+    SELECT {keys_sql}, line_item_line_item_type,
            {money_sum_sql("line_item_unblended_cost")}, {money_sum_sql("discount_spp_discount")}
     FROM invoice_input WHERE line_item_line_item_type IS NOT NULL
-    GROUP BY {_KEYS_SQL}, line_item_line_item_type
+    GROUP BY {keys_sql}, line_item_line_item_type
 ),
 measures AS (
-    SELECT {_KEYS_SQL},
+    SELECT {keys_sql},
            {money_sum_sql("CASE WHEN line_item_line_item_type IN ('Usage', 'Fee') THEN line_item_unblended_cost END", "charges")},
            CAST(coalesce(sum(DISTINCT discount_spp_discount), 0) AS {_MONEY}) AS discount_spp,
            {money_sum_sql("CASE WHEN line_item_line_item_type = 'Credit' THEN line_item_unblended_cost END", "credits")},
            {money_sum_sql("CASE WHEN line_item_line_item_type = 'Tax' THEN line_item_unblended_cost END", "tax")},
            {money_sum_sql("discount_spp_discount", "discount_spp_sum")}
-    FROM subtotals GROUP BY {_KEYS_SQL}
+    FROM subtotals GROUP BY {keys_sql}
 ),
 invoice_lines AS (
-    SELECT {_KEYS_SQL}, charges, discount_spp, credits, tax,
+    SELECT {keys_sql}, charges, discount_spp, credits, tax,
            CAST(charges + discount_spp + credits + tax AS {_MONEY}) AS total
     FROM measures
 )"""
 
+
+_KEYS_SQL = ", ".join(LINE_KEYS)
+INVOICE_CTE = invoice_cte(LINE_KEYS)
+
 INVOICE_LINES_SQL = f"WITH {INVOICE_CTE}\nSELECT * FROM invoice_lines"
 
 SUBTOTALS_BY_ITEM_TYPE_SQL = f"WITH {INVOICE_CTE}\nSELECT * FROM subtotals"
@@ -205,3 +212,10 @@ SELECT {_KEYS_SQL}, list_sort(list(DISTINCT line_item_currency_code)) AS currenc
        CAST(count(DISTINCT line_item_currency_code) AS INTEGER) AS currency_count
 FROM invoice_input WHERE line_item_currency_code IS NOT NULL
 GROUP BY {_KEYS_SQL} HAVING count(DISTINCT line_item_currency_code) > 1"""
+
+# Invoice lines that keep currencies apart: the currency is one more key.
+CURRENCY_OPTIONS = InvoiceOptions(keys=(*InvoiceOptions().keys, "line_item_currency_code"))
+
+INVOICE_LINES_BY_CURRENCY_SQL = (
+    f"WITH {invoice_cte(line_keys(CURRENCY_OPTIONS))}\nSELECT * FROM invoice_lines"
+)

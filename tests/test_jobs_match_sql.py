@@ -68,6 +68,7 @@ CASES = {
     "expect_between": (jobs.expect_between, quality.EXPECT_BETWEEN_SQL),
     "reconcile_summary": (jobs.reconcile_summary, quality.RECONCILE_SUMMARY_SQL),
     "validate_against_profile": (jobs.validate_against_profile, quality.VALIDATE_AGAINST_PROFILE_SQL),
+    "invoice_lines_by_currency": (jobs.invoice_lines_by_currency, invoices.INVOICE_LINES_BY_CURRENCY_SQL),
     "cost_by_currency": (jobs.cost_by_currency, reports.COST_BY_CURRENCY_SQL),
 }
 
