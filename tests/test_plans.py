@@ -50,3 +50,11 @@ def test_month_filter_is_pushed_to_the_scan(spark, sf001):
 def test_invoice_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(jobs.invoice_detail(spark, sf001, {"bill_invoice_id": "1000090314"}))
     assert "EqualTo(bill_invoice_id,1000090314)" in plan
+
+
+def test_invoice_chain_shuffle_budget(spark, sf001):
+    # Fact side: deduplication, rollup, per-type subtotals, invoice lines.
+    # Dimension side: one distinct per broadcast copy of the account list.
+    tree = plan_of(jobs.invoice_lines(spark, sf001)).split("\n\n")[0]
+    assert tree.count("Exchange (") - tree.count("BroadcastExchange (") <= 6
+    assert tree.count("BroadcastExchange (") == 2
