@@ -18,15 +18,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stored stages.
 
     It is read from the session. Only a local session without one gets a fresh
-    folder of its own; a cluster session without one is an error, because a
-    machine-local folder is not visible to every executor.
+    folder of its own, once; a cluster session without one is an error, because
+    a machine-local folder is not visible to every executor.
     """
-    found = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not found:
-        try:
-            found = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            found = None
+    found = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if found:
         return found.rstrip("/")
     master = spark.conf.get("spark.master", "")
@@ -34,8 +29,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="billweave-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set(CHECKPOINT_DIR_KEY, local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
