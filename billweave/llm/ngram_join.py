@@ -44,9 +44,10 @@ RUN_WORDS = 3
 LEAST_PERCENT = 90
 # The screen asks for one shared run in this many.
 SCREEN_SHARE = 10
-# Longest extension of a prefix, and the cost of verifying a pair in postings read.
+# Longest extension of a prefix, and the cost of a candidate pair in postings read. It is
+# low because sizes and places rule most pairs out before their sets are compared.
 MOST_MATCHES = 16
-VERIFY_COST = 50
+CANDIDATE_COST = 0.2
 CENTRE_ROUNDS = 2
 
 
@@ -127,7 +128,11 @@ def order_runs(sets: DataFrame) -> DataFrame:
 
 
 def choose_prefixes(ordered: DataFrame, percent: int) -> DataFrame:
-    """The postings of each set: run, row_key, n, alone (runs no other set has), matches (shared runs to ask for)."""
+    """The postings of each set: run, row_key, n, alone, matches and place.
+
+    alone is how many runs no other set has; they come first in every prefix.
+    matches is how many shared runs to ask for, place where the run stands in the order.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,23 +146,29 @@ def choose_prefixes(ordered: DataFrame, percent: int) -> DataFrame:
                 lengths = np.arange(shortest, min(shortest + MOST_MATCHES, len(runs) + 1))
                 postings = np.cumsum(frequencies - 1)[lengths - 1]
                 matches = np.arange(1, len(lengths) + 1)
-                best = int(np.argmin(postings + VERIFY_COST * postings / matches))
+                best = int(np.argmin(postings + CANDIDATE_COST * postings / matches))
                 prefix = runs[: lengths[best]]
-                out.append((prefix, np.full((len(prefix), 4), (key.as_py(), n, alone, best + 1))))
+                same = np.full((len(prefix), 4), (key.as_py(), n, alone, best + 1))
+                out.append((prefix, np.column_stack([same, alone + np.arange(len(prefix))])))
             if out:
                 rest = np.concatenate([o[1] for o in out])
                 columns = {"run": np.concatenate([o[0] for o in out])} | dict(
-                    zip(("row_key", "n", "alone", "matches"), np.ascontiguousarray(rest.T))
+                    zip(("row_key", "n", "alone", "matches", "place"), np.ascontiguousarray(rest.T))
                 )
                 yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
 
-    return ordered.mapInArrow(choose, "run long, row_key long, n long, alone long, matches long")
+    return ordered.mapInArrow(choose, "run long, row_key long, n long, alone long, matches long, place long")
 
 
-def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can be similar enough, by their sizes and the runs that nobody shares."""
-    most = F.least(F.expr(f"{a}_n - {a}_alone"), F.expr(f"{b}_n - {b}_alone"))
-    return most * (100 + percent) >= F.expr(f"({a}_n + {b}_n)") * percent
+def may_link(percent: int) -> Column:
+    """Whether two sets that meet at a run can be similar enough, by where it stands in each.
+
+    Before it they share at most the runs that aren't alone in either, from it on
+    at most what the shorter rest holds.
+    """
+    before = F.least(F.expr("a_place - a_alone"), F.expr("b_place - b_alone"))
+    since = F.least(F.expr("a_n - a_place"), F.expr("b_n - b_place"))
+    return (before + since) * (100 + percent) >= F.expr("a_n + b_n") * percent
 
 
 def verify(pairs: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
@@ -175,10 +186,11 @@ def side(postings: DataFrame, name: str) -> DataFrame:
 
 def central_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Each set with the central set it shares most postings with: at most one pair per set."""
-    member = F.struct("alone", "row_key", "n", "root")
+    fields = ("alone", "row_key", "n", "root", "place")
+    member = F.struct(*fields)
     centres = postings.groupBy("run").agg(F.min(member).alias("centre"), F.count("*").alias("sets")).where("sets > 1")
-    flat = centres.select("run", *[F.col(f"centre.{c}").alias(f"b_{c}") for c in ("alone", "row_key", "n", "root")])
-    met = side(postings, "a").join(flat, "run").where((F.col("a_root") != F.col("b_root")) & may_link("a", "b", percent))
+    flat = centres.select("run", *[F.col(f"centre.{c}").alias(f"b_{c}") for c in fields])
+    met = side(postings, "a").join(flat, "run").where((F.col("a_root") != F.col("b_root")) & may_link(percent))
     counted = met.groupBy(F.col("a_row_key").alias("a"), F.col("b_row_key").alias("b")).count()
     return counted.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
@@ -187,7 +199,7 @@ def remaining_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """All pairs between different components that share enough postings to be verified."""
     mixed = postings.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     left = postings.join(mixed.select("run"), "run", "left_semi")
-    met = side(left, "a").join(side(left, "b"), "run").where((F.col("a_root") < F.col("b_root")) & may_link("a", "b", percent))
+    met = side(left, "a").join(side(left, "b"), "run").where((F.col("a_root") < F.col("b_root")) & may_link(percent))
     asked = F.least(F.first("a_matches"), F.first("b_matches"))
     counted = met.groupBy(F.col("a_row_key").alias("a"), F.col("b_row_key").alias("b")).agg(F.count("*").alias("met"), asked.alias("asked"))
     return counted.where("met >= asked").select("a", "b")
