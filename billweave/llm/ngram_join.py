@@ -44,10 +44,9 @@ RUN_WORDS = 3
 LEAST_PERCENT = 90
 # The screen asks for one shared run in this many.
 SCREEN_SHARE = 10
-# Longest extension of a prefix, and the cost of a candidate pair in postings read. It is
-# low because sizes and places rule most pairs out before their sets are compared.
+# Longest extension of a prefix, and the cost of verifying a candidate pair in postings read.
 MOST_MATCHES = 16
-CANDIDATE_COST = 0.2
+CANDIDATE_COST = 50
 CENTRE_ROUNDS = 2
 
 
@@ -196,13 +195,28 @@ def central_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def remaining_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs between different components that share enough postings to be verified."""
+    """All pairs between different components whose prefixes share enough runs to be verified.
+
+    A pair comes up once, at the first run that its prefixes share. What two sets
+    share is at most that of their prefixes plus the rest of one of them.
+    """
     mixed = postings.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     left = postings.join(mixed.select("run"), "run", "left_semi")
-    met = side(left, "a").join(side(left, "b"), "run").where((F.col("a_root") < F.col("b_root")) & may_link(percent))
-    asked = F.least(F.first("a_matches"), F.first("b_matches"))
-    counted = met.groupBy(F.col("a_row_key").alias("a"), F.col("b_row_key").alias("b")).agg(F.count("*").alias("met"), asked.alias("asked"))
-    return counted.where("met >= asked").select("a", "b")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "run")))
+    concerned = postings.join(left.select("row_key").distinct(), "row_key", "left_semi")
+    prefixes = concerned.groupBy("row_key").agg(in_order.alias("runs")).select("row_key", F.col("runs.run").alias("prefix"))
+    known = left.join(prefixes, "row_key")
+    a, b = side(known, "a"), side(known, "b")
+    shared = F.array_intersect("a_prefix", "b_prefix")
+    rest = F.greatest(
+        F.expr("a_n - a_alone - size(a_prefix)"),
+        F.expr("b_n - b_alone - size(b_prefix)"),
+    )
+    enough = (F.size(shared) >= F.least("a_matches", "b_matches")) & (
+        (F.size(shared) + rest) * (100 + percent) >= F.expr("a_n + b_n") * percent
+    )
+    on = (a["run"] == b["run"]) & F.expr("a_root < b_root") & may_link(percent) & enough & (shared[0] == a["run"])
+    return a.join(b, on).select(F.col("a_row_key").alias("a"), F.col("b_row_key").alias("b"))
 
 
 def with_roots(postings: DataFrame, roots: DataFrame | None) -> DataFrame:
