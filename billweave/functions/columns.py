@@ -81,8 +81,8 @@ def month_file(period: Column) -> Column:
 
 
 # A staged file name starts with its month, then a stem of letters and hyphens,
-# then a five digit sequence number and '.csv'; letter case does not matter.
-STAGED_NAME_PATTERN = r"(?i)^(\d{4}_\d{2})_[A-Za-z-]*\d{5}\.csv"
+# then a five digit sequence number and '.csv'; only the stem's letter case varies.
+STAGED_NAME_PATTERN = r"^(\d{4}_\d{2})_[A-Za-z-]*\d{5}\.csv"
 
 
 def period_from_staged_name(name: Column, fail: bool = True) -> Column:

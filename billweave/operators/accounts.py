@@ -106,13 +106,10 @@ def accounts_for_append(extracted: DataFrame) -> DataFrame:
     An id that is not all digits fails the job.
     """
     raw_id = F.col("account_id")
-    return extracted.select(
-        F.when(raw_id.isNull(), F.lit(None).cast("long"))
-        .when(raw_id.rlike("^[0-9]+$"), raw_id.cast("long"))
-        .otherwise(F.raise_error(F.concat(F.lit("account id is not all digits: "), raw_id)))
-        .alias("account_id"),
-        F.col("name"),
-    )
+    wrong = F.raise_error(F.concat(F.lit("account id is not all digits: "), raw_id)).cast("boolean")
+    # The check stands in a filter, which runs even where the id isn't asked for.
+    checked = extracted.where(F.when(raw_id.isNull() | raw_id.rlike(r"\A[0-9]+\z"), True).otherwise(wrong))
+    return checked.select(raw_id.cast("long").alias("account_id"), F.col("name"))
 
 
 def append_accounts(account_list: DataFrame, extracted: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Every check is one aggregation over the checked table. Only one-row results
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -109,7 +110,8 @@ def profile_table(rows: DataFrame) -> DataFrame:
     distinct_count; numbers add min, max, mean, stddev (sample) and p25, p50,
     p75; text adds min_length and max_length; timestamps add min and max as
     seconds since 1970. A column with at most 10 distinct values adds
-    value_set, its values sorted and joined by '|'.
+    value_set, its values sorted and joined by '|' (a bar or backslash inside a
+    value has a backslash before it).
     """
     spark = rows.sparkSession
     fields = rows.schema.fields
@@ -181,6 +183,22 @@ def _order_number(c: Column, dtype: T.DataType) -> Column:
     return F.lit(None).cast("double")
 
 
+def escaped_value(text: Column) -> Column:
+    """A value as it stands in a value_set, told apart from the bars between values."""
+    return F.regexp_replace(text, r"([|\\])", r"\\$1")
+
+
+def split_values(joined: str) -> list[str]:
+    """The values of a value_set."""
+    values = [""]
+    for part in re.findall(r"\\.|\||[^\\|]+", joined, re.S):
+        if part == "|":
+            values.append("")
+        else:
+            values[-1] += part[1:] if part[0] == "\\" else part
+    return values
+
+
 def _value_sets(rows: DataFrame, fields: list[T.StructField]) -> DataFrame:
     """value_set rows for columns known to have few distinct values."""
     parts = None
@@ -203,7 +221,7 @@ def _value_sets(rows: DataFrame, fields: list[T.StructField]) -> DataFrame:
     return parts.groupBy("column_name").agg(
         F.lit("value_set").alias("metric"),
         F.lit(None).cast("double").alias("value"),
-        F.array_join(F.transform(F.array_sort(F.collect_list("_e")), lambda e: e["t"]), "|").alias("text_value"),
+        F.array_join(F.transform(F.array_sort(F.collect_list("_e")), lambda e: escaped_value(e["t"])), "|").alias("text_value"),
     )
 
 
@@ -233,7 +251,7 @@ def validate_against_profile(rows: DataFrame, suite: DataFrame) -> DataFrame:
             d = c.cast("double")
             rules.append((name, "between", (d < F.lit(metrics["min"])) | (d > F.lit(metrics["max"]))))
         if "value_set" in metrics:
-            allowed = str(metrics["value_set"]).split("|")
+            allowed = split_values(str(metrics["value_set"]))
             rules.append((name, "in_set", c.isNotNull() & ~value_text(c, dtype).isin(*allowed)))
     spark = rows.sparkSession
     schema = "column_name string, rule string, unexpected_rows bigint, success boolean"

@@ -127,7 +127,9 @@ def late_files(files: DataFrame, staged: DataFrame, periods: DataFrame) -> DataF
 
 def month_file_names(staged: DataFrame) -> DataFrame:
     """Staged file names mapped to their month and month-file name; fails on names that do not fit."""
-    names = staged.select(TENANT, "output_name").distinct()
+    # The check stands in a filter, which runs even where the month isn't asked for.
+    fits = period_from_staged_name(F.col("output_name")).isNotNull()
+    names = staged.select(TENANT, "output_name").distinct().where(fits)
     return names.select(
         TENANT,
         "output_name",

@@ -60,8 +60,8 @@ def late_files(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.late_files(_files(t), t.table("staged_files"), t.table("finished_periods"))
 
 
-def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The work left by the stopped earlier run: files to stage and months to finish."""
+def remaining_work(spark: SparkSession, folder: str) -> DataFrame:
+    """What earlier runs left to do: files to stage and months to finish."""
     t = BillingTables(spark, folder)
     return incremental.resume_plan(_files(t), t.table("staged_files"), t.table("finished_periods"))
 
@@ -85,17 +85,11 @@ def refresh_periods(spark: SparkSession, folder: str, periods: list[tuple[str, s
 
 
 def export_invoice_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoice lines, also written as one headed, sorted CSV table per tenant and month."""
+    """Invoice lines, written as one headed, sorted CSV table per tenant and month and read back."""
     lines = BillingTables(spark, folder).invoice_lines()
-    run.export_invoice_csv(lines, new_work_dir(spark, "invoice-csv"))
-    return lines
-
-
-def append_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The account list after appending the accounts extracted from the billing export."""
-    t = BillingTables(spark, folder)
-    return append_pairs(t.table("account_list"), extract_accounts(t.table("billing_export")))
-
+    target = new_work_dir(spark, "invoice-csv")
+    run.export_invoice_csv(lines, target)
+    return run.read_invoice_csv(spark, target).select(*lines.columns)
 
 
 def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,69 +40,45 @@ def _only_files(raw: DataFrame, files: DataFrame, count: int) -> DataFrame:
     return raw.join(keys, [TENANT, SOURCE_FILE], "left_semi")
 
 
-def _largest(files: DataFrame, keys: list[str]) -> int | None:
-    """Most raw rows any group of `keys` holds, when the file list carries row counts."""
-    if "raw_rows" not in files.columns:
-        return None
-    row = files.groupBy(*keys).agg(F.sum("raw_rows").alias("n")).agg(F.max("n").alias("n")).first()
-    return None if row is None or row["n"] is None else int(row["n"])
-
-
 def stage_files(store: StageStore, layouts: list[DataFrame], files: DataFrame, run_id: int) -> int:
-    """Ingest the listed raw files into the store; returns how many files were staged.
-
-    A file's line items are at most its raw rows, so with row counts in
-    `files` the write knows its largest partition in advance.
-    """
+    """Ingest the listed raw files into the store; returns how many files were staged."""
     count = files.count()
     if count == 0:
         return 0
     chosen = [_only_files(raw, files, count) for raw in layouts]
     items = ingest_line_items(chosen)
-    largest = _largest(files, [TENANT, SOURCE_FILE])
-    store.write_partitions(items, "line_items", [TENANT, PERIOD, SOURCE_FILE], largest)
+    store.write_partitions(items, "line_items", STAGE_KEYS["line_items"])
     store.record_staged(files.select(TENANT, SOURCE_FILE), run_id)
     return count
 
 
-def rollup_periods(store: StageStore, periods: list[tuple[str, str]], largest: int | None = None) -> None:
-    """Roll up the given months from the staged line items and record them.
+def record_periods(store: StageStore, periods: list[tuple[str, str]], stage: str) -> None:
+    store.record_periods(store.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string"), stage)
 
-    `largest` bounds the raw rows of any month, and so its rollup rows.
-    """
-    if not periods:
-        return
-    items = store.stage_periods("line_items", periods)
-    if items is not None:
-        store.write_partitions(monthly_rollup(items), "rollup", [TENANT, PERIOD], largest)
-    store.record_periods(store.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string"), "rollup")
+
+def rollup_periods(store: StageStore, periods: list[tuple[str, str]]) -> None:
+    """Roll up the given months from the staged line items and record them."""
+    if periods:
+        items = store.stage_periods("line_items", periods)
+        store.write_partitions(monthly_rollup(items), "rollup", STAGE_KEYS["rollup"])
+        record_periods(store, periods, "rollup")
 
 
 def enrich_periods(
-    store: StageStore,
-    dimension: DataFrame,
-    periods: list[tuple[str, str]],
-    dimension_rows: int | None = None,
-    largest: int | None = None,
+    store: StageStore, dimension: DataFrame, periods: list[tuple[str, str]], dimension_rows: int | None = None
 ) -> None:
     """Attach account names to the given months of the rollup and record them."""
-    if not periods:
-        return
-    rollup = store.stage_periods("rollup", periods)
-    if rollup is not None:
-        enriched = enrich_accounts(rollup, dimension, dimension_rows)
-        store.write_partitions(enriched, "enriched", [TENANT, PERIOD], largest)
-    store.record_periods(store.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string"), "enriched")
+    if periods:
+        enriched = enrich_accounts(store.stage_periods("rollup", periods), dimension, dimension_rows)
+        store.write_partitions(enriched, "enriched", STAGE_KEYS["enriched"])
+        record_periods(store, periods, "enriched")
 
 
-def write_invoices(store: StageStore, options: InvoiceOptions, largest: int | None = None) -> DataFrame:
-    """Recompute invoice lines of every month from the enriched stage."""
-    enriched = store.stage("enriched")
-    if enriched is None:
-        return None
-    lines = invoice_lines(enriched, options)
-    store.write_partitions(lines, "invoices", [TENANT, PERIOD], largest)
-    return store.stage("invoices").select(*lines.columns)
+def write_invoices(store: StageStore, options: InvoiceOptions) -> DataFrame:
+    """Recompute the invoice lines of every month from the enriched stage, replacing all stored ones."""
+    lines = invoice_lines(store.stage("enriched"), options)
+    store.write_partitions(lines, "invoices", STAGE_KEYS["invoices"], whole=True)
+    return store.stage("invoices")
 
 
 def billing_run(
@@ -111,7 +87,7 @@ def billing_run(
     account_list: DataFrame,
     options: InvoiceOptions = InvoiceOptions(),
     files: DataFrame | None = None,
-) -> DataFrame | None:
+) -> DataFrame:
     """One incremental run over all raw files; returns the stored invoice lines.
 
     A run that stopped midway is resumed by running again: recorded files and
@@ -128,11 +104,7 @@ def billing_run(
     if files is None:
         files = incremental.raw_files(layouts)
     files = files.checkpoint()
-    pending = (
-        incremental.pending_files(files, store.staged_manifest())
-        .join(files.select(TENANT, SOURCE_FILE, "raw_rows"), [TENANT, SOURCE_FILE])
-        .checkpoint()
-    )
+    pending = incremental.pending_files(files, store.staged_manifest()).checkpoint()
     stage_files(store, layouts, pending, run_id)
     return _finish_run(store, files, dimension, dimension_rows, options)
 
@@ -143,7 +115,7 @@ def billing_run_from_tree(
     account_list: DataFrame,
     tenant: str | None = None,
     options: InvoiceOptions = InvoiceOptions(),
-) -> DataFrame | None:
+) -> DataFrame:
     """An incremental run over a folder tree of report files, reading only new files.
 
     The file list comes from a listing that reads no content; only files whose
@@ -166,21 +138,20 @@ def billing_run_from_tree(
 
 def _finish_run(
     store: StageStore, files: DataFrame, dimension: DataFrame, dimension_rows: int, options: InvoiceOptions
-) -> DataFrame | None:
+) -> DataFrame:
     """Roll up, enrich and invoice what the manifests say is still to do."""
-    largest_month = _largest(files, [TENANT, PERIOD])
     periods = store.period_manifest()
     rollup_todo = _pairs(incremental.pending_rollup_periods(files, periods))
-    rollup_periods(store, rollup_todo, largest_month)
+    rollup_periods(store, rollup_todo)
 
     store.write_dimension(dimension)
     dimension = store.stage("dimension")
 
     periods = store.period_manifest()
     enrich_todo = _pairs(incremental.pending_enrich_periods(files, periods))
-    enrich_periods(store, dimension, enrich_todo, dimension_rows, largest_month)
+    enrich_periods(store, dimension, enrich_todo, dimension_rows)
 
-    return write_invoices(store, options, largest_month)
+    return write_invoices(store, options)
 
 
 STAGE_KEYS = {
@@ -200,10 +171,11 @@ def refresh_periods(
 ) -> DataFrame:
     """Recompute named months end to end from all their raw rows, replacing their stages.
 
-    Manifests are ignored for those months and rewritten; other months are
-    neither read nor changed. Each stage is written, then read back for the
-    next one, so no stage is computed twice. A named month without raw rows
-    ends with empty folders. Returns the new invoice lines of the named months.
+    The records of those months are removed before their data, and each is
+    written again after its stage, so a refresh that stops midway leaves months
+    that the next run finishes. Other months are neither read nor changed. A
+    named month without raw rows ends with empty folders and no record, so its
+    first file is picked up. Returns the new invoice lines of the named months.
     """
     spark = store.spark
     checkpoint_dir(spark)
@@ -220,45 +192,20 @@ def refresh_periods(
     ]
     files = incremental.raw_files(chosen).checkpoint()
     items = ingest_line_items(chosen)
-    # Schemas of every stage, known before anything runs, to empty the named months.
-    rollup_shape = monthly_rollup(items)
-    enriched_shape = enrich_accounts(rollup_shape, dimension, dimension_rows)
-    shapes = {
-        "line_items": items,
-        "rollup": rollup_shape,
-        "enriched": enriched_shape,
-        "invoices": invoice_lines(enriched_shape, options),
-    }
-    for name, rows in shapes.items():
-        store.clear_periods(name, periods, rows.schema)
+    for stage in ("rollup", "enriched"):
+        store.forget_periods(named, stage)
     store.forget_staged_periods(named)
+    for stage in STAGE_KEYS:
+        store.clear_periods(stage, periods, store.schema(stage))
 
-    largest_file = _largest(files, [TENANT, SOURCE_FILE])
-    largest_month = _largest(files, [TENANT, PERIOD])
-    store.write_partitions(items, "line_items", STAGE_KEYS["line_items"], largest_file)
+    store.write_partitions(items, "line_items", STAGE_KEYS["line_items"])
     store.record_staged(files, new_run_id())
-    stored_items = store.stage_periods("line_items", periods)
-    if stored_items is None:
-        stored_items = spark.createDataFrame([], items.schema)
-    store.write_partitions(monthly_rollup(stored_items), "rollup", STAGE_KEYS["rollup"], largest_month)
-    stored_rollup = store.stage_periods("rollup", periods)
-    if stored_rollup is not None:
-        store.write_partitions(
-            enrich_accounts(stored_rollup, dimension, dimension_rows), "enriched", STAGE_KEYS["enriched"], largest_month
-        )
-    stored_enriched = store.stage_periods("enriched", periods)
-    lines_columns = shapes["invoices"].columns
-    if stored_enriched is not None:
-        store.write_partitions(
-            invoice_lines(stored_enriched, options), "invoices", STAGE_KEYS["invoices"], largest_month
-        )
-    for stage in ("rollup", "enriched"):
-        store.forget_periods(named, stage)
-        store.record_periods(named, stage)
-    stored = store.stage_periods("invoices", periods)
-    if stored is None:
-        return spark.createDataFrame([], shapes["invoices"].schema)
-    return stored.select(*lines_columns)
+    with_files = _pairs(files)
+    rollup_periods(store, with_files)
+    enrich_periods(store, dimension, with_files, dimension_rows)
+    lines = invoice_lines(store.stage_periods("enriched", periods), options)
+    store.write_partitions(lines, "invoices", STAGE_KEYS["invoices"])
+    return store.stage_periods("invoices", periods)
 
 
 def export_invoice_csv(lines: DataFrame, path: str, keys: list[str] = INVOICE_KEYS) -> None:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billweave.functions import month_file, period_from_path, staged_name
-from billweave.functions.sql import literal
+from billweave.plans.shapes import stage_schemas
 from billweave.schema import PERIOD, SOURCE_FILE, TENANT
 
 STAGED_MANIFEST_SCHEMA = T.StructType(
@@ -50,12 +50,6 @@ PERIOD_MANIFEST_SCHEMA = T.StructType(
 
 PERIOD_STAGES = ("rollup", "enriched", "invoices")
 
-# A partition known to hold at most this many rows is written by a single task.
-ONE_TASK_MAX_ROWS = 5_000_000
-
-# Up to this many (tenant, period) pairs are read through a literal filter.
-LITERAL_PERIODS_MAX = 200
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system its URI names."""
@@ -76,18 +70,25 @@ class StageStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, T.StructType] = {}
+
+    def schema(self, stage: str) -> T.StructType:
+        """The declared schema of a stage."""
+        if not self._schemas:
+            self._schemas = stage_schemas(self.spark)
+        return self._schemas[stage]
 
     def path(self, stage: str) -> str:
         return f"{self.root}/{stage}"
 
     # Reading
 
-    def _read(self, stage: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """A stored stage or manifest; a known schema spares the footer-reading job."""
+    def _read(self, stage: str, schema: T.StructType) -> DataFrame:
+        """A stored stage or manifest; empty if nothing was written yet."""
         path = self.path(stage)
         if not path_exists(self.spark, path):
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema)
         if stage.startswith("line_items") or stage in PERIOD_STAGES:
             reader = reader.option("basePath", path)
         return reader.parquet(path)
@@ -98,48 +99,32 @@ class StageStore:
     def period_manifest(self) -> DataFrame:
         return self._read("manifests/finished_periods", PERIOD_MANIFEST_SCHEMA)
 
-    def stage(self, name: str) -> DataFrame | None:
-        """A stored stage, or None if nothing was written yet."""
-        return self._read(name)
+    def stage(self, name: str) -> DataFrame:
+        """A stored stage, with its columns in declared order."""
+        schema = self.schema(name)
+        return self._read(name, schema).select(*schema.fieldNames())
 
-    def stage_periods(self, name: str, periods: list[tuple[str, str]]) -> DataFrame | None:
+    def stage_periods(self, name: str, periods: list[tuple[str, str]]) -> DataFrame:
         """A stored stage narrowed to given (tenant, period) pairs.
 
-        The pairs become a literal filter on the partition columns, so only
-        their folders are listed and read.
+        The pairs come from a list held by the caller and join as a broadcast
+        table; dynamic partition pruning limits the scan to their folders.
         """
-        rows = self.stage(name)
-        if rows is None or not periods:
-            return None
-        if len(periods) > LITERAL_PERIODS_MAX:
-            # A long list joins as a broadcast table; dynamic partition pruning
-            # still limits the scan to the listed folders.
-            months = self.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string")
-            return rows.join(F.broadcast(months), [TENANT, PERIOD], "left_semi")
-        cond = " OR ".join(f"({TENANT} = {literal(t)} AND {PERIOD} = {literal(p)})" for t, p in periods)
-        return rows.where(cond)
+        months = self.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string")
+        return self.stage(name).join(F.broadcast(months), [TENANT, PERIOD], "left_semi")
 
     # Writing
 
-    def write_partitions(
-        self, rows: DataFrame, stage: str, keys: list[str], largest_rows: int | None = None
-    ) -> None:
-        """Replace exactly the partitions present in `rows`.
+    def write_partitions(self, rows: DataFrame, stage: str, keys: list[str], whole: bool = False) -> None:
+        """Replace exactly the partitions present in `rows`, or the `whole` stage.
 
-        When `largest_rows` proves that no partition holds more than
-        ONE_TASK_MAX_ROWS rows, rows are hash-partitioned by the keys, so each
-        partition is written by one task as one file, many partitions in
-        parallel. Otherwise they are rebalanced by the keys: adaptive execution
-        merges small partitions and splits one that holds a large share of rows.
+        Rows are rebalanced by the keys: adaptive execution merges small
+        partitions and splits one that holds a large share of rows.
         """
-        if largest_rows is not None and largest_rows <= ONE_TASK_MAX_ROWS:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            shaped = rows.repartition(tasks, *keys)
-        else:
-            shaped = rows.hint("rebalance", *keys)
         (
-            shaped.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            rows.hint("rebalance", *keys)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static" if whole else "dynamic")
             .partitionBy(*keys)
             .parquet(self.path(stage))
         )

@@ -130,6 +130,7 @@ def files_by_pattern(layouts: list[DataFrame], pattern: str = DEFAULT_FILE_PATTE
         )
         out = part if out is None else out.unionByName(part)
     src = F.col(SOURCE_FILE)
+    pattern = rf"\A(?:{pattern})\z"
     return out.where(src.rlike(pattern)).select(
         TENANT,
         SOURCE_FILE,

@@ -86,7 +86,7 @@ STORED_CASES = {
     "pending_rollup_periods": (stored_jobs.pending_rollup_periods, incremental.PENDING_ROLLUP_PERIODS_SQL),
     "pending_enrich_periods": (stored_jobs.pending_enrich_periods, incremental.PENDING_ENRICH_PERIODS_SQL),
     "late_files": (stored_jobs.late_files, incremental.LATE_FILES_SQL),
-    "resume_stopped_run": (stored_jobs.resume_stopped_run, incremental.RESUME_PLAN_SQL),
+    "remaining_work": (stored_jobs.remaining_work, incremental.RESUME_PLAN_SQL),
     "reconcile_with_approved": (jobs.reconcile_with_approved, quality.RECONCILE_WITH_APPROVED_SQL),
     "head_rows": (jobs.head_rows, ingest.HEAD_ROWS_SQL),
     "billing_run": (stored_jobs.billing_run, invoices.INVOICE_LINES_SQL),
@@ -146,7 +146,7 @@ def test_job_matches_sql_on_odd_tables(spark, name):
 
 @pytest.mark.parametrize(
     "name", ["list_report_files", "month_file_names", "pending_files", "pending_rollup_periods",
-             "pending_enrich_periods", "late_files", "resume_stopped_run"]
+             "pending_enrich_periods", "late_files", "remaining_work"]
 )
 def test_stored_job_matches_sql_on_odd_tables(spark, name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -110,3 +110,10 @@ def test_validate_job_checks_computed_lines(spark, sf001):
     overall = results.where(F.col("rule") == "all").first()
     failed = results.where((F.col("rule") != "all") & ~F.col("success")).count()
     assert overall["unexpected_rows"] == failed
+
+
+def test_a_value_with_a_bar_fits_its_own_profile(spark):
+    from billweave.operators.quality import profile_table, validate_against_profile
+
+    rows = spark.createDataFrame([("a|b",), ("c\\",), ("",)], "name string")
+    assert all(r["success"] for r in validate_against_profile(rows, profile_table(rows)).collect())

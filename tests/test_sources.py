@@ -14,7 +14,7 @@ from billweave.operators.accounts import (
 )
 from billweave.operators.ingest import sort_rows, union_tables
 from billweave.plans import run
-from billweave.plans.store import StageStore
+from billweave.plans.store import StageStore, path_exists
 from billweave.session import new_work_dir
 from billweave.sources.tables import (
     ACCOUNT_LIST_SCHEMA,
@@ -84,7 +84,7 @@ def test_run_stops_before_writing_when_an_id_has_two_names(spark):
     store = StageStore(spark, root)
     with pytest.raises(AccountNameConflict):
         run.billing_run(store, [raw_rows(spark, [{}])], accounts(spark, [(42, "A"), (42, "B")]))
-    assert store.stage("line_items") is None
+    assert not path_exists(spark, store.path("line_items"))
 
 
 def test_sort_puts_nulls_last_and_union_aligns_names(spark):
@@ -160,3 +160,22 @@ def test_staged_text_files_read_as_line_items(spark):
     assert row["line_item_usage_account_id"] == "000000000042"
     assert float(row["line_item_unblended_cost"]) == 1.5
     assert back.columns[3:] == items.columns[3:]
+
+
+def test_a_file_pattern_matches_whole_paths_only(spark):
+    from rows import raw_rows
+    from billweave.sources.reports import files_by_pattern
+
+    raw = raw_rows(spark, [{"source_file": "old/year=2022/month=10/CUR-00001.snappy.parquet"}])
+    assert files_by_pattern([raw], r"year=(\d{4})/month=(\d{1,2})/.*").count() == 0
+    assert files_by_pattern([raw], r".*year=(\d{4})/month=(\d{1,2})/.*").count() == 1
+
+
+def test_names_and_ids_are_checked_even_when_only_counted(spark):
+    from billweave.plans.incremental import month_file_names
+
+    names = spark.createDataFrame([("orion", "2022_10_CUR-00001.CSV")], "tenant string, output_name string")
+    with pytest.raises(Exception, match="does not fit"):
+        month_file_names(names).count()
+    with pytest.raises(Exception, match="not all digits"):
+        accounts_for_append(spark.createDataFrame([("12x", "A")], "account_id string, name string")).count()

@@ -7,6 +7,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from billweave.operators.accounts import enrich_accounts, prepare_accounts
@@ -187,17 +188,61 @@ def test_exported_tables_read_back_exactly(spark, sf001):
     assert sorted(back.select(*lines.columns).collect()) == sorted(lines.collect())
 
 
-def test_long_month_lists_read_through_a_join(spark, monkeypatch):
-    from billweave.plans import store as store_module
+def stop_after(monkeypatch, stage):
+    """Make the next write of a stage the last thing a run does."""
+    write = StageStore.write_partitions
 
-    monkeypatch.setattr(store_module, "LITERAL_PERIODS_MAX", 0)
-    root = new_work_dir(spark, "test-store")
-    raw = [base_raw(spark)]
-    lines = run.billing_run(StageStore(spark, root), raw, account_list(spark))
+    def stopping(self, rows, name, *args, **kwargs):
+        write(self, rows, name, *args, **kwargs)
+        if name == stage:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(StageStore, "write_partitions", stopping)
+
+
+@pytest.mark.parametrize("stage", ["line_items", "rollup", "enriched", "invoices"])
+def test_a_refresh_that_stops_midway_loses_no_month(spark, monkeypatch, stage):
+    store, raw = StageStore(spark, new_work_dir(spark, "test-store")), [base_raw(spark)]
+    run.billing_run(store, raw, account_list(spark))
+    with monkeypatch.context() as stopped:
+        stop_after(stopped, stage)
+        with pytest.raises(KeyboardInterrupt):
+            run.refresh_periods(store, raw, account_list(spark), [("acme", "2022_10")])
+    lines = run.billing_run(store, raw, account_list(spark))
     expected = full_lines(raw, account_list(spark))
     assert sorted(lines.collect()) == sorted(expected.select(*lines.columns).collect())
 
 
+def test_a_refreshed_month_without_files_takes_its_first_file(spark):
+    store, october = StageStore(spark, new_work_dir(spark, "test-store")), base_raw(spark).where(F.col("source_file") == OCT1)
+    run.billing_run(store, [october], account_list(spark))
+    assert run.refresh_periods(store, [october], account_list(spark), [("acme", "2022_11")]).count() == 0
+    lines = run.billing_run(store, [base_raw(spark)], account_list(spark))
+    expected = full_lines([base_raw(spark)], account_list(spark))
+    assert sorted(lines.collect()) == sorted(expected.select(*lines.columns).collect())
+
+
+def test_stages_without_rows_give_no_invoice_lines(spark):
+    unnamed = accounts(spark, [(1, "Somebody else")])
+    assert run.billing_run(StageStore(spark, new_work_dir(spark, "test-store")), [base_raw(spark)], unnamed).count() == 0
+    keyless = base_raw(spark).withColumn("product_product_name", F.lit(None).cast("string"))
+    lines = run.billing_run(StageStore(spark, new_work_dir(spark, "test-store")), [keyless], account_list(spark))
+    assert lines.count() == 0
+
+
+def test_tenants_that_look_like_numbers_keep_their_zeros(spark):
+    raw = base_raw(spark).withColumn("tenant", F.lit("007"))
+    lines = run.billing_run(StageStore(spark, new_work_dir(spark, "test-store")), [raw], account_list(spark))
+    assert {r["tenant"] for r in lines.collect()} == {"007"}
+
+
+def test_lines_that_no_longer_exist_leave_the_invoices(spark):
+    store, raw = StageStore(spark, new_work_dir(spark, "test-store")), [base_raw(spark)]
+    assert run.billing_run(store, raw, account_list(spark)).count() > 0
+    store.clear_periods("enriched", [("acme", "2022_10"), ("acme", "2022_11")], store.schema("enriched"))
+    assert run.billing_run(store, raw, account_list(spark)).count() == 0
+
+
 def test_a_stopped_run_resumes_to_the_full_result(spark):
     from billweave.plans import incremental
 
