@@ -114,16 +114,18 @@ def reply_paths(spark: SparkSession, messages: DataFrame, branches: int | None)
     parents = reach.where("up is not null").select(F.col("up").alias("message_id")).distinct()
     count, jumps = reach.count(), []
     while not reach.where("up is not null").isEmpty() and 2 ** len(jumps) <= count:
-        jumps.append(reach.where("up is not null").select(F.col("message_id").alias("from_id"), "up"))
+        # Only messages that haven't reached their root yet go on.
+        climbing, arrived = reach.where("up is not null"), reach.where("up is null")
+        jumps.append(climbing.select(F.col("message_id").alias("from_id"), "up"))
         above = reach.select(*[F.col(c).alias(f"above_{c}") for c in reach.columns])
-        further = reach.join(above, reach["up"] == above["above_message_id"], "left").select(
+        further = climbing.join(above, climbing["up"] == above["above_message_id"]).select(
             "message_id",
             F.col("above_up").alias("up"),
-            F.coalesce("above_top", "top").alias("top"),
-            (F.col("total") + F.coalesce("above_total", F.lit(0.0))).alias("total"),
-            (F.col("size") + F.coalesce("above_size", F.lit(0))).alias("size"),
+            F.col("above_top").alias("top"),
+            (F.col("total") + F.col("above_total")).alias("total"),
+            (F.col("size") + F.col("above_size")).alias("size"),
         )
-        reach = store(spark, further, "replies")
+        reach = store(spark, arrived.unionAll(further), "replies")
     # What still points upwards now goes round in a circle.
     leaves = reach.where("up is null").join(parents, "message_id", "left_anti")
     best_first = Window.partitionBy("top").orderBy(F.desc(F.col("total") / F.col("size")), F.desc("size"), "message_id")
