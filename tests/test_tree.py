@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from billweave.operators.ingest import ingest_line_items
 from billweave.session import new_work_dir
-from billweave.sources.tree import read_report_tree
+from billweave.sources.tree import arrow_location, read_report_tree
 
 from rows import legacy_rows, raw_rows
 
@@ -82,3 +82,23 @@ def test_tree_run_opens_only_new_files(spark):
                                              prepare_accounts(names)))
     assert sorted(lines.collect()) == sorted(expected.select(*lines.columns).collect())
     assert lines.where(F.col("period") == "2022_11").count() == 1
+
+
+def test_a_folder_with_mixed_layouts_reads_every_file_once(spark):
+    root = new_work_dir(spark, "test-tree")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    month = "year=2021/month=2/CUR-0000{}.snappy.parquet"
+    new = raw_rows(spark, [{"identity_line_item_id": f"n{i}", "source_file": month.format(i)} for i in (1, 2)])
+    old = legacy_rows(spark, [{"identity_line_item_id": "o3", "source_file": month.format(3)}])
+    write_tree(new, local)
+    write_tree(old, local)
+    from_tree = ingest_line_items(read_report_tree(spark, root))
+    assert sorted(from_tree.collect()) == sorted(ingest_line_items([new, old]).collect())
+
+
+def test_object_storage_paths_open_with_the_session_settings():
+    # These credentials are made up for the test.
+    settings = {"access_key": "test-key", "secret_key": "test-secret", "region": "eu-west-1"}
+    fs, inner = arrow_location("s3a://reports/tenant=acme/year=2021/month=2/CUR-00001.snappy.parquet", settings)
+    assert fs.type_name == "s3" and fs.region == "eu-west-1"
+    assert inner == "reports/tenant=acme/year=2021/month=2/CUR-00001.snappy.parquet"
