@@ -29,6 +29,10 @@ from billweave.schema import FILE_MODIFIED_AT, LINE_ITEM_COLUMNS, PERIOD, SOURCE
 from billweave.session import checkpoint_dir
 
 
+# Files of each landing folder that one micro-batch takes; a backlog is worked off in several.
+FILES_PER_BATCH = 1000
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """A folder of arriving raw report files that share one layout."""
@@ -43,12 +47,12 @@ def _source_file(path: F.Column) -> F.Column:
     return F.regexp_extract(path, r"/tenant=[^/]+/(.+)$", 1)
 
 
-def read_landing(spark: SparkSession, folder: LandingFolder, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: LandingFolder, max_files_per_trigger: int = FILES_PER_BATCH
+) -> DataFrame:
     """Streaming raw rows of one landing folder, with tenant, source file and change time."""
     schema = T.StructType([*folder.schema.fields, T.StructField(TENANT, T.StringType())])
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(folder.root)
     return rows.select(
         *[F.col(f.name) for f in folder.schema.fields],
@@ -62,16 +66,13 @@ def stage_batch(store: StageStore, batch: DataFrame) -> None:
     """Ingest one micro-batch of conformed raw rows into the store and record its files."""
     named = batch.withColumn("output_name", staged_name(F.col(SOURCE_FILE)))
     done = store.staged_manifest().select(TENANT, "output_name").distinct()
-    fresh = named.join(done, [TENANT, "output_name"], "left_anti").drop("output_name").cache()
-    try:
-        files = fresh.select(TENANT, SOURCE_FILE).distinct().checkpoint()
-        if files.isEmpty():
-            return
-        items = finish_line_items(dedup_within_file(fresh)).select(*LINE_ITEM_COLUMNS)
-        store.write_partitions(items, "line_items", [TENANT, PERIOD, SOURCE_FILE])
-        store.record_staged(files, new_run_id())
-    finally:
-        fresh.unpersist()
+    fresh = named.join(done, [TENANT, "output_name"], "left_anti").drop("output_name")
+    files = fresh.select(TENANT, SOURCE_FILE).distinct().checkpoint()
+    if files.isEmpty():
+        return
+    items = finish_line_items(dedup_within_file(fresh)).select(*LINE_ITEM_COLUMNS)
+    store.write_partitions(items, "line_items", [TENANT, PERIOD, SOURCE_FILE])
+    store.record_staged(files, new_run_id())
 
 
 def start_line_item_stream(
@@ -80,7 +81,7 @@ def start_line_item_stream(
     store_root: str,
     checkpoint_location: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start one stream over all landing folders, staging line items into the store.
 
