@@ -53,14 +53,14 @@ class BillingTables:
     def dimension(self) -> DataFrame:
         return acc.prepare_accounts(self.table("account_list"))
 
-    def rollup(self) -> DataFrame:
-        return roll.monthly_rollup(self.line_items())
+    def rollup(self, null_keys: str = "drop") -> DataFrame:
+        return roll.monthly_rollup(self.line_items(), null_keys)
 
-    def enriched(self) -> DataFrame:
-        return acc.enrich_accounts(self.rollup(), self.dimension())
+    def enriched(self, null_keys: str = "drop") -> DataFrame:
+        return acc.enrich_accounts(self.rollup(null_keys), self.dimension())
 
     def invoice_lines(self, options: InvoiceOptions = InvoiceOptions()) -> DataFrame:
-        return inv.invoice_lines(self.enriched(), options)
+        return inv.invoice_lines(self.enriched(options.null_keys), options)
 
 
 def _first_invoice_id(t: BillingTables) -> str | None:
@@ -148,17 +148,6 @@ def account_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return acc.account_name_conflicts(BillingTables(spark, folder).dimension())
 
 
-def extract_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Account list built from the billing export."""
-    return acc.extract_accounts(BillingTables(spark, folder).table("billing_export"))
-
-
-def append_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The account list after appending the accounts extracted from the billing export."""
-    t = BillingTables(spark, folder)
-    return acc.append_accounts(t.table("account_list"), acc.extract_accounts(t.table("billing_export")))
-
-
 def export_account_renames(spark: SparkSession, folder: str) -> DataFrame:
     """Linked accounts that appear under more than one name in the billing export."""
     return acc.export_account_renames(BillingTables(spark, folder).table("billing_export"))

@@ -180,13 +180,14 @@ def unnamed_usage_accounts(enriched: DataFrame) -> DataFrame:
 def account_present(rollup: DataFrame, ids: DataFrame) -> DataFrame:
     """Whether each given id (one column `account_id`) occurs as a usage account.
 
-    The ids are made distinct and semi-matched against the distinct usage ids,
-    an aggregation on both sides and one join.
+    The ids are the small side: the rollup is narrowed to them, so it is
+    computed once and at most one row per given id is left to match.
     """
-    seen = rollup.select(F.col(USAGE_ID).alias("_seen")).distinct()
     given = ids.select("account_id").distinct()
-    return join_small(given, seen, given["account_id"] == seen["_seen"], "left").select(
-        "account_id", F.col("_seen").isNotNull().alias("present")
+    usage = rollup.select(F.col(USAGE_ID).alias("account_id"))
+    found = join_small(usage, given, "account_id", "left_semi").distinct().withColumn("_found", F.lit(True))
+    return given.join(found, "account_id", "left").select(
+        "account_id", F.col("_found").isNotNull().alias("present")
     )
 
 

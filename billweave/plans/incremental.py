@@ -12,11 +12,15 @@ file or per month, never per line item.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billweave.functions import month_file, period_from_path, period_from_staged_name, staged_name
+from billweave.operators.ingest import ingest_line_items
 from billweave.schema import FILE_MODIFIED_AT, PERIOD, SOURCE_FILE, TENANT
+from billweave.session import join_small
 from billweave.sources.reports import report_files
 
 
@@ -246,37 +250,39 @@ SELECT tenant, period, 'invoices', period || '_CUR.csv' FROM months"""
 
 
 def late_file_impact(
-    layouts: list[DataFrame], staged: DataFrame, periods: DataFrame, invoice_totals
+    layouts: list[DataFrame],
+    staged: DataFrame,
+    periods: DataFrame,
+    invoice_totals: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """For months holding late or restated files: what their invoices miss until refreshed.
 
     Per (tenant, period) with at least one late or restated file: how many of
     each, the invoiced total from the files recorded as staged (what a
     skip-existing run has taken, with their current content) and from all
-    raw files of the month, and the difference. `invoice_totals` turns raw
-    layouts into (tenant, period, total) rows, so both totals come from the
-    same invoice rules. Only the raw rows of the affected months are read
-    past the file-list join.
+    raw files of the month, and the difference. `invoice_totals` turns line
+    items into (tenant, period, total) rows, so both totals come from the
+    same invoice rules. The affected months are ingested once, and their line
+    items stored in the checkpoint folder feed both totals.
     """
-    files = raw_files(layouts)
+    files = raw_files(layouts).checkpoint()
     late = late_files(files, staged, periods)
     months = late.groupBy(TENANT, PERIOD).agg(
         F.count_if(F.col("reason") == "late_for_rollup").alias("late_files"),
         F.count_if(F.col("reason") == "restated").alias("restated_files"),
     )
     month_keys = months.select(TENANT, PERIOD)
+    affected = files.join(month_keys, [TENANT, PERIOD], "left_semi").checkpoint()
     staged_names = staged.select(TENANT, "output_name").distinct()
-    staged_files = files.join(month_keys, [TENANT, PERIOD], "left_semi").join(
-        staged_names, [TENANT, "output_name"], "left_semi"
-    ).select(TENANT, SOURCE_FILE)
-    all_files = files.join(month_keys, [TENANT, PERIOD], "left_semi").select(TENANT, SOURCE_FILE)
+    staged_files = affected.join(staged_names, [TENANT, "output_name"], "left_semi")
 
-    def only(file_list: DataFrame) -> list[DataFrame]:
-        return [raw.join(file_list, [TENANT, SOURCE_FILE], "left_semi") for raw in layouts]
+    def of_files(rows: DataFrame, file_list: DataFrame) -> DataFrame:
+        return join_small(rows, file_list.select(TENANT, SOURCE_FILE), [TENANT, SOURCE_FILE], "left_semi")
 
+    items = ingest_line_items([of_files(raw, affected) for raw in layouts]).checkpoint()
     money = "decimal(28,10)"
-    before = invoice_totals(only(staged_files)).select(TENANT, PERIOD, F.col("total").alias("total_staged"))
-    after = invoice_totals(only(all_files)).select(TENANT, PERIOD, F.col("total").alias("total_all"))
+    before = invoice_totals(of_files(items, staged_files)).select(TENANT, PERIOD, F.col("total").alias("total_staged"))
+    after = invoice_totals(items).select(TENANT, PERIOD, F.col("total").alias("total_all"))
     out = months.join(before, [TENANT, PERIOD], "left").join(after, [TENANT, PERIOD], "left")
     return out.select(
         TENANT,

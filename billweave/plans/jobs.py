@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billweave.jobs import BillingTables
-from billweave.operators.accounts import append_accounts as append_pairs
-from billweave.operators.accounts import enrich_accounts, extract_accounts, prepare_accounts
-from billweave.operators.ingest import ingest_line_items
+from billweave.operators import accounts as acc
+from billweave.operators.accounts import check_dimension, enrich_accounts
 from billweave.operators.invoices import invoice_lines
 from billweave.operators.rollup import monthly_rollup
 from billweave.plans import incremental, run
 from billweave.plans.store import StageStore
-from billweave.session import new_work_dir
+from billweave.session import checkpoint_dir, new_work_dir
+from billweave.sources.tables import ACCOUNT_LIST_SCHEMA, append_account_list, read_account_pairs, write_headed_csv
 
 
 def _files(t: BillingTables) -> DataFrame:
@@ -66,6 +66,22 @@ def remaining_work(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.resume_plan(_files(t), t.table("staged_files"), t.table("finished_periods"))
 
 
+def extract_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The account list built from the billing export, stored as a headed text table and read back."""
+    target = new_work_dir(spark, "extracted-accounts")
+    write_headed_csv(acc.extract_accounts(BillingTables(spark, folder).table("billing_export")), target)
+    return read_account_pairs(spark, target)
+
+
+def append_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored copy of the account list after appending the accounts of the billing export to it."""
+    t = BillingTables(spark, folder)
+    target = new_work_dir(spark, "account-list")
+    append_account_list(t.table("account_list"), target)
+    append_account_list(acc.accounts_for_append(acc.extract_accounts(t.table("billing_export"))), target)
+    return spark.read.schema(ACCOUNT_LIST_SCHEMA).parquet(target)
+
+
 def billing_run(spark: SparkSession, folder: str) -> DataFrame:
     """A full run into a fresh store; returns the stored invoice lines."""
     t = BillingTables(spark, folder)
@@ -95,10 +111,12 @@ def export_invoice_csv(spark: SparkSession, folder: str) -> DataFrame:
 def late_file_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Months with late or restated files: invoiced total from staged files against all files."""
     t = BillingTables(spark, folder)
-    dimension = prepare_accounts(t.table("account_list"))
+    checkpoint_dir(spark)
+    dimension = t.dimension()
+    dimension_rows = check_dimension(dimension)
 
-    def invoice_totals(layouts: list[DataFrame]) -> DataFrame:
-        lines = invoice_lines(enrich_accounts(monthly_rollup(ingest_line_items(layouts)), dimension))
+    def invoice_totals(items: DataFrame) -> DataFrame:
+        lines = invoice_lines(enrich_accounts(monthly_rollup(items), dimension, dimension_rows))
         return lines.groupBy("tenant", "period").agg(F.expr("CAST(coalesce(sum(total), 0) AS DECIMAL(28,10)) AS total"))
 
     return incremental.late_file_impact(

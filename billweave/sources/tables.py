@@ -92,6 +92,20 @@ def append_headed_csv(rows: DataFrame, path: str) -> None:
     _text_writer(rows, "append").csv(path)
 
 
+def read_account_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Account pairs of a headed text table as text; an empty value and a missing one stay apart."""
+    return (
+        spark.read.schema("account_id string, name string")
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("escape", '"')
+        .option("multiLine", True)
+        # Missing values are blank and empty ones quoted; no text equals this mark.
+        .option("nullValue", "\0")
+        .csv(path)
+    )
+
+
 ACCOUNT_LIST_SCHEMA = T.StructType(
     [T.StructField("account_id", T.LongType()), T.StructField("name", T.StringType())]
 )

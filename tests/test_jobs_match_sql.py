@@ -28,8 +28,8 @@ CASES = {
     "distinct_values": (jobs.distinct_values, ingest.DISTINCT_VALUES_SQL),
     "prepare_accounts": (jobs.prepare_accounts, accounts.PREPARE_ACCOUNTS_SQL),
     "account_name_conflicts": (jobs.account_name_conflicts, accounts.ACCOUNT_NAME_CONFLICTS_SQL),
-    "extract_accounts": (jobs.extract_accounts, accounts.EXTRACT_ACCOUNTS_SQL),
-    "append_accounts": (jobs.append_accounts, accounts.APPEND_ACCOUNTS_SQL),
+    "extract_accounts": (stored_jobs.extract_accounts, accounts.EXTRACT_ACCOUNTS_SQL),
+    "append_accounts": (stored_jobs.append_accounts, accounts.APPEND_ACCOUNTS_SQL),
     "export_account_renames": (jobs.export_account_renames, accounts.EXPORT_ACCOUNT_RENAMES_SQL),
     "monthly_rollup": (jobs.monthly_rollup, rollup.MONTHLY_ROLLUP_SQL),
     "dropped_key_rows": (jobs.dropped_key_rows, rollup.DROPPED_KEY_ROWS_SQL),

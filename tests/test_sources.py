@@ -20,6 +20,7 @@ from billweave.sources.tables import (
     ACCOUNT_LIST_SCHEMA,
     append_account_list,
     append_headed_csv,
+    read_account_pairs,
     read_headed_csv,
     read_typed_csv,
     write_headed_csv,
@@ -179,3 +180,11 @@ def test_names_and_ids_are_checked_even_when_only_counted(spark):
         month_file_names(names).count()
     with pytest.raises(Exception, match="not all digits"):
         accounts_for_append(spark.createDataFrame([("12x", "A")], "account_id string, name string")).count()
+
+
+def test_stored_account_pairs_keep_empty_and_missing_apart(spark):
+    # These names are made up for the test.
+    pairs = [("0042", 'Lab "A", east'), ("7", ""), ("8", None), (None, "two\nlines"), (None, None), ("", " x ")]
+    path = new_work_dir(spark, "test-accounts")
+    write_headed_csv(spark.createDataFrame(pairs, "account_id string, name string"), path)
+    assert {tuple(r) for r in read_account_pairs(spark, path).collect()} == set(pairs)
