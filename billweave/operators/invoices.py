@@ -49,7 +49,9 @@ def invoice_rows(enriched: DataFrame, options: InvoiceOptions = InvoiceOptions()
 
 def subtotals_by_item_type(enriched: DataFrame, options: InvoiceOptions = InvoiceOptions()) -> DataFrame:
     """Cost and SPP discount summed per invoice key and item type."""
-    rows = invoice_rows(enriched, options).where(f"{q(ITEM_TYPE)} IS NOT NULL")
+    rows = invoice_rows(enriched, options)
+    if options.null_keys == "drop":
+        rows = rows.where(f"{q(ITEM_TYPE)} IS NOT NULL")
     return rows.groupBy(*line_keys(options), ITEM_TYPE).agg(*money_sums([COST, SPP]))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billweave.functions import null_if_token
 from billweave.functions.sql import is_token_or_null_sql, q
 from billweave.functions.sql import money_sum_sql as money_sum_expr
 from billweave.operators import ingest
@@ -63,9 +64,16 @@ def money_sums(columns: list[str]) -> list[Column]:
     return [F.expr(f"{money_sum_expr(q(c))} AS {q(c)}") for c in columns]
 
 
-def monthly_rollup(line_items: DataFrame) -> DataFrame:
-    """One row per (tenant, period, rollup keys) with cost and both discounts summed."""
-    clean = line_items.where(f"NOT {any_missing_sql(ROLLUP_KEYS)}")
+def monthly_rollup(line_items: DataFrame, null_keys: str = "drop") -> DataFrame:
+    """One row per (tenant, period, rollup keys) with cost and both discounts summed.
+
+    With `null_keys="keep"` rows with a missing key stay, as groups whose missing keys are null.
+    """
+    if null_keys == "drop":
+        clean = line_items.where(f"NOT {any_missing_sql(ROLLUP_KEYS)}")
+    else:
+        text_keys = [k for k in ROLLUP_KEYS if _checks_tokens(k)]
+        clean = line_items.withColumns({k: null_if_token(F.col(k)) for k in text_keys})
     return clean.groupBy(TENANT, PERIOD, *ROLLUP_KEYS).agg(*money_sums(MONEY_COLUMNS))
 
 

@@ -19,7 +19,7 @@ from billweave.operators.accounts import check_dimension, enrich_accounts, prepa
 from billweave.operators.ingest import ingest_line_items
 from billweave.operators import invoices as invoices_sql
 from billweave.operators.invoices import invoice_lines
-from billweave.operators.rollup import monthly_rollup
+from billweave.operators.rollup import dropped_key_rows, monthly_rollup
 from billweave.plans import incremental
 from billweave.plans.store import StageStore, new_run_id
 from billweave.sources.tree import read_report_tree, tree_files
@@ -56,11 +56,16 @@ def record_periods(store: StageStore, periods: list[tuple[str, str]], stage: str
     store.record_periods(store.spark.createDataFrame(periods, f"{TENANT} string, {PERIOD} string"), stage)
 
 
-def rollup_periods(store: StageStore, periods: list[tuple[str, str]]) -> None:
-    """Roll up the given months from the staged line items and record them."""
+def rollup_periods(store: StageStore, periods: list[tuple[str, str]], null_keys: str = "drop") -> None:
+    """Roll up the given months from the staged line items and record them.
+
+    What a month loses for missing keys is stored beside its rollup.
+    """
     if periods:
         items = store.stage_periods("line_items", periods)
-        store.write_partitions(monthly_rollup(items), "rollup", STAGE_KEYS["rollup"])
+        if null_keys == "drop":
+            store.write_partitions(dropped_key_rows(items), "dropped_rows", STAGE_KEYS["dropped_rows"])
+        store.write_partitions(monthly_rollup(items, null_keys), "rollup", STAGE_KEYS["rollup"])
         record_periods(store, periods, "rollup")
 
 
@@ -142,7 +147,7 @@ def _finish_run(
     """Roll up, enrich and invoice what the manifests say is still to do."""
     periods = store.period_manifest()
     rollup_todo = _pairs(incremental.pending_rollup_periods(files, periods))
-    rollup_periods(store, rollup_todo)
+    rollup_periods(store, rollup_todo, options.null_keys)
 
     store.write_dimension(dimension)
     dimension = store.stage("dimension")
@@ -156,6 +161,7 @@ def _finish_run(
 
 STAGE_KEYS = {
     "line_items": [TENANT, PERIOD, SOURCE_FILE],
+    "dropped_rows": [TENANT, PERIOD],
     "rollup": [TENANT, PERIOD],
     "enriched": [TENANT, PERIOD],
     "invoices": [TENANT, PERIOD],
@@ -201,7 +207,7 @@ def refresh_periods(
     store.write_partitions(items, "line_items", STAGE_KEYS["line_items"])
     store.record_staged(files, new_run_id())
     with_files = _pairs(files)
-    rollup_periods(store, with_files)
+    rollup_periods(store, with_files, options.null_keys)
     enrich_periods(store, dimension, with_files, dimension_rows)
     lines = invoice_lines(store.stage_periods("enriched", periods), options)
     store.write_partitions(lines, "invoices", STAGE_KEYS["invoices"])

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from billweave.operators.accounts import enrich_accounts, prepare_accounts
 from billweave.operators.ingest import ingest_line_items
 from billweave.operators.invoices import invoice_lines
-from billweave.operators.rollup import monthly_rollup
+from billweave.operators.rollup import dropped_key_rows, monthly_rollup
 from billweave.schema import CURRENT_TABLE_SCHEMA
 
 
@@ -25,6 +25,7 @@ def stage_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     stages = {
         "line_items": items,
         "dimension": dimension,
+        "dropped_rows": dropped_key_rows(items),
         "rollup": rollup,
         "enriched": enriched,
         "invoices": invoice_lines(enriched),

@@ -4,6 +4,7 @@ Layout under one root folder (any Hadoop file system URI):
 
     line_items/tenant=T/period=P/source_file=F/   staged line items of one raw file
     dimension/                                    the account dimension
+    dropped_rows/tenant=T/period=P/               how many line items, and what cost, lack a rollup key
     rollup/tenant=T/period=P/                     monthly rollup
     enriched/tenant=T/period=P/                   rollup with account names
     invoices/tenant=T/period=P/                   invoice lines
@@ -48,7 +49,7 @@ PERIOD_MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
-PERIOD_STAGES = ("rollup", "enriched", "invoices")
+PERIOD_STAGES = ("dropped_rows", "rollup", "enriched", "invoices")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -192,7 +192,9 @@ class InvoiceOptions:
         two item types with equal subtotals count once (the established rule);
         "sum" adds every row.
     null_keys: "drop" leaves out rows with a missing key, so an unnamed usage
-        account never reaches an invoice; "keep" keeps them as their own lines.
+        account never reaches an invoice; "keep" keeps them as their own lines,
+        from the rollup on. A stored rollup keeps the choice it was made with
+        until its month is refreshed.
     keys: the columns that identify an invoice line within a tenant and month.
     """
 

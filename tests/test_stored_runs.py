@@ -16,6 +16,7 @@ from billweave.operators.invoices import invoice_lines
 from billweave.operators.rollup import monthly_rollup
 from billweave.plans import run
 from billweave.plans.store import StageStore
+from billweave.schema import InvoiceOptions
 from billweave.session import new_work_dir
 from billweave.streaming.ingest import LandingFolder, staged_line_items, start_line_item_stream
 
@@ -261,3 +262,34 @@ def test_a_stopped_run_resumes_to_the_full_result(spark):
     expected = full_lines(raw, account_list(spark))
     assert sorted(resumed.collect()) == sorted(expected.select(*resumed.columns).collect())
     assert store.staged_manifest().count() == 3
+
+
+def test_a_stream_works_off_a_backlog_in_several_batches(spark):
+    work = new_work_dir(spark, "test-stream")
+    raw = base_raw(spark).unionByName(late_raw(spark))
+    land(raw, f"{work}/landing")
+    schema = raw.drop("tenant", "source_file", "file_modified_at").schema
+    folder = LandingFolder(root=f"{work}/landing", schema=schema, name="current")
+    start_line_item_stream(
+        spark, [folder], f"{work}/store", f"{work}/checkpoint", max_files_per_trigger=1
+    ).awaitTermination()
+    assert sorted(staged_line_items(spark, f"{work}/store").collect()) == sorted(ingest_line_items([raw]).collect())
+    assert StageStore(spark, f"{work}/store").staged_manifest().select("run_id").distinct().count() == 3
+
+
+def test_a_line_without_a_product_is_counted_or_kept(spark):
+    raw = raw_rows(
+        spark,
+        [
+            {"identity_line_item_id": "a", "line_item_unblended_cost": 2.0},
+            {"identity_line_item_id": "b", "line_item_unblended_cost": 3.0, "product_product_name": "NA"},
+        ],
+    )
+    names = accounts(spark, [(42, "Research")])
+    dropping = StageStore(spark, new_work_dir(spark, "test-store"))
+    lines = run.billing_run(dropping, [raw], names)
+    assert [(r["product_product_name"], r["total"]) for r in lines.collect()] == [("Compute", 2)]
+    assert [(r["dropped_rows"], r["dropped_cost"]) for r in dropping.stage("dropped_rows").collect()] == [(1, 3)]
+    keeping = StageStore(spark, new_work_dir(spark, "test-store"))
+    lines = run.billing_run(keeping, [raw], names, InvoiceOptions(null_keys="keep"))
+    assert {(r["product_product_name"], r["total"]) for r in lines.collect()} == {("Compute", 2), (None, 3)}
