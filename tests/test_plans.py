@@ -58,3 +58,9 @@ def test_invoice_chain_shuffle_budget(spark, sf001):
     tree = plan_of(jobs.invoice_lines(spark, sf001)).split("\n\n")[0]
     assert tree.count("Exchange (") - tree.count("BroadcastExchange (") <= 6
     assert tree.count("BroadcastExchange (") == 2
+
+
+def test_account_presence_scans_each_raw_table_once(spark, sf001):
+    plan = plan_of(jobs.account_present(spark, sf001))
+    assert plan.count("/cur_lines.parquet]") == 1
+    assert plan.count("/cur_lines_legacy.parquet]") == 1
