@@ -3,8 +3,10 @@
 Every paragraph earns points for its length and its commas and passes them to
 its ancestors: all of them to its parent, half to the next one up, less further
 up. An element's score is then discounted by its link density, the share of its
-text inside links. The best element is the main container. Siblings that score
-well beside it, and headings right before it, are kept with it.
+text inside links. The best element leads to the main container: the article
+around it, or the widest element around it that holds headings or paragraphs of
+its own. So short sections aren't lost beside a long one. Siblings that score well
+beside the container, and headings before it, are kept with it.
 
 Parts that are never main text are left out before scoring: scripts, styles,
 navigation, forms, page headers and footers, asides, hidden elements and
@@ -40,15 +42,23 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that end an open paragraph, and elements that end an open one of their own kind.
 SELF_ENDING = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 NEVER_TEXT = frozenset("head nav footer aside form button select dialog menu object canvas audio video".split())
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|sidebar|side-bar|rail|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|pagination|pager|comments?|comment-list|disqus|replies|respond|cookies?|consent|gdpr|notice|notification|"
-    r"alert|newsletter|subscribe|subscription|signup|login|popup|modal|overlay|share|sharing|social|related|recommended|"
-    r"footer|masthead|site-header|page-header|topbar|toolbar|search|widget|skip-link|complementary|contentinfo|search)(?=$|[\s_-])",
-    re.I,
+SIDE_WORDS = (
+    r"(?:ads?|adsbygoogle|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo|banner|sidebar|side-bar|rail|menu|nav|navbar|"
+    r"navigation|breadcrumbs?|pagination|pager|comments?|commentlist|disqus|reply|replies|respond|cookies?|cookiebar|consent|gdpr|"
+    r"notice|notification|alert|newsletter|subscribe|subscription|signup|login|popup|modal|overlay|share|sharing|social|related|"
+    r"recommended|footer|masthead|site-header|page-header|topbar|toolbar|search|widget|skip-link|complementary|contentinfo)"
 )
+SIDE_NAMES = re.compile(rf"(?:^|[\s_-]){SIDE_WORDS}(?=$|[\s_-])", re.I)
+SIDE_NAME = re.compile(SIDE_WORDS, re.I)
+# Names that say what a wrapper has or lacks, not what it is.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+", re.I)
+NEW_WORD = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story|body-text)(?=$|[\s_-])", re.I)
+# Blocks that pass their points to the element around them.
+PARAGRAPHS = HEADINGS | frozenset("p pre td li blockquote".split())
+PROSE = HEADINGS | frozenset("p ul ol table pre blockquote".split())
+SIDE_SCORE, SIDE_SHARE, MOST_LINKED = 10.0, 0.2, 0.25
 
 
 class Element:
@@ -67,8 +77,11 @@ def start_element(tag: str, attributes: str, parent: Element) -> Element:
     if attributes.strip(" /"):
         for name, value in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), value.strip("\"'")
-            if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main"):
-                if SIDE_NAMES.search(value):
+            if name in ("class", "id", "role") and tag not in ("html", "body", "main"):
+                value = LAYOUT_NAMES.sub("", NEW_WORD.sub("-", value))
+                if tag == "article":
+                    side = side or any(SIDE_NAME.fullmatch(word) for word in value.split())
+                elif SIDE_NAMES.search(value) or "header" in value.lower().split() and not within(parent, ("article", "main")):
                     side = True
                 elif MAIN_NAMES.search(value):
                     bonus = 10.0
@@ -162,42 +175,79 @@ def blocks_of(element: Element) -> Iterator[tuple[Element, str, int]]:
                 steps.append(("text" if isinstance(x, str) else "open", x, holder, in_link))
 
 
-def main_text(page: str | None) -> str:
-    """The main text of a page: its blocks in page order, separated by an empty line."""
-    if not page:
-        return ""
-    blocks = list(blocks_of(parse(page)))
+def pass_points(blocks: list[tuple[Element, str, int]]) -> list[Element]:
+    """Give every element the points, text length and link length of the blocks below it; returns those elements."""
     scored: dict[int, Element] = {}
     for holder, text, linked in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3.0) if len(text) >= 25 and holder.tag not in HEADINGS else 0.0
-        at, level = holder if holder.tag not in ("p", "pre", "td", "li", "blockquote") else holder.parent or holder, 0
+        if holder.tag in HEADINGS or len(text) < 25:
+            points = 0.1
+        else:
+            points = 1 + text.count(",") + min(len(text) / 100, 3.0)
         above: Element | None = holder
         while above is not None:
             above.chars += len(text)
             above.link_chars += linked
             above = above.parent
+        at, level = holder.parent if holder.tag in PARAGRAPHS and holder.parent else holder, 0
         while at is not None:
             at.points += points / (1 if level == 0 else 2 if level == 1 else 3 * level)
             scored[id(at)] = at
             at, level = at.parent, level + 1
+    return list(scored.values())
+
+
+def link_density(element: Element) -> float:
+    return element.link_chars / max(element.chars, 1)
+
+
+def score(element: Element) -> float:
+    return (element.points + (element.bonus if element.points else 0.0)) * (1 - link_density(element))
+
+
+def holds_page_parts(element: Element) -> bool:
+    """Whether an element wraps a whole page: navigation, a page header or a footer stands right in it."""
+    return any(isinstance(x, Element) and x.side and x.tag in ("nav", "header", "footer") for x in element.inside)
+
+
+def container(best: Element) -> Element:
+    """The element that holds the whole text of which `best` is the best part."""
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        if same := [x for x in around if x.tag == tag]:
+            return same[-1]
+    widest = best
+    for element in around[1:]:
+        rest, linked = element.chars - widest.chars, element.link_chars - widest.link_chars
+        if element.tag in ("", "html", "body") or linked > MOST_LINKED * rest or holds_page_parts(element) and not element.bonus:
+            break
+        if element.bonus or any(isinstance(x, Element) and x.tag in PROSE and x.chars for x in element.inside):
+            widest = element
+    return widest
+
+
+def kept_siblings(main: Element) -> list[Element]:
+    """Siblings of the main container that belong to the text: good scores, long paragraphs, and headings before it."""
+    beside = [x for x in main.parent.inside if isinstance(x, Element)] if main.parent is not None else []
+    at = next((i for i, x in enumerate(beside) if x is main), 0)
+    least = max(SIDE_SCORE, score(main) * SIDE_SHARE)
+    return [
+        x
+        for i, x in enumerate(beside)
+        if score(x) >= least
+        or x.tag == "p" and x.chars > 80 and link_density(x) < MOST_LINKED
+        or (x.tag == "h1" and i < at or x.tag in HEADINGS and i == at - 1) and link_density(x) < 0.5
+    ]
+
+
+def main_text(page: str | None) -> str:
+    """The main text of a page: its blocks in page order, separated by an empty line."""
+    blocks = list(blocks_of(parse(page or "")))
     if not blocks:
         return ""
-
-    def score(element: Element) -> float:
-        bonus = element.bonus if element.points else 0.0
-        return (element.points + bonus) * (1 - element.link_chars / max(element.chars, 1))
-
-    best = max(scored.values(), key=score)
-    kept = {id(best)}
-    beside = [x for x in best.parent.inside if isinstance(x, Element)] if best.parent is not None else []
-    least = max(10.0, score(best) * 0.2)
-    for i, sibling in enumerate(beside):
-        next_one = beside[i + 1] if i + 1 < len(beside) else None
-        density = sibling.link_chars / max(sibling.chars, 1)
-        if score(sibling) >= least or sibling.tag == "p" and sibling.chars > 80 and density < 0.25:
-            kept.add(id(sibling))
-        elif sibling.tag in HEADINGS and next_one is best and density < 0.5:
-            kept.add(id(sibling))
+    main = container(max(pass_points(blocks), key=score))
+    kept = {id(x) for x in (main, *kept_siblings(main))}
 
     def is_kept(element: Element | None) -> bool:
         while element is not None:

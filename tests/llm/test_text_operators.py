@@ -182,6 +182,26 @@ def test_page_text_is_the_article_alone(spark):
     assert [tuple(r) for r in html_text.extract_pages(pages).collect()] == [(1, "u", text, len(text)), (2, None, "", 0), (3, "v", "", 0)]
 
 
+LONG = "A long paragraph, with commas, and enough words to count as the text of an article about nothing much. " * 3
+LONG_PART = "".join(f"<p>{LONG}</p>" for _ in range(12))
+
+
+@pytest.mark.parametrize(
+    "body, kept",
+    [
+        (f"<article><h1>T</h1><section>{LONG_PART}</section><section><h2>B</h2><p>End.</p></section></article>", ["T", "B", "End."]),
+        (f"<div><h1>T</h1><p>By Jo</p><div>{LONG_PART}</div><ul><li>one</li></ul><p>End.</p></div>", ["T", "By Jo", "one", "End."]),
+        (f"<div id=page><div><h1>T</h1><div>{LONG_PART}</div></div><div><ul><li><a href=1>GONE</a></li></ul></div></div>", ["T"]),
+        (f"<article><h1>T</h1><p>End.</p></article><section id=readerComments><p>GONE {LONG}</p></section>", ["T", "End."]),
+        (f"<div class='post has-sidebar'><h1>T</h1>{LONG_PART}<article class=comment><p>GONE {LONG}</p></article></div>", ["T"]),
+    ],
+)
+def test_short_parts_of_an_article_stay(body, kept):
+    # Made-up pages; what is marked GONE isn't part of the article.
+    text = html_text.main_text(f"<html><body><nav><a href=/>GONE</a></nav>{body}<footer>GONE</footer></body></html>")
+    assert "GONE" not in text and [b for b in text.split("\n\n") if b != LONG.strip()] == kept
+
+
 def test_empty_tables_give_empty_results(spark, texts):
     none = texts.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
