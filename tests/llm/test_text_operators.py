@@ -159,10 +159,11 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
 
 def test_license_lines_are_named_with_their_changes(spark, texts):
     lines = ["Released under the MIT License.", "Licensed under CC BY-NC-SA 4.0.", "This work is licensed under the GNU General Public License, version 2.",
-             "The license of the driver was checked by the police."]
+             "The license of the driver was checked by the police.", "All rights reserved."]
     table = spark.createDataFrame([(1, "\n".join(["Some text.", *lines])), (2, None)], "doc_id long, text string")
     found = licenses.license_lines(table).collect()
-    assert [(r["line_number"], r["license"], r["changed_words"]) for r in found] == [(2, "MIT", 0), (3, "CC-BY-NC-SA-4.0", 0), (4, "GPL-2.0", 0)]
+    assert [(r["line_number"], r["license"], r["changed_words"]) for r in found] == [(2, "MIT", 0), (3, "CC-BY-NC-SA-4.0", 0), (4, "GPL-2.0", 0),
+                                                                                        (6, "LicenseRef-all-rights-reserved", 0)]
     assert licenses.license_lines(texts).count() == 0
 
 
