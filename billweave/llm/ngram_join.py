@@ -230,7 +230,10 @@ def with_roots(postings: DataFrame, roots: DataFrame | None) -> DataFrame:
 def similar_documents(
     spark: SparkSession, documents: DataFrame, run_words: int = RUN_WORDS, percent: int = LEAST_PERCENT
 ) -> DataFrame:
-    """Per row of `documents` (doc_id, text): doc_id, n_shingles, component_id, and the row's row_key."""
+    """Per row of `documents` (doc_id, text): doc_id, n_shingles, component_id, and the row's row_key and root.
+
+    root tells components apart even where no row has an id; it is null for a text without words.
+    """
     described = store(spark, describe_sets(documents, run_words, percent), "sets")
     classes = described.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix")
@@ -249,20 +252,25 @@ def similar_documents(
     per_class = members.groupBy("set_key").agg(F.min("row_key").alias("node"), F.min("doc_id").alias("smallest"))
     rooted = per_class.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    by_class = store(spark, rooted.join(smallest, "root").select("set_key", "component_id"), "components")
+    by_class = store(spark, rooted.join(smallest, "root").select("set_key", "component_id", "root"), "components")
     own = described.select("row_key", "doc_id", "n_shingles", "set_key")
     return own.join(by_class, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row_key"
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row_key", "root"
     )
 
 
 def distinct_documents(spark: SparkSession, documents: DataFrame, run_words: int, percent: int) -> DataFrame:
-    """The documents without near copies: of each component, the one with the smallest id stays.
+    """The documents without near copies: of each component, one row with the smallest id stays.
 
-    Documents without words have no copies and stay; rows equal in id and text are one document.
+    Documents without words have no copies and stay.
     """
-    found = store(spark, similar_documents(spark, documents, run_words, percent), "similar")
-    first = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("kept"))
-    dropped = found.where("n_shingles > 0").select("row_key").join(first.select("kept.row_key"), "row_key", "left_anti").distinct()
+    found = store(spark, similar_documents(spark, documents, run_words, percent), "similar").where("n_shingles > 0")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    first = found.groupBy("root").agg(smallest.alias("kept")).select("kept.row_key")
+    copies = found.groupBy("row_key").count().join(first.withColumn("first", F.lit(True)), "row_key", "left")
+    # Rows equal in id and text have one key; where such a row stays, it stays once.
+    unsure = store(spark, copies.where("first is null or count > 1").select("row_key", "first"), "near-copies")
     rows = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_key"))
-    return join_small(rows, store(spark, dropped, "near-copies"), "row_key", "left_anti").select("document.*")
+    single = join_small(rows, unsure.select("row_key"), "row_key", "left_anti")
+    repeated = join_small(rows, unsure.where("first").select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionAll(repeated).select("document.*")
