@@ -61,15 +61,18 @@ def phrase_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(sliding(around, SPAN, np.maximum, 0) == hashes)
 
 
-def suffix_ranks(symbols: np.ndarray, longest: int) -> list[np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4, ... symbols, until all differ or `longest` is reached."""
-    levels = [np.unique(symbols, return_inverse=True)[1].astype(np.int64)]
+def suffix_ranks(symbols: np.ndarray) -> list[np.ndarray]:
+    """Ranks of all suffixes by their first 1, 2, 4, ... symbols, until all differ.
+
+    Stopping earlier would cap the matches inside a long stretch that repeats itself.
+    """
+    levels = [np.unique(symbols, return_inverse=True)[1].astype(np.int32)]
     step = 1
-    while step < longest and levels[-1].max() + 1 < len(symbols):
-        ranks = levels[-1]
+    while levels[-1].max() + 1 < len(symbols):
+        ranks = levels[-1].astype(np.int64)
         following = np.zeros(len(ranks), dtype=np.int64)
         following[:-step] = ranks[step:] + 1
-        levels.append(np.unique(ranks * (len(ranks) + 1) + following, return_inverse=True)[1].astype(np.int64))
+        levels.append(np.unique(ranks * (len(ranks) + 1) + following, return_inverse=True)[1].astype(np.int32))
         step *= 2
     return levels
 
@@ -87,10 +90,10 @@ def common_symbols(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np
     return same
 
 
-def matching_statistics(symbols: np.ndarray, longest: int) -> np.ndarray:
+def matching_statistics(symbols: np.ndarray) -> np.ndarray:
     """Per position, how many symbols from there on also occur somewhere else."""
     n = len(symbols)
-    levels = suffix_ranks(symbols, longest)
+    levels = suffix_ranks(symbols)
     suffixes = np.argsort(levels[-1], kind="stable")
     # The transform: the symbol before each suffix. A run is a stretch of equal ones.
     transform = symbols[suffixes - 1]
@@ -109,34 +112,37 @@ def matching_statistics(symbols: np.ndarray, longest: int) -> np.ndarray:
 
 def repeated_strings(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where strings of `length` bytes begin that occur more than once in `texts`: text number, position."""
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    data = np.concatenate(texts)
-    sums, inverse = prefix_hashes(data)
-    starts = [phrase_starts(t) + at for t, at in zip(texts, offsets)]
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
+    # Texts are hashed one by one, as tables over all their bytes would take many times their size.
+    starts, phrases = [], []
+    for t in texts:
+        own = phrase_starts(t)
+        starts.append(own)
+        phrases.append(string_hashes(*prefix_hashes(t), own, np.append(own[1:], len(t))[: len(own)]))
     counts = np.array([len(s) for s in starts])
-    where = np.concatenate(starts)
     # One symbol per phrase; the last phrase of a text is cut off and gets a symbol of its own.
-    symbols = np.zeros(len(where), dtype=np.uint64)
-    symbols[:-1] = string_hashes(sums, inverse, where[:-1], where[1:])
+    symbols = np.concatenate(phrases)
     ends = np.cumsum(counts)[counts > 0] - 1
     symbols[ends] = mix(np.arange(1, len(ends) + 1, dtype=np.uint64))
-    statistics = matching_statistics(symbols, length)
+    statistics = matching_statistics(symbols)
 
     # Strings whose inner phrases occur elsewhere too.
-    before = np.zeros(len(data) + 1, dtype=np.int64)
-    before[where + 1] = 1
-    np.cumsum(before, out=before)
-    possible = []
-    for at, size in zip(offsets, sizes):
-        begins = np.arange(at, at + size - length + 1)
+    possible, hashed = [], []
+    for t, own, at, phrase in zip(texts, starts, offsets, np.cumsum(counts) - counts):
+        before = np.zeros(len(t) + 1, dtype=np.int64)
+        before[own + 1] = 1
+        before = np.cumsum(before) + phrase
+        begins = np.arange(len(t) - length + 1)
         first = before[begins + MARGIN]
         last = before[begins + length - MARGIN] - 1
-        possible.append(begins[statistics[np.minimum(first, len(statistics) - 1)] >= last - first])
-    begins = np.concatenate(possible)
-    prints = string_hashes(sums, inverse, begins, begins + length)
+        begins = begins[statistics[np.minimum(first, len(statistics) - 1)] >= last - first]
+        possible.append(begins + at)
+        hashed.append(string_hashes(*prefix_hashes(t), begins, begins + length))
+    begins, prints = np.concatenate(possible), np.concatenate(hashed)
+    del possible, hashed
     order = np.argsort(prints)
-    equal = prints[order][1:] == prints[order][:-1]
+    prints = prints[order]
+    equal = prints[1:] == prints[:-1]
     repeated = np.zeros(len(begins), dtype=bool)
     repeated[order[1:][equal]] = True
     repeated[order[:-1][equal]] = True

@@ -58,6 +58,9 @@ def test_near_copies_match_brute_force(spark, texts):
 @pytest.mark.parametrize("crowded", [repeats.CROWDED, 0])
 def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
+    # Made-up texts that repeat themselves on and on: one letter, and one table row.
+    endless = [(20, "a" * 5000), (21, f"{sentence(7, 80)}\n{'| total | 0.00 |' * 3200}\n{sentence(8, 80)}")]
+    texts = texts.select("doc_id", "text").unionAll(spark.createDataFrame(endless, "doc_id long, text string"))
     rows = [(d, (t or "").encode()) for d, t in local(texts)]
     length = repeats.LENGTH
     seen = Counter(t[i : i + length] for _, t in rows for i in range(len(t) - length + 1))
