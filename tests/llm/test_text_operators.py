@@ -170,6 +170,23 @@ def test_license_lines_are_named_with_their_changes(spark, texts):
     assert licenses.license_lines(texts).count() == 0
 
 
+def test_licenses_are_found_among_other_words():
+    # Made-up lines around real license wordings.
+    ranker = licenses.TemplateRanker(licenses.TEMPLATES)
+    mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 1000)
+    expected = {
+        "Copyright (c) 2020 John Smith. All rights reserved.": {"LicenseRef-all-rights-reserved"},
+        "Licensed under the MIT License. See LICENSE in the project root for license information.": {"MIT"},
+        f"{sentence(1, 300)} Licensed under CC BY-NC 4.0. {sentence(2, 300)}": {"CC-BY-NC-4.0"},
+        f"MIT License Copyright (c) 2020 Jo {mit}": {"MIT"},
+        f"{sentence(1, 9)} Released under the MIT License. Licensed under the Apache License, Version 2.0. {sentence(2, 9)}": {"MIT", "Apache-2.0"},
+        "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": {"GPL-2.0"},
+        "You may convey a work based on the Program, or the modifications to produce it from the Program": {"GPL-3.0"},
+        "We went to see the terms of the contract, and in the case of rain it is up to you to do so.": set(),
+    }
+    assert {line: {f["license"] for f in ranker.found(line)} for line in expected} == expected
+
+
 PAGE = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies, lots of them, all day long, every day of the year.</div>
 <div id=wrap><div class="sidebar"><p>Popular now, and for a long time, we think, it will be.</p></div>
