@@ -11,7 +11,8 @@ beside the container, and headings before it, are kept with it.
 Parts that are never main text are left out before scoring: scripts, styles,
 navigation, forms, page headers and footers, asides, hidden elements and
 elements whose class, id or role names a menu, sidebar, advert, notice or reader
-comments. Pages may be cut off or leave elements unclosed.
+comments. But a form or an element with such a name stays if it wraps the main text,
+and only the parts inside it are left out. Pages may be cut off or leave elements unclosed.
 
 Defined results for odd rows: a null, empty or text-free page has an empty text;
 repeated rows are extracted each on their own; other columns are not looked at.
@@ -51,7 +52,11 @@ SIDE_WORDS = (
 SIDE_NAMES = re.compile(rf"(?:^|[\s_-]){SIDE_WORDS}(?=$|[\s_-])", re.I)
 SIDE_NAME = re.compile(SIDE_WORDS, re.I)
 # Names that say what a wrapper has or lacks, not what it is.
-LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+", re.I)
+LAYOUT_NAMES = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|without)[_-]\S+|elementor-widget(?:-(?:container|wrap|text-editor|heading|theme-post-\S+))?(?!\S))", re.I
+)
+# Names of parts that can hold more text than the article beside them.
+BESIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|reply|replies|respond|related|recommended)(?=$|[\s_-])", re.I)
 NEW_WORD = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story|body-text)(?=$|[\s_-])", re.I)
@@ -62,16 +67,18 @@ SIDE_SCORE, SIDE_SHARE, MOST_LINKED = 10.0, 0.2, 0.25
 
 
 class Element:
-    __slots__ = ("tag", "parent", "inside", "side", "bonus", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "inside", "side", "wraps", "beside", "bonus", "points", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: Element | None, side: bool = False, bonus: float = 0.0):
         self.tag, self.parent, self.side, self.bonus = tag, parent, side, bonus
+        self.wraps = self.beside = False  # left out by name only, so it may wrap the main text; named like a part beside it
         self.inside: list[Element | str] = []
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
 
 def start_element(tag: str, attributes: str, parent: Element) -> Element:
-    side, bonus = tag in NEVER_TEXT, 25.0 if tag in ("article", "main") else 0.0
+    named = beside = False
+    side, bonus = tag in NEVER_TEXT and tag != "form", 25.0 if tag in ("article", "main") else 0.0
     if tag == "header" and not within(parent, ("article", "main")):
         side = True
     if attributes.strip(" /"):
@@ -82,14 +89,17 @@ def start_element(tag: str, attributes: str, parent: Element) -> Element:
                 if tag == "article":
                     side = side or any(SIDE_NAME.fullmatch(word) for word in value.split())
                 elif SIDE_NAMES.search(value) or "header" in value.lower().split() and not within(parent, ("article", "main")):
-                    side = True
+                    named, beside = True, beside or bool(BESIDE_NAMES.search(value))
                 elif MAIN_NAMES.search(value):
                     bonus = 10.0
             elif name == "hidden" or name == "aria-hidden" and value == "true":
                 side = True
             elif name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
                 side = True
-    return Element(tag, parent, side, bonus)
+    wraps = not side and (named or tag == "form")
+    element = Element(tag, parent, side or wraps, bonus)
+    element.wraps, element.beside = wraps, beside
+    return element
 
 
 def within(element: Element | None, tags: tuple[str, ...]) -> bool:
@@ -139,6 +149,37 @@ def parse(page: str) -> Element:
     return root
 
 
+def keep_wrappers(root: Element) -> None:
+    """Let elements be scored that were left out by their name or as a form but wrap the main text.
+
+    Such an element holds `main`, or most of the page's text outside links while no article stands elsewhere.
+    """
+    # Each element with its place in the list of the one around it, whether a part around it is left out, and the articles around it.
+    found: list[tuple[Element, int, bool, int]] = []
+    steps, articles = [(root, -1, False, 0)], 0
+    while steps:
+        element, above, out, around = steps.pop()
+        out = out or element.side
+        if element.tag in ("article", "main") and not out:
+            articles, around = articles + 1, around + 1
+        found.append((element, above, out, around))
+        steps += [(x, len(found) - 1, out, around) for x in element.inside if isinstance(x, Element)]
+    if not any(element.wraps for element, *_ in found):
+        return
+    held = [[0, 0, 0] for _ in found]  # characters, h1 and main elements
+    for i in range(len(found) - 1, -1, -1):
+        element, above, _, _ = found[i]
+        held[i][0] += sum(len(x.strip()) for x in element.inside if isinstance(x, str))
+        held[i][1] += element.tag == "h1"
+        held[i][2] += element.tag == "main"
+        if above >= 0 and element.tag != "a" and (not element.side or element.wraps and (not element.beside or any(held[i][1:]))):
+            held[above] = [a + b for a, b in zip(held[above], held[i])]
+    for (element, _, _, around), (chars, titles, mains) in zip(found, held):
+        most = 2 * chars > held[0][0]
+        if element.wraps and (mains or most and (titles or not element.beside and articles == around)):
+            element.side = False
+
+
 def blocks_of(element: Element) -> Iterator[tuple[Element, str, int]]:
     """Blocks of text below an element in page order: the holding element, the text, characters in links."""
     parts: list[str] = []
@@ -243,7 +284,9 @@ def kept_siblings(main: Element) -> list[Element]:
 
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks in page order, separated by an empty line."""
-    blocks = list(blocks_of(parse(page or "")))
+    root = parse(page or "")
+    keep_wrappers(root)
+    blocks = list(blocks_of(root))
     if not blocks:
         return ""
     main = container(max(pass_points(blocks), key=score))

@@ -215,6 +215,11 @@ LONG_PART = "".join(f"<p>{LONG}</p>" for _ in range(12))
         (f"<div id=page><div><h1>T</h1><div>{LONG_PART}</div></div><div><ul><li><a href=1>GONE</a></li></ul></div></div>", ["T"]),
         (f"<article><h1>T</h1><p>End.</p></article><section id=readerComments><p>GONE {LONG}</p></section>", ["T", "End."]),
         (f"<div class='post has-sidebar'><h1>T</h1>{LONG_PART}<article class=comment><p>GONE {LONG}</p></article></div>", ["T"]),
+        (f"<div class='content right-sidebar'><h1>T</h1>{LONG_PART}<div class=sidebar><p>GONE {LONG}</p></div></div>", ["T"]),
+        (f"<div class='page-with-sidebar'><article><h1>T</h1>{LONG_PART}</article><div class=comments><p>GONE {LONG}</p></div></div>", ["T"]),
+        (f"<form id=aspnetForm><div class=menu><p>GONE</p></div><div><h1>T</h1>{LONG_PART}</div></form>", ["T"]),
+        ("<div><h1>T</h1>" + f"<div class='elementor-widget elementor-widget-text-editor'><p>{LONG}</p></div>" * 5 + "</div>", ["T"]),
+        (f"<div class=post><h2>T</h2><p>{LONG}</p></div><div class=comments>{LONG_PART.replace('<p>', '<article><p>GONE ')}</div>", ["T"]),
     ],
 )
 def test_short_parts_of_an_article_stay(body, kept):
