@@ -239,3 +239,17 @@ def test_empty_tables_give_empty_results(spark, texts):
     assert ball_tree.top_inner_products(spark, spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") == 0).count() == 0
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert reply_trees.format_conversations(spark, reply_trees.messages_from_turns(spark, turns)).count() == 0
+
+
+def test_one_insult_counts_in_a_very_long_text_and_a_large_vocabulary(spark):
+    # Made-up texts of mostly unique words; one invented insult marks the toxic ones.
+    def text(i, n):
+        return " ".join(f"w{i}x{k}" if k % 2 else str(WORDS[(i * 7 + k) % len(WORDS)]) for k in range(n))
+
+    rows = [(i, text(i, 60) + (" dunderhead" if i % 6 == 0 else ""), int(i % 6 == 0)) for i in range(1200)]
+    rows += [(5000, text(5000, 5000), None), (5001, text(5001, 2500) + " some dunderhead " + text(5002, 2500), None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.toxicity_scores(spark, table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    found = {r["doc_id"]: r["predicted"] for r in scored.collect()}
+    assert found[5000] == 0 and found[5001] == 1
+    assert all(found[i] == int(i % 6 == 0) for i in range(1200))
