@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from billweave.llm import (
     ball_tree,
     decontamination,
+    golay_simhash,
     html_text,
     licenses,
     mixing,
     ngram_join,
+    periodic_runs,
     repeats,
     reply_trees,
     sharding,
     toxicity,
+    whitening,
 )
 
 # One embedding in this many is a query.
@@ -80,3 +83,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-equal documents that every document belongs to."""
     return ngram_join.similar_documents(spark, table(spark, folder, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of close fingerprints that it belongs to."""
+    return golay_simhash.fingerprint_components(spark, table(spark, folder, "documents"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the one repeated most often, and digests of all runs
+    and of the text without them."""
+    exponent = F.expr("array_max(transform(runs, r -> struct(r.length / r.period AS exponent, -r.start AS start, -r.period AS period, r.length AS length)))")
+    lines = F.expr("concat_ws('', transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')))")
+    top = periodic_runs.without_runs(documents).withColumn("top", exponent)
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("top.start")).alias("start"),
+        F.col("top.length").alias("length"),
+        (-F.col("top.period")).alias("period"),
+        F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's leading whitened components."""
+    return whitening.whitened_components(spark, table(spark, folder, "embeddings"), scale=64, offset=1_000_000)
