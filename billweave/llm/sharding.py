@@ -1,10 +1,11 @@
 """Shards documents of near-equal bytes through fixed virtual slots.
 
 Every document hashes to one of `SLOTS` virtual slots, for good. A small,
-versioned map says which shard holds each slot. The map is planned from the
-bytes per slot, a table of at most `SLOTS` rows whatever the input, and
-rebalancing edits it: slots move from the fullest shards to the emptiest ones
-and all other documents stay where they are.
+versioned map says which shard holds each slot. The first version is planned from
+the bytes per slot, a table of at most `SLOTS` rows whatever the input. A run that
+is given the folder of an earlier run's map edits the latest version and stores the
+result as the next one: slots move from the fullest shards to the emptiest ones and
+all other documents stay where they are.
 
 Defined results for odd rows: a null text has no bytes (its row still weighs
 1), a null id hashes as null, equal rows share a slot and get places one after
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billweave.llm.storage import store
+from billweave.plans.store import path_exists
+from billweave.session import new_work_dir
 
 SLOTS = 8192
 MAP_SCHEMA = "version int, slot int, shard int, slot_bytes long, slot_rows long, first_place long"
@@ -88,29 +91,44 @@ def measure_slots(sized: DataFrame) -> dict[int, tuple[int, int]]:
     return {r["slot"]: (r["bytes"], r["rows"]) for r in rows}
 
 
-def store_map(
-    spark: SparkSession, placed: dict[int, int], measured: dict[int, tuple[int, int]], version: int
-) -> DataFrame:
-    """Write a version of the slot map to the shared folder, with each slot's first place in its shard."""
+def latest_map(spark: SparkSession, folder: str) -> tuple[int, dict[int, int]]:
+    """The latest version in a folder of slot maps and its slot to shard map; version 0 is an empty map."""
+    if not path_exists(spark, folder):
+        return 0, {}
+    versions = spark.read.schema(MAP_SCHEMA).parquet(folder)
+    latest = versions.agg(F.max("version")).first()[0] or 0
+    rows = versions.where(F.col("version") == latest).select("slot", "shard").collect()  # SLOTS rows
+    return latest, {r["slot"]: r["shard"] for r in rows}
+
+
+def next_map(spark: SparkSession, measured: dict[int, tuple[int, int]], shards: int, folder: str | None = None) -> DataFrame:
+    """Plan or edit a slot map for the measured slots and store it as the folder's next version.
+
+    The map also holds each slot's first place in its shard. Each version is one file, so a
+    run that stops leaves either the whole version or none. Without a folder, a fresh one
+    below the session's shared folder is used.
+    """
+    folder = folder or new_work_dir(spark, "slot-maps")
+    latest, placed = latest_map(spark, folder)
+    sizes = {slot: size for slot, (size, _) in measured.items()}
+    placed = rebalance_slots(placed, sizes, shards) if placed else spread_slots(sizes, shards)
     next_place: dict[int, int] = {}
     rows = []
     for slot in sorted(placed):
         size, count = measured.get(slot, (0, 0))
         shard = placed[slot]
-        rows.append((version, slot, shard, size, count, next_place.get(shard, 0)))
+        rows.append((latest + 1, slot, shard, size, count, next_place.get(shard, 0)))
         next_place[shard] = next_place.get(shard, 0) + count
-    return store(spark, spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1), f"slot-map-v{version}")
-
+    spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(MAP_SCHEMA).parquet(folder).where(F.col("version") == latest + 1)
 
-def read_map(slot_map: DataFrame) -> dict[int, int]:
-    """A stored map as slot to shard; it has SLOTS rows."""
-    return {r["slot"]: r["shard"] for r in slot_map.select("slot", "shard").collect()}
 
-
-def sharded_places(spark: SparkSession, documents: DataFrame, shards: int = 16) -> DataFrame:
+def sharded_places(
+    spark: SparkSession, documents: DataFrame, shards: int = 16, map_folder: str | None = None
+) -> DataFrame:
     """Per document: doc_id, size, text_crc32, law, shard, slot (its place in the shard), grown_shard.
 
-    Shards hold near-equal bytes. Places in a shard count from 0 without gaps:
+    Shards hold near-equal bytes. With `map_folder`, the slot map stored there is edited. Places in a shard count from 0 without gaps:
     a slot's first place is in the map, and rows are numbered within their slot.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -125,8 +143,7 @@ def sharded_places(spark: SparkSession, documents: DataFrame, shards: int = 16)
         "shard-sizes",
     )
     measured = measure_slots(sized)
-    placed = spread_slots({slot: size for slot, (size, _) in measured.items()}, shards)
-    slot_map = store_map(spark, placed, measured, version=1)
+    slot_map = next_map(spark, measured, shards, map_folder)
     in_slot = Window.partitionBy("slot").orderBy("doc_id", "text_crc32", "size")
     numbered = sized.withColumn("nth", F.row_number().over(in_slot) - 1)
     return numbered.join(F.broadcast(slot_map), "slot").select(
@@ -141,12 +158,16 @@ def sharded_places(spark: SparkSession, documents: DataFrame, shards: int = 16)
     )
 
 
-def sharded_documents(spark: SparkSession, documents: DataFrame, shards: int = 16) -> DataFrame:
-    """The documents with their shard and virtual slot; no document is shuffled for it."""
+def sharded_documents(
+    spark: SparkSession, documents: DataFrame, shards: int = 16, map_folder: str | None = None
+) -> DataFrame:
+    """The documents with their shard and virtual slot; no document is shuffled for it.
+
+    With `map_folder`, the slot map stored there is edited, so that few documents change their shard.
+    """
     slot, size = slot_of(F.col("doc_id"), F.col("text")), stored_bytes(F.col("text"))
     measured = measure_slots(documents.select(slot.alias("slot"), size.alias("size")))
-    placed = spread_slots({slot: size for slot, (size, _) in measured.items()}, shards)
-    slot_map = store_map(spark, placed, measured, version=1).select(F.col("slot").alias("virtual_slot"), "shard")
+    slot_map = next_map(spark, measured, shards, map_folder).select(F.col("slot").alias("virtual_slot"), "shard")
     rows = documents.select(F.struct("*").alias("document"), slot.alias("virtual_slot"))
     joined = rows.join(F.broadcast(slot_map), "virtual_slot")
     kept = [F.col("document")[c].alias(c) for c in documents.columns if c not in ("shard", "virtual_slot")]

@@ -109,6 +109,25 @@ def test_shards_are_even_and_their_places_have_no_gaps(spark, texts):
         assert all(sorted(p) == list(range(len(p))) for p in places.values())
 
 
+def test_a_grown_table_edits_the_stored_slot_map(spark, tmp_path):
+    folder = str(tmp_path / "maps")
+    rows = [(i, sentence(i, 5 + i % 40)) for i in range(12_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def run(n, shards=16):
+        found = sharding.sharded_documents(spark, table.where(F.col("doc_id") < n), shards, folder)
+        return {r["doc_id"]: (r["virtual_slot"], r["shard"], len(r["text"])) for r in found.collect()}
+
+    first, second, third = run(9_000), run(12_000), run(12_000, shards=17)
+    assert sharding.latest_map(spark, folder)[0] == 3
+    assert all(second[i][0] == first[i][0] for i in first)
+    assert sum(second[i][1] != first[i][1] for i in first) < len(first) * 0.05
+    moved = {i for i in second if third[i][1] != second[i][1]}
+    assert len(moved) < len(second) / 17 * 1.3 and sum(third[i][1] == 16 for i in moved) > len(second) / 17 * 0.9
+    held = [sum(size for _, shard, size in second.values() if shard == s) for s in range(16)]
+    assert max(held) < 1.02 * min(held)
+
+
 def test_another_shard_moves_few_slots():
     sizes = {slot: 100 + slot % 7 for slot in range(sharding.SLOTS)}
     before = sharding.spread_slots(sizes, 16)
