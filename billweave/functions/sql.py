@@ -59,6 +59,11 @@ def period_from_path_sql(expr: str) -> str:
     return f"CASE WHEN {year} <> '' THEN concat(lpad({year}, 4, '0'), '_', lpad({month}, 2, '0')) END"
 
 
+def utc_date_sql(expr: str) -> str:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return f"CAST(to_utc_timestamp({expr}, current_timezone()) AS DATE)"
+
+
 def is_token_or_null_sql(expr: str) -> str:
     """True when a text value is null, empty or an NA-like token (whole value, exact case)."""
     return f"({expr} IS NULL OR {expr} IN ({TOKENS_SQL}))"

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from billweave.functions import period_from_path
 from billweave.operators import accounts as acc
-from billweave.operators import ingest
+from billweave.operators import audit, chargeback, export, ingest
 from billweave.operators import invoices as inv
 from billweave.operators import quality
 from billweave.operators import reports
 from billweave.operators import rollup as roll
+from billweave.operators import trends
 from billweave.operators.rollup import key_missing
-from billweave.schema import CURRENT_TABLE_SCHEMA, LEGACY_TABLE_SCHEMA, InvoiceOptions
-from billweave.session import join_small
+from billweave.schema import CURRENT_TABLE_SCHEMA, KEPT_COLUMNS, LEGACY_TABLE_SCHEMA, TEAM_TAG, InvoiceOptions
+from billweave.session import checkpoint_dir, join_small
 from billweave.sources import reports as raw_reports
 from billweave.sources import tables
 
@@ -47,8 +48,8 @@ class BillingTables:
             for name, schema in RAW_TABLES.items()
         ]
 
-    def line_items(self) -> DataFrame:
-        return ingest.ingest_line_items(self.raw_layouts())
+    def line_items(self, kept: list[str] = KEPT_COLUMNS) -> DataFrame:
+        return ingest.ingest_line_items(self.raw_layouts(), kept)
 
     def dimension(self) -> DataFrame:
         return acc.prepare_accounts(self.table("account_list"))
@@ -105,9 +106,9 @@ def duplicate_line_items(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.duplicate_line_items(BillingTables(spark, folder).table("cur_lines"))
 
 
-def ingest_line_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean line items from both raw layouts."""
-    return BillingTables(spark, folder).line_items()
+def ingest_line_items(spark: SparkSession, folder: str, kept: list[str] = KEPT_COLUMNS) -> DataFrame:
+    """Clean line items from both raw layouts, with the `kept` report columns."""
+    return BillingTables(spark, folder).line_items(kept)
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,6 +317,7 @@ def invoice_cross_check(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice totals from the rollup next to the sums of their invoice lines."""
     t = BillingTables(spark, folder)
     # Both sides read the rollup; it is staged once in the checkpoint folder.
+    checkpoint_dir(spark)
     rollup = t.rollup().checkpoint()
     enriched = acc.enrich_accounts(rollup, t.dimension())
     return reports.invoice_cross_check(rollup, inv.invoice_lines(enriched))
@@ -327,6 +329,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     layouts = t.raw_layouts()
     files = raw_reports.report_files(layouts).withColumn("period", period_from_path(F.col("source_file")))
     # One deduplication feeds every count: the keyed sums are staged once.
+    checkpoint_dir(spark)
     keyed = roll.keyed_sums(ingest.ingest_line_items(layouts)).checkpoint()
     items = keyed.groupBy("tenant", "period").agg(F.sum("line_items").alias("line_items"))
     rollup = roll.rollup_from_keyed(keyed)
@@ -392,3 +395,50 @@ def cost_by_currency(spark: SparkSession, folder: str) -> DataFrame:
 def invoice_lines_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice lines with the currency as one more key, so no line adds amounts of two currencies."""
     return BillingTables(spark, folder).invoice_lines(inv.CURRENCY_OPTIONS)
+
+
+def complete_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines that lose no line item: a missing key is a key value of its own."""
+    return BillingTables(spark, folder).invoice_lines(InvoiceOptions(null_keys="keep"))
+
+
+# Chargeback, trends and audits
+
+
+def team_chargeback(spark: SparkSession, folder: str, tag: str = TEAM_TAG) -> DataFrame:
+    """Each month's whole cost per team, untagged cost spread over the teams that share the account."""
+    return chargeback.team_chargeback(BillingTables(spark, folder).line_items([*KEPT_COLUMNS, tag]), tag)
+
+
+def account_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each account carried which name in the billing export."""
+    return export.account_name_history(BillingTables(spark, folder).table("billing_export"))
+
+
+def reconcile_billing_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing export against usage reports per month, account, product and currency."""
+    t = BillingTables(spark, folder)
+    return export.reconcile_billing_export(t.line_items(), t.table("billing_export"))
+
+
+def daily_cost_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an account spent over three times its four-week average on a product."""
+    return trends.daily_cost_spikes(BillingTables(spark, folder).line_items())
+
+
+def forecast_account_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's expected cost next month, with a back-test on the last month."""
+    checkpoint_dir(spark)
+    return trends.forecast_account_cost(BillingTables(spark, folder).line_items())
+
+
+def double_counted_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost counted more than once because a line item stands in several files of a month."""
+    return audit.double_counted_cost(BillingTables(spark, folder).line_items())
+
+
+def invoice_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant and month, how line-item cost becomes the invoiced total and where the rest went."""
+    t = BillingTables(spark, folder)
+    checkpoint_dir(spark)
+    return audit.invoice_bridge(roll.keyed_sums(t.line_items()).checkpoint(), t.dimension())

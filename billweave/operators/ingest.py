@@ -2,7 +2,7 @@
 
 The steps, in the order that changes results:
 
-1. Keep the configured columns. A discount column the layout lacks becomes
+1. Keep the configured columns (`KEPT_COLUMNS` unless others are named). A discount column the layout lacks becomes
    0, any other absent column the text 'missing'; nulls in present columns
    stay. A layout without the cost or a billing date cannot be conformed.
 2. Remove exact repeats within each (tenant, source_file), over the kept
@@ -18,84 +18,90 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billweave.functions.sql import literal, pad_account_id_sql, period_from_path_sql, q, to_money_sql
 from billweave.schema import (
     ACCOUNT_ID_COLUMNS,
     DISCOUNT_COLUMNS,
     KEPT_COLUMNS,
-    LINE_ITEM_COLUMNS,
-    LINE_ITEM_TYPES,
     MISSING_TEXT,
     MONEY_COLUMNS,
     PERIOD,
     REQUIRED_COLUMNS,
     SOURCE_FILE,
     TENANT,
+    kept_type,
 )
 
 
-def conform_layout(raw: DataFrame) -> DataFrame:
+def conform_layout(raw: DataFrame, kept: list[str] = KEPT_COLUMNS) -> DataFrame:
     """Project one raw layout onto (tenant, source_file, kept columns), defaulting absent ones.
 
     Values keep their stored meaning; integer account ids become decimal text so
     layouts can be unioned (the cast is one-to-one, so repeats stay repeats).
     """
+    unkept = [c for c in REQUIRED_COLUMNS if c not in kept]
+    if unkept:
+        raise ValueError(f"kept columns lack required ones: {unkept}")
     present = set(raw.columns)
     absent_required = [c for c in REQUIRED_COLUMNS if c not in present]
     if absent_required:
         raise ValueError(f"raw report layout lacks required columns: {absent_required}")
     exprs = [q(TENANT), q(SOURCE_FILE)]
-    for c in KEPT_COLUMNS:
+    for c in kept:
         if c in present:
             if c in ACCOUNT_ID_COLUMNS:
                 value = f"CAST({q(c)} AS STRING)"
             elif c in MONEY_COLUMNS or c == "line_item_usage_amount":
                 value = f"CAST({q(c)} AS DOUBLE)"
             else:
-                value = f"CAST({q(c)} AS {LINE_ITEM_TYPES[c].simpleString().upper()})"
+                value = f"CAST({q(c)} AS {kept_type(c).simpleString().upper()})"
         elif c in DISCOUNT_COLUMNS:
             value = "CAST(0 AS DOUBLE)"
-        elif c == "line_item_usage_amount":
-            value = "CAST(NULL AS DOUBLE)"
+        elif kept_type(c) != T.StringType():
+            value = f"CAST(NULL AS {kept_type(c).simpleString().upper()})"
         else:
             value = literal(MISSING_TEXT)
         exprs.append(f"{value} AS {q(c)}")
     return raw.selectExpr(*exprs)
 
 
-def dedup_within_file(rows: DataFrame) -> DataFrame:
+def dedup_within_file(rows: DataFrame, kept: list[str] = KEPT_COLUMNS) -> DataFrame:
     """One row per distinct row within each (tenant, source_file); nulls equal."""
-    return rows.dropDuplicates([TENANT, SOURCE_FILE, *KEPT_COLUMNS])
+    return rows.dropDuplicates([TENANT, SOURCE_FILE, *kept])
 
 
-def finish_line_items(rows: DataFrame) -> DataFrame:
+def finish_line_items(rows: DataFrame, kept: list[str] = KEPT_COLUMNS) -> DataFrame:
     """Pad account ids, type money (NaN as null) and add the billing month."""
     exprs = [q(TENANT), q(SOURCE_FILE), f"{period_from_path_sql(q(SOURCE_FILE))} AS {q(PERIOD)}"]
-    for c in KEPT_COLUMNS:
+    for c in kept:
         if c in ACCOUNT_ID_COLUMNS:
             exprs.append(f"{pad_account_id_sql(q(c))} AS {q(c)}")
         elif c in MONEY_COLUMNS:
             exprs.append(f"{to_money_sql(q(c))} AS {q(c)}")
         else:
-            exprs.append(f"CAST({q(c)} AS {LINE_ITEM_TYPES[c].simpleString().upper()}) AS {q(c)}")
+            exprs.append(f"CAST({q(c)} AS {kept_type(c).simpleString().upper()}) AS {q(c)}")
     return rows.selectExpr(*exprs)
 
 
-def conformed_rows(layouts: list[DataFrame]) -> DataFrame:
+def conformed_rows(layouts: list[DataFrame], kept: list[str] = KEPT_COLUMNS) -> DataFrame:
     """All layouts conformed and unioned, before deduplication."""
     out = None
     for raw in layouts:
-        part = conform_layout(raw)
+        part = conform_layout(raw, kept)
         out = part if out is None else out.unionByName(part)
     if out is None:
         raise ValueError("no raw report layout given")
     return out
 
 
-def ingest_line_items(layouts: list[DataFrame]) -> DataFrame:
-    """Clean line items from raw rows of one or more layouts."""
-    return finish_line_items(dedup_within_file(conformed_rows(layouts))).select(*LINE_ITEM_COLUMNS)
+def ingest_line_items(layouts: list[DataFrame], kept: list[str] = KEPT_COLUMNS) -> DataFrame:
+    """Clean line items from raw rows of one or more layouts, with the `kept` report columns.
+
+    Rows that differ only in columns that aren't kept are repeats.
+    """
+    return finish_line_items(dedup_within_file(conformed_rows(layouts, kept), kept), kept)
 
 
 def ingest_counts(layouts: list[DataFrame]) -> DataFrame:
@@ -249,21 +255,27 @@ PERIOD_SQL = (
     f"lpad(regexp_extract(source_file, '{_PATH_RE}', 2), 2, '0')"
 )
 
-LINE_ITEMS_CTE = f"""
+def line_items_cte(kept: list[str]) -> str:
+    """DuckDB common table expressions up to `line_items`, with the `kept` columns."""
+    current = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" if c in ACCOUNT_ID_COLUMNS else c for c in kept)
+    return f"""
 raw_kept AS (
-    SELECT tenant, source_file, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" if c in ACCOUNT_ID_COLUMNS else c for c in KEPT_COLUMNS)}
+    SELECT tenant, source_file, {current}
     FROM cur_lines
     UNION ALL
-    SELECT tenant, source_file, {", ".join(_legacy_column_sql(c) for c in KEPT_COLUMNS)}
+    SELECT tenant, source_file, {", ".join(_legacy_column_sql(c) for c in kept)}
     FROM cur_lines_legacy
 ),
 deduped AS (SELECT DISTINCT * FROM raw_kept),
 line_items AS (
     SELECT tenant, source_file, {PERIOD_SQL} AS period,
-           {", ".join(_finished_column_sql(c) for c in KEPT_COLUMNS)}
+           {", ".join(_finished_column_sql(c) for c in kept)}
     FROM deduped
 )"""
 
+
+LINE_ITEMS_CTE = line_items_cte(KEPT_COLUMNS)
+
 LINE_ITEMS_SQL = f"WITH {LINE_ITEMS_CTE}\nSELECT * FROM line_items"
 
 INGEST_COUNTS_SQL = f"""

@@ -81,6 +81,9 @@ LINE_ITEM_TYPES.update({c: MONEY for c in MONEY_COLUMNS})
 
 LINE_ITEM_COLUMNS = [TENANT, SOURCE_FILE, PERIOD, *KEPT_COLUMNS]
 
+# The column of the tag that names the team a resource belongs to; kept only where asked for.
+TEAM_TAG = "resource_tags_user_team"
+
 # The keys of the monthly rollup: a plain GROUP BY, not SQL ROLLUP.
 ROLLUP_KEYS = [
     "bill_invoice_id",
@@ -157,6 +160,15 @@ RAW_REPORT_SCHEMA = T.StructType(
     ]
 )
 
+
+
+def kept_type(column: str) -> T.DataType:
+    """The type of a kept column after ingest; a further kept column has its report type, or text."""
+    if column in LINE_ITEM_TYPES:
+        return LINE_ITEM_TYPES[column]
+    return RAW_REPORT_SCHEMA[column].dataType if column in RAW_REPORT_SCHEMA.fieldNames() else T.StringType()
+
+
 # Columns every stored raw row carries besides the report's own.
 RAW_PATH_FIELDS = [
     T.StructField(TENANT, T.StringType()),

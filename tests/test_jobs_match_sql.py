@@ -7,7 +7,7 @@ import os
 import pytest
 
 from billweave import jobs
-from billweave.operators import accounts, ingest, invoices, quality, reports, rollup
+from billweave.operators import accounts, audit, chargeback, export, ingest, invoices, quality, reports, rollup, trends
 from billweave.plans import incremental, run
 from billweave.plans import jobs as stored_jobs
 from billweave.sources import reports as raw_reports
@@ -70,6 +70,12 @@ CASES = {
     "validate_against_profile": (jobs.validate_against_profile, quality.VALIDATE_AGAINST_PROFILE_SQL),
     "invoice_lines_by_currency": (jobs.invoice_lines_by_currency, invoices.INVOICE_LINES_BY_CURRENCY_SQL),
     "cost_by_currency": (jobs.cost_by_currency, reports.COST_BY_CURRENCY_SQL),
+    "team_chargeback": (jobs.team_chargeback, chargeback.TEAM_CHARGEBACK_SQL),
+    "account_name_history": (jobs.account_name_history, export.ACCOUNT_NAME_HISTORY_SQL),
+    "reconcile_billing_export": (jobs.reconcile_billing_export, export.RECONCILE_BILLING_EXPORT_SQL),
+    "daily_cost_spikes": (jobs.daily_cost_spikes, trends.DAILY_COST_SPIKES_SQL),
+    "double_counted_cost": (jobs.double_counted_cost, audit.DOUBLE_COUNTED_COST_SQL),
+    "invoice_bridge": (jobs.invoice_bridge, audit.INVOICE_BRIDGE_SQL),
 }
 
 
@@ -134,6 +140,11 @@ ODD_CASES = [
     "account_present",
     "expect_not_null",
     "expect_between",
+    "team_chargeback",
+    "account_name_history",
+    "reconcile_billing_export",
+    "daily_cost_spikes",
+    "double_counted_cost",
 ]
 
 
