@@ -198,9 +198,7 @@ def refresh_periods(
     ]
     files = incremental.raw_files(chosen).checkpoint()
     items = ingest_line_items(chosen)
-    for stage in ("rollup", "enriched"):
-        store.forget_periods(named, stage)
-    store.forget_staged_periods(named)
+    store.forget_periods(named, ["line_items", "rollup", "enriched"])
     for stage in STAGE_KEYS:
         store.clear_periods(stage, periods, store.schema(stage))
 

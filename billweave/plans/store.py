@@ -10,11 +10,14 @@ Layout under one root folder (any Hadoop file system URI):
     invoices/tenant=T/period=P/                   invoice lines
     manifests/staged_files/                       one row per staged raw file
     manifests/finished_periods/                   one row per (tenant, stage, period)
+    manifests/removed_periods/                    months whose earlier records no longer count
 
 Stages are written with dynamic partition overwrite, so a run replaces exactly
 the partitions it produces and a retried task or job leaves the same result.
 Manifests are appended after the data they describe: a run that stops between
-the two simply redoes that work next time.
+the two simply redoes that work next time. Nothing in a manifest is ever
+rewritten: a refresh appends which months' records end, so a run that stops at
+any moment leaves the records of all other months as they were.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import types as T
 from billweave.functions import month_file, period_from_path, staged_name
 from billweave.plans.shapes import stage_schemas
 from billweave.schema import PERIOD, SOURCE_FILE, TENANT
+from billweave.session import join_small
 
 STAGED_MANIFEST_SCHEMA = T.StructType(
     [
@@ -49,6 +53,15 @@ PERIOD_MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+REMOVED_MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("tenant", T.StringType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("period", T.StringType()),
+        T.StructField("removed_at", T.TimestampType()),
+    ]
+)
+
 PERIOD_STAGES = ("dropped_rows", "rollup", "enriched", "invoices")
 
 
@@ -95,10 +108,24 @@ class StageStore:
         return reader.parquet(path)
 
     def staged_manifest(self) -> DataFrame:
-        return self._read("manifests/staged_files", STAGED_MANIFEST_SCHEMA)
+        """Entries of staged files that still count."""
+        entries = self._read("manifests/staged_files", STAGED_MANIFEST_SCHEMA)
+        keyed = entries.withColumns({PERIOD: period_from_path(F.col(SOURCE_FILE)), "stage": F.lit("line_items")})
+        return self._still_counting(keyed).select(*entries.columns)
 
     def period_manifest(self) -> DataFrame:
-        return self._read("manifests/finished_periods", PERIOD_MANIFEST_SCHEMA)
+        """Entries of finished months that still count."""
+        entries = self._read("manifests/finished_periods", PERIOD_MANIFEST_SCHEMA)
+        return self._still_counting(entries).select(*entries.columns)
+
+    def _still_counting(self, entries: DataFrame) -> DataFrame:
+        """Entries written after the last removal of their tenant, stage and month."""
+        if not path_exists(self.spark, self.path("manifests/removed_periods")):
+            return entries
+        keys = [TENANT, "stage", PERIOD]
+        removed = self._read("manifests/removed_periods", REMOVED_MANIFEST_SCHEMA)
+        last = removed.groupBy(*keys).agg(F.max("removed_at").alias("removed_at"))
+        return join_small(entries, last, keys).where("removed_at IS NULL OR written_at > removed_at")
 
     def stage(self, name: str) -> DataFrame:
         """A stored stage, with its columns in declared order."""
@@ -172,29 +199,15 @@ class StageStore:
         )
         entries.write.mode("append").parquet(self.path("manifests/finished_periods"))
 
-    def forget_periods(self, periods: DataFrame, stage: str) -> None:
-        """Drop manifest entries of the given periods for one stage.
+    def forget_periods(self, periods: DataFrame, stages: list[str]) -> None:
+        """End all records of the given (tenant, period) rows for these stages, in one append.
 
-        The manifest is small; it is rewritten through a checkpointed copy, so
-        the new version never reads the files it replaces.
+        The stage "line_items" stands for the months' staged files.
         """
-        manifest = self.period_manifest()
-        kept = manifest.join(
-            periods.select(TENANT, PERIOD).withColumn("stage", F.lit(stage)),
-            [TENANT, "stage", PERIOD],
-            "left_anti",
-        ).checkpoint()
-        kept.write.mode("overwrite").parquet(self.path("manifests/finished_periods"))
-
-    def forget_staged_periods(self, periods: DataFrame) -> None:
-        """Drop staged-file entries of raw files whose path falls in the given (tenant, period) rows."""
-        manifest = self.staged_manifest()
-        kept = (
-            manifest.withColumn("_period", period_from_path(F.col(SOURCE_FILE)))
-            .join(
-                periods.select(TENANT, F.col(PERIOD).alias("_period")), [TENANT, "_period"], "left_anti"
-            )
-            .drop("_period")
-            .checkpoint()
+        ended = periods.select(
+            TENANT,
+            F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage"),
+            PERIOD,
+            F.current_timestamp().alias("removed_at"),
         )
-        kept.write.mode("overwrite").parquet(self.path("manifests/staged_files"))
+        ended.coalesce(1).write.mode("append").parquet(self.path("manifests/removed_periods"))

@@ -293,3 +293,26 @@ def test_a_line_without_a_product_is_counted_or_kept(spark):
     keeping = StageStore(spark, new_work_dir(spark, "test-store"))
     lines = run.billing_run(keeping, [raw], names, InvoiceOptions(null_keys="keep"))
     assert {(r["product_product_name"], r["total"]) for r in lines.collect()} == {("Compute", 2), (None, 3)}
+
+
+def test_a_refresh_never_rewrites_records_of_other_months(spark, monkeypatch):
+    store = StageStore(spark, new_work_dir(spark, "test-store"))
+    raw = [base_raw(spark)]
+    run.billing_run(store, raw, account_list(spark))
+    root = local(store.root)
+    before = {**listing(root, "manifests"), **{p: t for p, t in listing(root, "").items() if "period=2022_11" in p}}
+
+    # Stopped right after the month's records were ended, before any data was replaced.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(StageStore, "clear_periods", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            run.refresh_periods(store, raw, account_list(spark), [("acme", "2022_10")])
+    after = listing(root, "")
+    assert all(after[path] == written for path, written in before.items())
+    assert {r["source_file"] for r in store.staged_manifest().collect()} == {NOV1}
+    assert {r["period"] for r in store.period_manifest().collect()} == {"2022_11"}
+
+    lines = run.billing_run(store, raw, account_list(spark))
+    expected = full_lines(raw, account_list(spark))
+    assert sorted(lines.collect()) == sorted(expected.select(*lines.columns).collect())
+    assert store.staged_manifest().count() == 2 and store.period_manifest().count() == 4
