@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from billweave.functions import period_from_path
 from billweave.operators import accounts as acc
-from billweave.operators import audit, chargeback, export, ingest
+from billweave.operators import audit, chargeback, drivers, export, ingest
 from billweave.operators import invoices as inv
 from billweave.operators import quality
 from billweave.operators import reports
@@ -442,3 +442,14 @@ def invoice_bridge(spark: SparkSession, folder: str) -> DataFrame:
     t = BillingTables(spark, folder)
     checkpoint_dir(spark)
     return audit.invoice_bridge(roll.keyed_sums(t.line_items()).checkpoint(), t.dimension())
+
+
+def cost_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why usage cost changed from one month to the next: new and ended usage, quantities, prices."""
+    checkpoint_dir(spark)
+    return drivers.cost_change_drivers(BillingTables(spark, folder).line_items())
+
+
+def daily_accrued_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost per day, each line item's spread over the time it covers."""
+    return drivers.daily_accrued_cost(BillingTables(spark, folder).line_items())

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from billweave import jobs
 from billweave.operators import accounts as acc
-from billweave.operators import audit, chargeback, export, trends
+from billweave.operators import audit, chargeback, drivers, export, trends
 from billweave.operators.ingest import ingest_line_items
 from billweave.operators.rollup import keyed_sums
 from billweave.schema import COST, KEPT_COLUMNS, TEAM_TAG, TENANT
 
+from sqlcheck import duck
 from rows import FILE_1, FILE_2, UTC, accounts, legacy_rows, raw_rows
 
 EXPORT = (
@@ -172,6 +173,48 @@ def test_bridge_parts_hold_every_line_item(spark):
         audit.invoice_bridge(keyed, acc.prepare_accounts(accounts(spark, [(42, "shop"), (42, "store")])))
 
 
+def test_changes_are_split_into_their_drivers(spark):
+    def usage(item_id, month, cost, amount, kind, **other):
+        return line(item_id, cost, line_item_usage_amount=amount, line_item_usage_type=kind, source_file=month_file(month), **other)
+
+    rows = [
+        usage(1, 1, 10.0, 5.0, "hours"), usage(2, 2, 24.0, 8.0, "hours"), usage(3, 1, 3.0, 1.0, "gone"), usage(4, 2, 7.0, 1.0, "fresh"),
+        usage(5, 1, 1.0, None, "flat"), usage(6, 2, 1.5, float("nan"), "flat"), usage(7, 4, 2.0, 1.0, "hours"),
+    ]
+    found = {r["period"]: [float(x) for x in r[5:]] for r in drivers.cost_change_drivers(ingest_line_items([raw_rows(spark, rows)])).collect()}
+    # previous, cost, new, ended, quantity, price, other; March has no rows of its own.
+    assert found == {
+        "2022_02": [14.0, 32.5, 7.0, -3.0, 6.0, 8.0, 0.5],
+        "2022_03": [32.5, 0.0, 0.0, -32.5, 0.0, 0.0, 0.0],
+        "2022_04": [0.0, 2.0, 2.0, 0.0, 0.0, 0.0, 0.0],
+    }
+
+
+def test_cost_falls_on_the_days_it_covers(spark):
+    def at(day, hour=0, month=10):
+        return dt.datetime(2022, month, day, hour, tzinfo=UTC)
+
+    rows = [
+        line(1, 24.0, line_item_usage_start_date=at(30, 12), line_item_usage_end_date=at(1, 12, month=11)),
+        line(2, 5.0, line_item_usage_start_date=at(30), line_item_usage_end_date=at(30)),
+        line(3, None, line_item_usage_start_date=at(3), line_item_usage_end_date=at(4)),
+    ]
+    found = {(r["usage_date"].month, r["usage_date"].day): (r["cost"], r["other_month_cost"])
+             for r in drivers.daily_accrued_cost(ingest_line_items([raw_rows(spark, rows)])).collect()}
+    assert found == {(10, 30): (11.0, 0.0), (10, 31): (12.0, 0.0), (11, 1): (6.0, 6.0), (10, 3): (0.0, 0.0)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_accrued_cost_matches_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    keys = [*drivers.GROUP, "usage_date"]
+    ours, sql = jobs.daily_accrued_cost(spark, path).toPandas(), duck(path, drivers.DAILY_ACCRUED_COST_SQL)
+    both = ours.merge((sql.read_all() if hasattr(sql, "read_all") else sql).to_pandas(), on=keys, how="outer", suffixes=("", "_sql"))
+    assert len(both) == len(ours) > 1000
+    for c in ("cost", "other_month_cost"):
+        assert (both[c] - both[f"{c}_sql"]).abs().max() < 1e-6
+
+
 def test_complete_lines_lose_no_charge(spark, sf001):
     complete, usual = jobs.complete_invoice_lines(spark, sf001), jobs.invoice_lines(spark, sf001)
     charged = jobs.lines_by_item_types(spark, sf001, ["Usage", "Fee"]).agg(F.sum(COST)).first()[0]

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from billweave import jobs
-from billweave.operators import accounts, audit, chargeback, export, ingest, invoices, quality, reports, rollup, trends
+from billweave.operators import accounts, audit, chargeback, drivers, export, ingest, invoices, quality, reports, rollup, trends
 from billweave.plans import incremental, run
 from billweave.plans import jobs as stored_jobs
 from billweave.sources import reports as raw_reports
@@ -76,6 +76,7 @@ CASES = {
     "daily_cost_spikes": (jobs.daily_cost_spikes, trends.DAILY_COST_SPIKES_SQL),
     "double_counted_cost": (jobs.double_counted_cost, audit.DOUBLE_COUNTED_COST_SQL),
     "invoice_bridge": (jobs.invoice_bridge, audit.INVOICE_BRIDGE_SQL),
+    "cost_change_drivers": (jobs.cost_change_drivers, drivers.COST_CHANGE_DRIVERS_SQL),
 }
 
 
@@ -145,6 +146,7 @@ ODD_CASES = [
     "reconcile_billing_export",
     "daily_cost_spikes",
     "double_counted_cost",
+    "cost_change_drivers",
 ]
 
 
