@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from billweave.functions import period_from_path
 from billweave.operators import accounts as acc
-from billweave.operators import audit, chargeback, drivers, export, ingest
+from billweave.operators import audit, chargeback, commitments, drivers, export, ingest
 from billweave.operators import invoices as inv
 from billweave.operators import quality
 from billweave.operators import reports
 from billweave.operators import rollup as roll
-from billweave.operators import trends
+from billweave.operators import team_tags, trends
 from billweave.operators.rollup import key_missing
 from billweave.schema import CURRENT_TABLE_SCHEMA, KEPT_COLUMNS, LEGACY_TABLE_SCHEMA, TEAM_TAG, InvoiceOptions
 from billweave.session import checkpoint_dir, join_small
@@ -453,3 +453,15 @@ def cost_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
 def daily_accrued_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Cost per day, each line item's spread over the time it covers."""
     return drivers.daily_accrued_cost(BillingTables(spark, folder).line_items())
+
+
+def commitment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payer and product, the daily spend commitment that would have made last year's usage cheapest."""
+    checkpoint_dir(spark)
+    return commitments.commitment_plan(BillingTables(spark, folder).line_items())
+
+
+def suggest_team_tags(spark: SparkSession, folder: str, tag: str = TEAM_TAG) -> DataFrame:
+    """The team each untagged line item probably belongs to, with a test on the last month."""
+    checkpoint_dir(spark)
+    return team_tags.suggest_team_tags(BillingTables(spark, folder).line_items([*KEPT_COLUMNS, tag, team_tags.RESOURCE]), tag)

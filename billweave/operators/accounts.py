@@ -7,10 +7,10 @@ shuffled for enrichment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billweave.functions import pad_account_id
+from billweave.functions import null_if_token, pad_account_id
 from billweave.functions.sql import pad_account_id_sql
 from billweave.operators import rollup as rollup_sql
 from billweave.schema import PAYER_ID, USAGE_ID
@@ -147,6 +147,45 @@ def export_account_renames(export: DataFrame) -> DataFrame:
     )
 
 
+def complete_account_list(reports: DataFrame, account_list: DataFrame, export: DataFrame) -> DataFrame:
+    """One row per account known anywhere, with at most one name, so that enrichment accepts it.
+
+    `reports` are raw report rows with payer and usage account ids. The kept list's name
+    holds where it is the only one (source 'list'). Otherwise the billing export's latest
+    name counts ('export'), then the first of the kept list's names in order ('conflict').
+    An account without any name stays, with a null name ('none'). Null and empty ids are
+    left out; null, empty and NA-like names don't count.
+    """
+
+    def known(rows: DataFrame, account: Column, listed: Column, exported: Column, since: Column) -> DataFrame:
+        found = rows.select(
+            account.cast("string").alias("account_id"),
+            null_if_token(listed).alias("listed"),
+            null_if_token(exported).alias("exported"),
+            since.cast("timestamp").alias("since"),
+        )
+        return found.where("account_id <> ''").withColumn("account_id", pad_account_id(F.col("account_id"))).distinct()
+
+    nothing, start = F.lit(None).cast("string"), F.col("billing_period_start")
+    ids = reports.select(F.explode(F.array(F.col(PAYER_ID), F.col(USAGE_ID))).alias("id"))
+    rows = (
+        known(ids, F.col("id"), nothing, nothing, nothing)
+        .unionByName(known(account_list, F.col("account_id"), F.col("name"), nothing, nothing))
+        .unionByName(known(export, F.col("payer_account_id"), nothing, F.col("payer_account_name"), start))
+        .unionByName(known(export, F.col("linked_account_id"), nothing, F.col("linked_account_name"), start))
+    )
+    latest_first = F.struct((-F.unix_micros("since")).alias("age"), F.col("exported").alias("name"))
+    names = rows.groupBy("account_id").agg(
+        F.min("listed").alias("first"), F.max("listed").alias("last"), F.min(F.when(F.col("exported").isNotNull(), latest_first)).alias("export")
+    )
+    return names.selectExpr(
+        "account_id",
+        "CASE WHEN first = last THEN first ELSE coalesce(export.name, first) END AS name",
+        "CASE WHEN first = last THEN 'list' WHEN export IS NOT NULL THEN 'export' "
+        "WHEN first IS NOT NULL THEN 'conflict' ELSE 'none' END AS source",
+    )
+
+
 # Equivalent SQL (DuckDB dialect) over `account_list` and `billing_export`; the
 # enriched rollup builds on the rollup's common table expression.
 _PAD_SQL = "lpad({c}, CAST(greatest(12, length({c})) AS INTEGER), '0')"
@@ -198,3 +237,23 @@ WITH pairs AS (
 SELECT linked_account_id, list_sort(list(DISTINCT name)) AS names,
        min(billing_period_start) AS first_period, max(billing_period_start) AS last_period
 FROM pairs GROUP BY linked_account_id HAVING count(DISTINCT name) > 1"""
+
+COMPLETE_ACCOUNT_LIST_SQL = f"""
+WITH known AS (
+    SELECT CAST(account_id AS VARCHAR) AS id, {rollup_sql.null_token_sql("name")} AS listed, NULL AS exported, NULL AS since FROM account_list
+    UNION ALL SELECT payer_account_id, NULL, {rollup_sql.null_token_sql("payer_account_name")}, billing_period_start FROM billing_export
+    UNION ALL SELECT linked_account_id, NULL, {rollup_sql.null_token_sql("linked_account_name")}, billing_period_start FROM billing_export
+    UNION ALL SELECT bill_payer_account_id, NULL, NULL, NULL FROM cur_lines
+    UNION ALL SELECT line_item_usage_account_id, NULL, NULL, NULL FROM cur_lines
+    UNION ALL SELECT CAST(bill_payer_account_id AS VARCHAR), NULL, NULL, NULL FROM cur_lines_legacy
+    UNION ALL SELECT CAST(line_item_usage_account_id AS VARCHAR), NULL, NULL, NULL FROM cur_lines_legacy
+),
+padded AS (SELECT {_PAD_SQL.format(c="id")} AS account_id, * FROM known WHERE id <> ''),
+listed AS (SELECT account_id, count(DISTINCT listed) AS names, min(listed) AS name FROM padded GROUP BY ALL),
+exported AS (
+    SELECT account_id, exported AS name FROM padded WHERE exported IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY since DESC, exported) = 1
+)
+SELECT account_id, CASE WHEN names = 1 THEN l.name ELSE coalesce(e.name, l.name) END AS name,
+       CASE WHEN names = 1 THEN 'list' WHEN e.name IS NOT NULL THEN 'export' WHEN names > 1 THEN 'conflict' ELSE 'none' END AS source
+FROM listed l LEFT JOIN exported e USING (account_id)"""

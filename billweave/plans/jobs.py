@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from billweave.jobs import BillingTables
 from billweave.operators import accounts as acc
 from billweave.operators.accounts import check_dimension, enrich_accounts
+from billweave.operators.ingest import conformed_rows
 from billweave.operators.invoices import invoice_lines
+from billweave.operators.repair import repair_line_items as repaired
 from billweave.operators.rollup import monthly_rollup
 from billweave.plans import incremental, run
 from billweave.plans.store import StageStore
@@ -82,6 +84,25 @@ def append_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ACCOUNT_LIST_SCHEMA).parquet(target)
 
 
+def complete_account_list(spark: SparkSession, folder: str) -> DataFrame:
+    """One name per account from all tables, stored as a dimension that enrichment accepts."""
+    t = BillingTables(spark, folder)
+    store = StageStore(spark, new_work_dir(spark, "complete-accounts"))
+    store.write_dimension(acc.complete_account_list(conformed_rows(t.raw_layouts()), t.table("account_list"), t.table("billing_export")))
+    dimension = spark.read.parquet(store.path("dimension"))
+    check_dimension(dimension)
+    return dimension
+
+
+def repair_line_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Line items with missing invoice ids and product names filled in, stored by month for the rollup."""
+    checkpoint_dir(spark)
+    rows = repaired(BillingTables(spark, folder).line_items())
+    store = StageStore(spark, new_work_dir(spark, "repaired-store"))
+    store.write_partitions(rows, "line_items", ["tenant", "period"])
+    return spark.read.schema(rows.schema).parquet(store.path("line_items")).select(*rows.columns)
+
+
 def billing_run(spark: SparkSession, folder: str) -> DataFrame:
     """A full run into a fresh store; returns the stored invoice lines."""
     t = BillingTables(spark, folder)

@@ -15,6 +15,7 @@ stops a file that lands again under the same name from being staged twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,16 @@ def read_landing(
     )
 
 
-def stage_batch(store: StageStore, batch: DataFrame) -> None:
-    """Ingest one micro-batch of conformed raw rows into the store and record its files."""
+def rows_of_new_files(store: StageStore, batch: DataFrame) -> DataFrame:
+    """The rows of a micro-batch whose files the store has not recorded yet."""
     named = batch.withColumn("output_name", staged_name(F.col(SOURCE_FILE)))
     done = store.staged_manifest().select(TENANT, "output_name").distinct()
-    fresh = named.join(done, [TENANT, "output_name"], "left_anti").drop("output_name")
+    return named.join(done, [TENANT, "output_name"], "left_anti").drop("output_name")
+
+
+def stage_batch(store: StageStore, batch: DataFrame) -> None:
+    """Ingest one micro-batch of conformed raw rows into the store and record its files."""
+    fresh = rows_of_new_files(store, batch)
     files = fresh.select(TENANT, SOURCE_FILE).distinct().checkpoint()
     if files.isEmpty():
         return
@@ -82,13 +88,15 @@ def start_line_item_stream(
     checkpoint_location: str,
     available_now: bool = True,
     max_files_per_trigger: int = FILES_PER_BATCH,
+    take_batch: Callable[[StageStore, DataFrame], None] = stage_batch,
 ) -> StreamingQuery:
     """Start one stream over all landing folders, staging line items into the store.
 
     Each folder is read with its own layout and conformed to the kept columns,
     and the streams are unioned, so one writer owns the store and its manifest.
     With `available_now` the stream takes every file present and stops;
-    otherwise it keeps running and takes files as they land.
+    otherwise it keeps running and takes files as they land. `take_batch` is what
+    happens to each micro-batch of conformed rows.
     """
     checkpoint_dir(spark)
     store = StageStore(spark, store_root)
@@ -96,7 +104,7 @@ def start_line_item_stream(
     for folder in folders:
         conformed = conform_layout(read_landing(spark, folder, max_files_per_trigger))
         rows = conformed if rows is None else rows.unionByName(conformed)
-    writer = rows.writeStream.foreachBatch(lambda batch, _id: stage_batch(store, batch)).option(
+    writer = rows.writeStream.foreachBatch(lambda batch, _id: take_batch(store, batch)).option(
         "checkpointLocation", checkpoint_location
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from billweave import jobs
-from billweave.operators import accounts, audit, chargeback, drivers, export, ingest, invoices, quality, reports, rollup, trends
+from billweave.operators import accounts, audit, chargeback, commitments, drivers, export, ingest, invoices, quality, repair, reports, rollup, trends
 from billweave.plans import incremental, run
 from billweave.plans import jobs as stored_jobs
 from billweave.sources import reports as raw_reports
@@ -77,6 +77,9 @@ CASES = {
     "double_counted_cost": (jobs.double_counted_cost, audit.DOUBLE_COUNTED_COST_SQL),
     "invoice_bridge": (jobs.invoice_bridge, audit.INVOICE_BRIDGE_SQL),
     "cost_change_drivers": (jobs.cost_change_drivers, drivers.COST_CHANGE_DRIVERS_SQL),
+    "commitment_plan": (jobs.commitment_plan, commitments.COMMITMENT_PLAN_SQL),
+    "complete_account_list": (stored_jobs.complete_account_list, accounts.COMPLETE_ACCOUNT_LIST_SQL),
+    "repair_line_items": (stored_jobs.repair_line_items, repair.REPAIR_LINE_ITEMS_SQL),
 }
 
 
@@ -147,6 +150,9 @@ ODD_CASES = [
     "daily_cost_spikes",
     "double_counted_cost",
     "cost_change_drivers",
+    "commitment_plan",
+    "complete_account_list",
+    "repair_line_items",
 ]
 
 
