@@ -37,7 +37,6 @@ from billweave.llm.storage import store
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 LINE_IN_ROLE = "<|im_line|>"
 LEARNT_ROLE = "assistant"
-FIRST_MESSAGE_PARTS = 1000
 
 
 def escape(text: str) -> str:
@@ -98,10 +97,10 @@ def reply_paths(spark: SparkSession, messages: DataFrame, branches: int | None)
     `branches` is how many paths to keep per tree, best average score first; None keeps all.
     """
     nodes = messages.select("message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
-    # First messages have no parent to look up, so they are spread over the join instead of meeting under one null key.
-    part = F.when(F.col("parent_id").isNull(), F.pmod(F.xxhash64("message_id"), F.lit(FIRST_MESSAGE_PARTS))).otherwise(0)
-    known = nodes.select(F.col("message_id").alias("known_id"), F.lit(0).cast("long").alias("known_part"))
-    linked = nodes.withColumn("part", part).join(known, F.expr("parent_id = known_id AND part = known_part"), "left")
+    known = nodes.select(F.col("message_id").alias("known_id"))
+    replies = nodes.where("parent_id is not null").join(known, F.expr("parent_id = known_id"), "left")
+    # First messages stay out of the join, where they would meet under one null key.
+    linked = replies.unionByName(nodes.where("parent_id is null"), allowMissingColumns=True)
     # up: the ancestor `2**round` steps above, if any; top, total, size: of the path so far.
     reach = store(
         spark,
