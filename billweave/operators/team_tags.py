@@ -10,9 +10,7 @@ from billweave.session import join_small
 
 RESOURCE = "line_item_resource_id"
 # What a line item shares with tagged ones, from the strongest hint to the weakest.
-HINTS = {"by_resource": [TENANT, RESOURCE, "part"], "by_account": [TENANT, USAGE_ID], "by_tenant": [TENANT]}
-# Line items without a resource have nothing to look up there; they are spread over this many parts of the join.
-PARTS = 1000
+HINTS = {"by_resource": [TENANT, RESOURCE], "by_account": [TENANT, USAGE_ID], "by_tenant": [TENANT]}
 
 
 def most_frequent(lines: str) -> Column:
@@ -39,16 +37,19 @@ def suggest_team_tags(line_items: DataFrame, tag: str = TEAM_TAG) -> DataFrame:
     rows = line_items.withColumns(filled)
     counts = rows.groupBy(TENANT, USAGE_ID, RESOURCE, PERIOD, "team").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
     last = counts.groupBy(TENANT).agg(F.max(PERIOD).alias("last_period")).checkpoint()
-    tagged = join_small(counts.where("team IS NOT NULL"), last, TENANT).withColumns(
-        {"earlier": F.when(F.col(PERIOD) < F.col("last_period"), F.col("lines")).otherwise(0), "part": F.lit(0)}
-    )
+    earlier = F.when(F.col(PERIOD) < F.col("last_period"), F.col("lines")).otherwise(0)
+    tagged = join_small(counts.where("team IS NOT NULL"), last, TENANT).withColumn("earlier", earlier)
 
-    part = F.when(F.col(RESOURCE).isNull(), F.pmod(F.xxhash64("identity_line_item_id", SOURCE_FILE), F.lit(PARTS)).cast("int")).otherwise(0)
-    asked = join_small(rows, last, TENANT).where((F.col("team").isNull()) | (F.col(PERIOD) == F.col("last_period"))).withColumn("part", part)
+    asked = join_small(rows, last, TENANT).where(F.col("team").isNull() | (F.col(PERIOD) == F.col("last_period")))
     for hint, keys in HINTS.items():
         per_team = tagged.dropna(subset=keys).groupBy(*keys, "team").agg(F.sum("lines").alias("lines"), F.sum("earlier").alias("earlier"))
         best = per_team.groupBy(*keys).agg(F.struct(most_frequent("lines"), most_frequent("earlier")).alias(hint))
-        asked = asked.join(best, keys, "left") if hint == "by_resource" else join_small(asked, best, keys)
+        if hint == "by_resource":
+            # Line items without a resource stay out of the join, where they would meet under one null key.
+            with_resource, without = asked.where(F.col(RESOURCE).isNotNull()), asked.where(F.col(RESOURCE).isNull())
+            asked = with_resource.join(best, keys, "left").unionByName(without, allowMissingColumns=True)
+        else:
+            asked = join_small(asked, best, keys)
 
     is_test = F.col("team").isNotNull()
     team, confidence = F.lit(None).cast("string"), F.lit(0.0)
