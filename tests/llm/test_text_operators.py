@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from billweave.llm import ball_tree, decontamination, html_text, licenses, mixing, ngram_join, repeats, reply_trees, sharding, toxicity
+from billweave.llm import ball_tree, decontamination, html_text, jobs, licenses, mixing, ngram_join, repeats, reply_trees, sharding, toxicity
 
 WORDS = "able baker charlie delta echo foxtrot golf hotel india juliet kilo lima mike november oscar papa".split()
 
@@ -76,6 +76,16 @@ def test_repeated_passages_match_brute_force(spark, texts, monkeypatch, crowded)
     assert Counter(map(tuple, repeats.without_repeats(spark, texts).collect())) == expected
 
 
+def test_texts_without_their_repeated_passages_are_returned(spark, tmp_path):
+    # Made-up texts: the last byte before the shared passage is the same, so the cut falls inside a character.
+    passage = sentence(2, 90)
+    rows = [(1, f"first é{passage}"), (2, f"second ©{passage} end"), (3, "all its own"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in jobs.repeated_passages(spark, str(tmp_path)).collect()}
+    assert {d: r["text"] for d, r in found.items()} == {1: "first \ufffd", 2: "second \ufffd end", 3: "all its own", 4: ""}
+    assert found[1]["kept_sha256"] == hashlib.sha256(b"first \xc3").hexdigest()
+
+
 def test_contained_items_are_found_in_long_texts(spark, texts):
     passage, other = sentence(2, 90), sentence(77, 40)
     items = spark.createDataFrame([(1, passage), (2, other), (3, None), (4, "too short")], "item_id long, text string")
