@@ -68,8 +68,12 @@ def conform_layout(raw: DataFrame, kept: list[str] = KEPT_COLUMNS) -> DataFrame:
 
 
 def dedup_within_file(rows: DataFrame, kept: list[str] = KEPT_COLUMNS) -> DataFrame:
-    """One row per distinct row within each (tenant, source_file); nulls equal."""
-    return rows.dropDuplicates([TENANT, SOURCE_FILE, *kept])
+    """One row per distinct row within each (tenant, source_file); nulls equal.
+
+    Rows are compared as one struct, which Spark groups faster than as many single keys.
+    """
+    whole = F.struct(TENANT, SOURCE_FILE, *kept).alias("line_item")
+    return rows.select(whole).distinct().select("line_item.*")
 
 
 def finish_line_items(rows: DataFrame, kept: list[str] = KEPT_COLUMNS) -> DataFrame:

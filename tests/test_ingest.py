@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billweave.functions import pad_account_id, period_from_path, period_from_staged_name, staged_name
-from billweave.operators.ingest import conform_layout, duplicate_line_items, ingest_counts, ingest_line_items
+from billweave.operators.ingest import conform_layout, dedup_within_file, duplicate_line_items, ingest_counts, ingest_line_items
 from billweave.schema import LINE_ITEM_COLUMNS
 from billweave.sources.reports import scan_raw_reports
 
@@ -46,6 +46,16 @@ def test_repeats_removed_per_file_only(spark):
     assert counts[FILE_2] == (1, 1, 0)
 
 
+def test_equal_zeros_nans_and_nulls_are_repeats(spark):
+    # Made-up costs: zeros of either sign are equal, and so are two NaN or two nulls.
+    costs = [0.0, -0.0, math.nan, math.nan, None, None, 1.0]
+    rows = conform_layout(raw_rows(spark, [{"line_item_unblended_cost": c} for c in costs]))
+    single = dedup_within_file(rows)
+    found = [r["line_item_unblended_cost"] for r in single.collect()]
+    assert single.columns == rows.columns
+    assert sorted(map(str, found)) == ["0.0", "1.0", "None", "nan"]
+
+
 def test_padding_never_truncates_and_marks_missing(spark):
     df = spark.createDataFrame([("42",), ("1234567890123",), (None,)], "i string")
     got = [r[0] for r in df.select(pad_account_id(F.col("i"))).collect()]
