@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from billweave import jobs
+from billweave.sources.reports import report_periods
 
 
 def plan_of(df) -> str:
@@ -47,6 +48,17 @@ def test_month_filter_is_pushed_to_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(tenant), EqualTo(tenant,orion)]" in plan
 
 
+def test_last_month_skips_other_files_in_the_scan(spark, sf001):
+    plan = plan_of(jobs.scan_period(spark, sf001, "orion", "last"))
+    assert "GreaterThanOrEqual(source_file,year=" in plan and "LessThanOrEqual(source_file,year=" in plan
+
+
+def test_months_are_worked_out_once_per_file(spark, sf001):
+    tree = plan_of(report_periods(jobs.BillingTables(spark, sf001).raw_layouts()))
+    first = next(part for part in tree.split("\n\n") if "HashAggregate" in part.split("\n")[0] and "Keys" in part)
+    assert "regexp_extract" not in first and "source_file" in first
+
+
 def test_invoice_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(jobs.invoice_detail(spark, sf001, {"bill_invoice_id": "1000090314"}))
     assert "EqualTo(bill_invoice_id,1000090314)" in plan

@@ -133,6 +133,30 @@ def test_scan_of_one_file(spark):
     assert [r["identity_line_item_id"] for r in first.collect()] == ["c"]
 
 
+def test_scan_of_a_month_whose_paths_lie_among_others(spark):
+    from billweave.sources.reports import scan_period
+
+    # Made-up paths: the last month is written in two ways, and in text order another month lies between them.
+    paths = ["year=2022/month=09/CUR-00001.snappy.parquet", "year=2022/month=1/CUR-00001.snappy.parquet",
+             "year=2022/month=9/CUR-00001.snappy.parquet", "year=2022/month=9/CUR-00001.snappy.parquet"]
+    rows = [{"identity_line_item_id": str(i), "source_file": path} for i, path in enumerate(paths)]
+    other = {"identity_line_item_id": "other", "tenant": "else", "source_file": "year=2023/month=1/CUR-00001.snappy.parquet"}
+    raw = raw_rows(spark, [*rows, other])
+
+    def ids(layouts, tenant, period):
+        return sorted(r["identity_line_item_id"] for r in scan_period(layouts, tenant, period).collect())
+
+    assert ids([raw], "acme", "last") == ids([raw], "acme", "2022_09") == ["0", "2", "3"]
+    assert ids([raw, raw], "acme", "first") == ["1", "1"]
+    assert ids([raw], "nobody", "last") == []
+
+    # A path without a month comes before every month, and no row belongs to it.
+    odd = raw_rows(spark, [*rows, {"identity_line_item_id": "odd", "source_file": "CUR-00001.snappy.parquet"},
+                           {"identity_line_item_id": "none", "source_file": None}])
+    assert ids([odd], "acme", "last") == ["0", "2", "3"]
+    assert ids([odd], "acme", "first") == []
+
+
 def test_text_tables_keep_surrounding_spaces(spark):
     path = new_work_dir(spark, "test-csv")
     # Made-up names with leading and trailing spaces.
