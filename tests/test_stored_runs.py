@@ -316,3 +316,22 @@ def test_a_refresh_never_rewrites_records_of_other_months(spark, monkeypatch):
     expected = full_lines(raw, account_list(spark))
     assert sorted(lines.collect()) == sorted(expected.select(*lines.columns).collect())
     assert store.staged_manifest().count() == 2 and store.period_manifest().count() == 4
+
+
+def test_named_months_are_read_from_their_folders_only(spark):
+    store = StageStore(spark, new_work_dir(spark, "test-months"))
+    other = raw_rows(spark, [{"identity_line_item_id": "o", "tenant": "o'hara", "source_file": OCT1}])
+    store.write_partitions(ingest_line_items([base_raw(spark), other]), "line_items", run.STAGE_KEYS["line_items"])
+
+    def ids(periods):
+        return sorted(r["identity_line_item_id"] for r in store.stage_periods("line_items", periods).collect())
+
+    assert ids([("acme", "2022_10"), ("acme", "2022_10")]) == ["a", "b"]
+    assert ids([("acme", "2022_11"), ("o'hara", "2022_10"), ("o'hara", None)]) == ["c", "o"]
+    # A month without files, one without a name and no month at all hold no rows.
+    assert ids([("acme", "2022_12")]) == ids([("acme", None)]) == ids([]) == []
+
+    months = store.stage_periods("line_items", [("acme", "2022_11"), ("o'hara", "2022_10")])
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(months._jdf.queryExecution(), "formatted")
+    folders = next(line for line in plan.split("\n") if line.startswith("PartitionFilters"))
+    assert "2022_11" in folders and "2022_10" in folders
